@@ -1,0 +1,92 @@
+"""State functions for ``applyInPandasWithState``.
+
+Each function sorts the records of its group by log position before
+folding, skips records at or below the group's high-water mark (so a
+redelivered copy produces no second update) and keeps only what later
+records need: running totals for a key, or the stream time and the open
+windows of a topic partition.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+
+KEY_CHANGELOG_SCHEMA = ("key string, partition int, offset bigint, ts_ms bigint, "
+                        "n_records bigint, n_chars bigint, reduced string")
+KEY_STATE_SCHEMA = ("n bigint, chars bigint, reduced string, ts_ms bigint, "
+                    "last_partition int, last_offset bigint")
+
+WINDOW_UPDATE_SCHEMA = ("key string, window_start_ms bigint, window_end_ms bigint, "
+                        "partition int, offset bigint, value string")
+WINDOW_STATE_SCHEMA = "stream_ms bigint, last_offset bigint, open_windows string"
+
+
+def utf16_units(s: str) -> int:
+    """Length in UTF-16 code units."""
+    return len(s) + sum(1 for ch in s if ord(ch) > 0xFFFF)
+
+
+def key_changelog_state(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Running count, UTF-16 total, concatenation and latest time of one key."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["partition", "offset"])
+    if state.exists:
+        n, chars, reduced, ts_ms, last_p, last_o = state.get
+    else:
+        n, chars, reduced, ts_ms, last_p, last_o = 0, 0, None, None, None, None
+    out = []
+    for p, o, t, v in zip(pdf["partition"], pdf["offset"], pdf["ts_ms"], pdf["value"]):
+        p, o, t = int(p), int(o), int(t)
+        if last_p is not None and (p, o) <= (last_p, last_o):
+            continue
+        n += 1
+        chars += utf16_units(v)
+        reduced = v if reduced is None else reduced + " " + v
+        ts_ms = t if ts_ms is None else max(ts_ms, t)
+        last_p, last_o = p, o
+        out.append((key[0], p, o, ts_ms, n, chars, reduced))
+    state.update((n, chars, reduced, ts_ms, last_p, last_o))
+    if out:
+        yield pd.DataFrame(out, columns=["key", "partition", "offset", "ts_ms", "n_records", "n_chars", "reduced"])
+
+
+def window_state(size_ms: int, grace_ms: int = 0):
+    """State function for windowed concatenation keyed by topic partition.
+
+    The stream time of a partition is the greatest record time seen so far
+    in offset order; a record whose window ends at or before it is dropped.
+    Open windows hold the partition's values so far per key; windows are
+    evicted once closed, so the state holds only the current windows.
+    """
+    def run(group: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.drop_duplicates(["offset"]).sort_values("offset")
+        if state.exists:
+            stream_ms, last_offset, open_json = state.get
+            windows = {(k, int(ws)): v for k, ws, v in json.loads(open_json)}
+        else:
+            stream_ms, last_offset, windows = None, None, {}
+        partition = int(group[1])
+        out = []
+        for o, t, k, v in zip(pdf["offset"], pdf["ms"], pdf["key"], pdf["value"]):
+            o, t = int(o), int(t)
+            if last_offset is not None and o <= last_offset:
+                continue
+            last_offset = o
+            stream_ms = t if stream_ms is None else max(stream_ms, t)
+            ws = t - (t % size_ms)
+            if ws + size_ms + grace_ms <= stream_ms:
+                continue
+            prev = windows.get((k, ws))
+            value = v if prev is None else prev + " " + v
+            windows[(k, ws)] = value
+            out.append((k, ws, ws + size_ms, partition, o, value))
+        windows = {kw: v for kw, v in windows.items() if kw[1] + size_ms + grace_ms > stream_ms}
+        state.update((stream_ms, last_offset, json.dumps([[k, ws, v] for (k, ws), v in windows.items()])))
+        if out:
+            yield pd.DataFrame(out, columns=["key", "window_start_ms", "window_end_ms", "partition", "offset", "value"])
+
+    return run
