@@ -45,15 +45,17 @@ def zigzag(n) -> Column:
 def varint_bytes(z) -> Column:
     """Base-128 varint (little-endian groups, high bit = more) of a non-negative long."""
     v = as_col(z).cast("bigint")
-    n_bytes = F.lit(1)
-    for i in range(1, _MAX_VARINT_BYTES):
-        n_bytes = n_bytes + F.when(F.shiftrightunsigned(v, 7 * i) != 0, 1).otherwise(0)
-    parts = []
-    for i in range(_MAX_VARINT_BYTES):
-        group = F.shiftrightunsigned(v, 7 * i).bitwiseAND(F.lit(0x7F))
-        byte = F.when(n_bytes > i + 1, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        parts.append(F.when(n_bytes > i, F.lpad(F.hex(byte), 2, "0")))
-    return F.unhex(F.concat_ws("", *parts))
+    # v shifted right by 0, 7, 14, ... bits; the non-zero ones are the 7-bit
+    # groups to write, and all groups but the last carry the continuation bit.
+    shifted = F.transform(F.sequence(F.lit(0), F.lit(_MAX_VARINT_BYTES - 1)),
+                          lambda i: F.call_function("shiftrightunsigned", v, i * 7))
+    n_groups = F.greatest(F.lit(1), F.size(F.filter(shifted, lambda x: x != 0)))
+    low7 = F.lit(0x7F)
+    hex_bytes = F.transform(
+        F.slice(shifted, F.lit(1), n_groups),
+        lambda x, i: F.lpad(F.hex(F.when(i < n_groups - 1, x.bitwiseAND(low7).bitwiseOR(F.lit(0x80)))
+                                  .otherwise(x.bitwiseAND(low7))), 2, "0"))
+    return F.unhex(F.array_join(hex_bytes, ""))
 
 
 def avro_int(n) -> Column:
