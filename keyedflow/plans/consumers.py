@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators import offsets as O
 from keyedflow.operators.ordering import BLOCK_COL, cluster_by_block, running_max
+from keyedflow.session import checkpoint_root
 from keyedflow.sources.topics import distinct_records, read_table, read_topics
 
 COMMITS_SCHEMA = "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp"
@@ -90,3 +91,30 @@ SELECT topic, "partition", count(*)::BIGINT AS n_records, min("offset") AS start
        count(*) FILTER (WHERE value IS NULL)::BIGINT AS n_null_values
 FROM t GROUP BY 1, 2
 """
+
+
+def consume_and_commit(spark: SparkSession, data_dir: str, commits_dir: str) -> DataFrame:
+    """Reads each group's uncommitted records and saves its new committed offsets.
+
+    Commits already saved in ``commits_dir`` count alongside the stored
+    commit table, so a second run without new records returns nothing. The
+    consumed records are checkpointed (into ``spark.checkpoint.dir``) before
+    the commits are derived from them, so both see the same rows.
+    """
+    checkpoint_root(spark)
+    commits = commits_table(spark, data_dir)
+    if path_exists(spark, commits_dir):
+        commits = commits.unionByName(spark.read.schema(COMMITS_SCHEMA).parquet(commits_dir))
+    recs = distinct_records(read_topics(spark, data_dir))
+    consumed = O.uncommitted_records(recs, positions(spark, data_dir, commits)).checkpoint(eager=True)
+    O.next_commits(consumed).withColumn("commit_ts", F.current_timestamp()) \
+        .select("group_id", "topic", "partition", "committed_offset", "commit_ts") \
+        .write.mode("append").parquet(commits_dir)
+    return consumed
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists on the path's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

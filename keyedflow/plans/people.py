@@ -158,3 +158,13 @@ def people_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ing = ingested_people(spark, data_dir).filter(F.col("key").isNotNull() & F.col("ok"))
     latest = latest_by_key(ing, ["key"], ["ts", "partition", "offset"], ["deleted", "ts", *PERSON_FIELDS])
     return latest.filter(~F.col("deleted")).select("key", *PERSON_FIELDS, F.col("ts").alias("updated_ts"))
+
+
+def write_ingested(ingested: DataFrame, out_dir: str, reject_dir: str) -> None:
+    """Writes decoded people, their JSON lines, and undecodable records with the error."""
+    good = ingested.filter(F.col("ok") & ~F.col("deleted"))
+    good.select("partition", "offset", "ts", "key", "schema_id", *PERSON_FIELDS) \
+        .write.mode("append").parquet(f"{out_dir.rstrip('/')}/people")
+    good.select(person_json().alias("json")).write.mode("append").text(f"{out_dir.rstrip('/')}/json")
+    ingested.filter(~F.col("ok")).select("partition", "offset", "ts", "key", "value", "error") \
+        .write.mode("append").parquet(reject_dir)

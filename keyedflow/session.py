@@ -42,6 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for job state and progress")
         root = tempfile.mkdtemp(prefix="keyedflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
