@@ -20,7 +20,7 @@ def utf16_length(value) -> Column:
     the string is measured through its UTF-16 encoding instead.
     """
     v = as_col(value)
-    return (F.octet_length(F.encode(v, "UTF-16BE")) / F.lit(2)).cast("bigint")
+    return F.shiftright(F.octet_length(F.encode(v, "UTF-16BE")), 1).cast("bigint")
 
 
 def starts_with(value, prefix: str) -> Column:

@@ -7,9 +7,9 @@ In batch, comparing all records of a key would be quadratic for a hot key,
 so both sides are cut into time buckets of the bound's width. A match is
 always in the same or a neighbouring bucket, so the right side is copied
 into its three candidate buckets and joined on ``(key, bucket)``; each pair
-is found exactly once, because the left record has exactly one bucket.
-Unmatched records come from anti-joins on the same keys and conditions,
-never from exploded copies, which would look like false non-matches.
+is found exactly once, because the left record has exactly one bucket. A
+single copy that finds no partner does not make its record unmatched; only
+a record none of whose copies matched is.
 """
 
 from __future__ import annotations
@@ -18,64 +18,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import format_joined
+from keyedflow.operators.ordering import floor_div
 
 SIDE_COLS = ("partition", "offset", "ts", "key", "value")
+KEY_COLS = ("key", "bucket")
 
 
-def _side(df: DataFrame, prefix: str, bound_ms: int) -> DataFrame:
-    ms = F.unix_millis("ts")
-    bucket = F.floor(ms / F.lit(bound_ms)) if bound_ms > 0 else ms
-    return df.select(
-        *[F.col(c).alias(prefix + c) for c in SIDE_COLS],
-        ms.alias(prefix + "ms"),
-        bucket.alias(prefix + "bucket"),
-    )
+def _side(df: DataFrame, prefix: str, bound_ms: int, spread: bool) -> DataFrame:
+    """One side, bucketed by time, deduped and clustered by (key, bucket).
 
+    With ``spread`` each record is copied into the buckets a partner can be
+    in (its own and both neighbours). The dedupe runs on the same exchange
+    that clusters the side for the join, so each side is shuffled once.
+    """
+    ms = F.unix_millis("ts")
+    bucket = floor_div(ms, bound_ms) if bound_ms > 0 else ms
+    if spread and bound_ms > 0:
+        bucket = F.explode(F.array(bucket - 1, bucket, bucket + 1))
+    # Stating the not-null facts up front keeps the optimizer from inferring
+    # them differently in each consumer of the join, so all consumers share
+    # this side's exchange instead of shuffling it again.
+    present = df.filter(F.col("key").isNotNull() & F.col("ts").isNotNull())
+    out = present.select(*[F.col(c).alias(prefix + c) for c in SIDE_COLS], ms.alias(prefix + "ms"),
+                         bucket.alias(prefix + "bucket"))
+    return out.repartition(prefix + "key", prefix + "bucket").distinct()
 
-def _spread(side: DataFrame, prefix: str, bound_ms: int) -> DataFrame:
-    """Copies each record into the buckets a partner's bucket can be."""
-    if bound_ms == 0:
-        return side
-    return side.withColumn(prefix + "bucket", F.explode(F.array(
-        F.col(prefix + "bucket") - 1, F.col(prefix + "bucket"), F.col(prefix + "bucket") + 1)))
 
-
-def _condition(bound_ms: int) -> Column:
-    return ((F.col("l_key") == F.col("r_key"))
-            & (F.col("l_bucket") == F.col("r_bucket"))
-            & (F.abs(F.col("l_ms") - F.col("r_ms")) <= F.lit(bound_ms)))
+def copies_per_record(bound_ms: int) -> int:
+    """How many bucket copies :func:`_side` makes of a spread record."""
+    return 3 if bound_ms > 0 else 1
 
 
 def windowed_join_parts(left: DataFrame, right: DataFrame, bound_ms: int) -> dict[str, DataFrame]:
     """Matched pairs and the unmatched records of each side.
 
-    ``left`` and ``right`` hold distinct records (``partition, offset, ts,
-    key, value``) with nulls removed. Returns ``pairs``, ``left_only`` and
-    ``right_only`` in the output layout of :func:`windowed_join`.
+    ``left`` and ``right`` hold records (``partition, offset, ts, key,
+    value``) with nulls removed; redelivered copies may remain. One full
+    outer join on (key, bucket) with the time condition yields every pair
+    once (a left record has one bucket) and every unmatched left record once.
+    A right record is unmatched when all of its bucket copies came back
+    unmatched, which a small aggregation over the unmatched copies decides.
+    Returns ``pairs``, ``left_only`` and ``right_only`` in the output layout
+    of :func:`windowed_join`.
     """
     if bound_ms < 0:
         raise ValueError("bound must not be negative")
-    l_side = _side(left, "l_", bound_ms)
-    r_side = _side(right, "r_", bound_ms)
-    r_spread = _spread(r_side, "r_", bound_ms)
-    l_spread = _spread(l_side, "l_", bound_ms)
-    cond = _condition(bound_ms)
+    l_side = _side(left, "l_", bound_ms, spread=False)
+    r_side = _side(right, "r_", bound_ms, spread=True)
+    cond = ((F.col("l_key") == F.col("r_key")) & (F.col("l_bucket") == F.col("r_bucket"))
+            & (F.abs(F.col("l_ms") - F.col("r_ms")) <= F.lit(bound_ms)))
+    joined = l_side.join(r_side, cond, "full_outer")
 
-    pairs = l_side.join(r_spread, cond, "inner").select(
+    with_left = joined.filter(F.col("l_key").isNotNull())
+    pairs = with_left.filter(F.col("r_key").isNotNull()).select(
         F.col("l_key").alias("key"),
         format_joined("l_value", "r_value").alias("value"),
         F.greatest("l_ts", "r_ts").alias("ts"),
         F.col("l_partition").alias("left_partition"), F.col("l_offset").alias("left_offset"),
         F.col("r_partition").alias("right_partition"), F.col("r_offset").alias("right_offset"))
-
-    left_only = l_side.join(r_spread, cond, "left_anti").select(
+    left_only = with_left.filter(F.col("r_key").isNull()).select(
         F.col("l_key").alias("key"),
         format_joined("l_value", F.lit(None).cast("string")).alias("value"),
         F.col("l_ts").alias("ts"),
         F.col("l_partition").alias("left_partition"), F.col("l_offset").alias("left_offset"),
         F.lit(None).cast("int").alias("right_partition"), F.lit(None).cast("bigint").alias("right_offset"))
 
-    right_only = r_side.join(l_spread, cond, "left_anti").select(
+    unmatched_copies = joined.filter(F.col("l_key").isNull()) \
+        .groupBy("r_partition", "r_offset", "r_ts", "r_key", "r_value").agg(F.count(F.lit(1)).alias("_copies"))
+    right_only = unmatched_copies.filter(F.col("_copies") == copies_per_record(bound_ms)).select(
         F.col("r_key").alias("key"),
         format_joined(F.lit(None).cast("string"), "r_value").alias("value"),
         F.col("r_ts").alias("ts"),

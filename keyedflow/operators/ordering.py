@@ -29,7 +29,20 @@ BLOCK_COL = "_block"
 
 def with_block(df: DataFrame, order_col: str = "offset", block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Adds the block number of each record's position in the log."""
-    return df.withColumn(BLOCK_COL, F.floor(F.col(order_col) / F.lit(block_size)))
+    pos = F.col(order_col)
+    return df.withColumn(BLOCK_COL, floor_div(pos, block_size))
+
+
+def floor_div(value, divisor: int):
+    """Integer floor division, exact for any long (no detour through double).
+
+    The numerator is first rounded down to a multiple of the divisor, so
+    the integral division that follows has nothing to truncate, also for
+    negative values.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    d = F.lit(divisor)
+    return F.call_function("div", v - F.pmod(v, d), d)
 
 
 def cluster_by_block(df: DataFrame, group_cols: Sequence[str], order_col: str = "offset",
@@ -41,7 +54,9 @@ def cluster_by_block(df: DataFrame, group_cols: Sequence[str], order_col: str =
     """
     d = with_block(df, order_col, block_size).repartition(*group_cols, BLOCK_COL)
     if dedupe:
-        d = d.dropDuplicates([*group_cols, BLOCK_COL, order_col])
+        # Copies are equal in every column: a distinct over the row keeps one
+        # and reuses the exchange above, since it clusters on a subset.
+        d = d.distinct()
     return d
 
 

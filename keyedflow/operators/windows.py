@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import utf16_length
 from keyedflow.operators.aggregates import ordered_join
-from keyedflow.operators.ordering import BLOCK_COL, DEFAULT_BLOCK, cluster_by_block, running_max
+from keyedflow.operators.ordering import BLOCK_COL, DEFAULT_BLOCK, cluster_by_block, floor_div, running_max
 
 LOG_COLS = ("topic", "partition")
 
@@ -119,7 +119,7 @@ def session_windows(records: DataFrame, gap_ms: int) -> DataFrame:
     """
     ms = F.unix_millis("ts")
     buckets = (records.withColumn("_ms", ms)
-               .groupBy("key", F.floor(F.col("_ms") / F.lit(gap_ms)).alias("_bucket"))
+               .groupBy("key", floor_div("_ms", gap_ms).alias("_bucket"))
                .agg(F.min("_ms").alias("_first"), F.max("_ms").alias("_last"),
                     F.count(F.lit(1)).alias("_n"), F.sum(utf16_length("value")).alias("_c")))
     w = Window.partitionBy("key").orderBy("_bucket")
@@ -148,7 +148,7 @@ def sliding_windows(records: DataFrame, size_ms: int, span_ms: int | None = None
     if span <= size_ms + 1:
         raise ValueError("span must exceed the window size")
     ms = F.unix_millis("ts")
-    base = records.select("key", ms.alias("ms")).withColumn("_home", F.floor(F.col("ms") / F.lit(span)))
+    base = records.select("key", ms.alias("ms")).withColumn("_home", floor_div("ms", span))
     start_of_home = F.col("_home") * F.lit(span)
     # Home rows anchor windows; copies only provide context for a neighbour span.
     home = base.select("key", "ms", F.col("_home").alias("_span"), F.lit(True).alias("_anchor"))
@@ -170,7 +170,7 @@ def sliding_windows(records: DataFrame, size_ms: int, span_ms: int | None = None
     starting = counted.filter(F.col("_after") > 0).select(
         "key", (F.col("ms") + 1).alias("_s"), (F.col("ms") + 1 + size_ms).alias("_e"),
         F.col("_after").alias("n_records"))
-    windows = ending.unionByName(starting).dropDuplicates(["key", "_s", "_e"])
+    windows = ending.unionByName(starting).distinct()  # equal windows carry equal counts
     return windows.select("key", F.timestamp_millis("_s").alias("window_start"),
                           F.timestamp_millis("_e").alias("window_end"),
                           F.col("n_records").cast("bigint").alias("n_records"))

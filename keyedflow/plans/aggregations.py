@@ -36,8 +36,8 @@ def aggregate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_derived_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts records per key trimmed and lower-cased, with the source keys merged."""
-    recs = distinct_records(read_topics(spark, data_dir, [AGG_TOPIC]).filter(
-        F.col("key").isNotNull() & F.col("value").isNotNull()))
+    recs = distinct_records(non_null_records(read_topics(spark, data_dir, [AGG_TOPIC]))
+                            .select("partition", "offset", "key"), ["partition", "offset"])
     return A.count_by_derived_key(recs, derived_key)
 
 
@@ -63,7 +63,7 @@ def _changes_fold():
 
 def ordered_fold_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key of ``agg-in``: number of value changes, folded in log order."""
-    recs = distinct_records(aggregation_input(spark, data_dir), ["partition", "offset"])
+    recs = distinct_records(aggregation_input(spark, data_dir).drop("ts"), ["partition", "offset"])
     initial, step, finish = _changes_fold()
     out = A.fold_by_key(recs, initial, step, "bigint", finish=finish)
     return out.withColumnRenamed("value", "n_changes")

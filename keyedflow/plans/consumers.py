@@ -40,7 +40,10 @@ def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     offset of its partition; that running maximum is computed in parallel
     blocks of the log.
     """
-    recs = cluster_by_block(read_topics(spark, data_dir), ["topic", "partition"])
+    flags = read_topics(spark, data_dir).select(
+        "topic", "partition", "offset", "ts",
+        F.col("key").isNull().alias("null_key"), F.col("value").isNull().alias("null_value"))
+    recs = cluster_by_block(flags, ["topic", "partition"])
     timed = running_max(recs, ["topic", "partition"], "offset", "ts", "_before", include_current=False)
     return timed.drop(BLOCK_COL).groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -49,8 +52,8 @@ def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
         F.count(F.when(F.col("ts") < F.col("_before"), 1)).alias("n_late"),
-        F.count(F.when(F.col("key").isNull(), 1)).alias("n_null_keys"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null_values"),
+        F.count(F.when(F.col("null_key"), 1)).alias("n_null_keys"),
+        F.count(F.when(F.col("null_value"), 1)).alias("n_null_values"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyedflow.operators.joins import all_join_types, windowed_join
-from keyedflow.sources.topics import distinct_records, non_null_records, read_topics
+from keyedflow.sources.topics import non_null_records, read_topics
 
 LEFT_TOPIC = "join-left"
 RIGHT_TOPIC = "join-right"
@@ -13,8 +13,8 @@ JOIN_BOUND_MS = 5 * 60_000
 
 
 def join_side(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    recs = non_null_records(read_topics(spark, data_dir, [topic]))
-    return distinct_records(recs).select("partition", "offset", "ts", "key", "value")
+    # Redelivered copies are removed inside the join, on its own exchange.
+    return non_null_records(read_topics(spark, data_dir, [topic])).select("partition", "offset", "ts", "key", "value")
 
 
 def stream_joins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,9 +98,10 @@ def map_upper_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both join topics as one stream, every record kept with its topic."""
-    left = distinct_records(read_topics(spark, data_dir, ["join-left"]))
-    right = distinct_records(read_topics(spark, data_dir, ["join-right"]))
-    return T.merge(left, right).select("topic", "partition", "offset", "ts", "key", "value")
+    left = read_topics(spark, data_dir, ["join-left"])
+    right = read_topics(spark, data_dir, ["join-right"])
+    # One dedupe after the merge: a single exchange instead of one per topic.
+    return distinct_records(T.merge(left, right)).select("topic", "partition", "offset", "ts", "key", "value")
 
 
 def peek_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,13 +66,15 @@ def gapped_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts in five-minute windows anchored on each record."""
-    recs = distinct_records(window_input(spark, data_dir))
+    recs = distinct_records(window_input(spark, data_dir).select("partition", "offset", "key", "ts"),
+                            ["partition", "offset"])
     return W.sliding_windows(recs, SLIDING_MS)
 
 
 def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per key split by more than 30 minutes of inactivity."""
-    recs = distinct_records(window_input(spark, data_dir))
+    recs = distinct_records(window_input(spark, data_dir).select("partition", "offset", "key", "ts", "value"),
+                            ["partition", "offset"])
     return W.session_windows(recs, SESSION_GAP_MS)
 
 

@@ -65,11 +65,18 @@ def read_topics(
 def distinct_records(df: DataFrame, identity: Iterable[str] = RECORD_IDENTITY) -> DataFrame:
     """Keeps one row per record identity.
 
-    Redelivered copies are equal in every column, so which copy survives does
-    not matter. The shuffle hashes on the identity, which is close to unique,
-    so it cannot be skewed by hot keys.
+    Redelivered copies are equal in every column, so keeping one row per
+    identity is the same as a distinct over the whole row. That runs as a
+    hash aggregate, where a first-value dedupe on the identity alone would
+    fall back to sorting, because its text buffers are not fixed-width.
+    Project to the needed columns first: fewer columns hash faster. The
+    shuffle hashes on the whole row, so hot keys cannot skew it.
     """
-    return df.dropDuplicates(list(identity))
+    names = set(df.columns)
+    missing = [c for c in identity if c not in names]
+    if missing:
+        raise ValueError(f"identity columns {missing} are not in the records")
+    return df.distinct()
 
 
 def non_null_records(df: DataFrame, *cols: str) -> DataFrame:
