@@ -33,7 +33,7 @@ def branch_labels(df: DataFrame, branches: Sequence[tuple[str, Predicate]], defa
     """
     label = None
     for name, pred in branches:
-        cond = F.coalesce(pred(F.col(key), F.col(value)), F.lit(False))
+        cond = pred(F.col(key), F.col(value))  # a null condition is not taken
         label = F.when(cond, F.lit(prefix + name)) if label is None else label.when(cond, F.lit(prefix + name))
     label = F.lit(prefix + default) if label is None else label.otherwise(F.lit(prefix + default))
     return df.withColumn(BRANCH_COL, label)
@@ -45,8 +45,11 @@ def split_branches(labelled: DataFrame, names: Sequence[str]) -> dict[str, DataF
 
 
 def filter_records(df: DataFrame, pred: Predicate, key: str = "key", value: str = "value") -> DataFrame:
-    """Keeps records whose predicate is true (null counts as false)."""
-    return df.filter(F.coalesce(pred(F.col(key), F.col(value)), F.lit(False)))
+    """Keeps records whose predicate is true (null counts as false).
+
+    The predicate is applied as is, so a simple one reaches the Parquet scan.
+    """
+    return df.filter(pred(F.col(key), F.col(value)))
 
 
 def map_records(df: DataFrame, mapper: Mapper, key: str = "key", value: str = "value") -> DataFrame:
