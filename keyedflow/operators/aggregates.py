@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import utf16_length
 from keyedflow.operators.ordering import BLOCK_COL, DEFAULT_BLOCK, with_block
+from keyedflow.session import ship_to_executors
 
 SEPARATOR = " "
 
@@ -166,6 +167,7 @@ def fold_by_key(records: DataFrame, initial: Callable[[], Any], step: Callable[[
     arrive sorted and are streamed through in Arrow batches, so memory holds
     one accumulator, never the key's records.
     """
+    ship_to_executors(records.sparkSession)
     done = finish or (lambda acc: acc)
     ordered = records.repartition(key_col).sortWithinPartitions(key_col, *order_cols)
 

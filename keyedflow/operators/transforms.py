@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyedflow.session import ship_to_executors
+
 Predicate = Callable[[Column, Column], Column]
 Mapper = Callable[[Column, Column], tuple[Column, Column]]
 
@@ -104,6 +106,8 @@ def foreach_record(df: DataFrame, action: Callable[[object, object], None],
 
     A retried task runs its actions again, so actions should be idempotent.
     """
+    ship_to_executors(df.sparkSession)
+
     def run(rows):
         for row in rows:
             action(row[key], row[value])
@@ -113,6 +117,8 @@ def foreach_record(df: DataFrame, action: Callable[[object, object], None],
 
 def python_mapper(fn: Callable[[object], object], return_type: str = "string"):
     """Wraps a per-value Python function as an Arrow-batched pandas UDF."""
+    ship_to_executors()
+
     @F.pandas_udf(return_type)
     def apply(values: pd.Series) -> pd.Series:
         return values.map(lambda v: None if v is None else fn(v))
@@ -122,6 +128,8 @@ def python_mapper(fn: Callable[[object], object], return_type: str = "string"):
 
 def python_predicate(fn: Callable[[object, object], bool]):
     """Wraps a Python (key, value) predicate as an Arrow-batched pandas UDF."""
+    ship_to_executors()
+
     @F.pandas_udf("boolean")
     def apply(keys: pd.Series, values: pd.Series) -> pd.Series:
         return pd.Series([bool(fn(k, v)) for k, v in zip(keys, values)], dtype="boolean")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions import avro
 from keyedflow.functions.text import json_object, strip_white_space
 from keyedflow.operators.aggregates import latest_by_key
+from keyedflow.session import ship_to_executors
 from keyedflow.sources.topics import AVRO_TOPIC_SCHEMA, distinct_records, read_table, read_topics
 
 REGISTRY_SCHEMA = "schema_id int, subject string, version int, schema_json string"
@@ -31,6 +32,7 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered schemas with the fingerprint of each."""
+    ship_to_executors(spark)
     reg = read_table(spark, data_dir, "registry_schemas", REGISTRY_SCHEMA)
     return reg.withColumn("fingerprint", avro.schema_fingerprint("schema_json"))
 
@@ -98,6 +100,7 @@ def decode_people(payloads: DataFrame, reg: DataFrame, reader_json: str) -> Data
     Adds ``ok``, ``deleted`` (null value), ``schema_id`` (the writer's
     registry id when known), the reader's fields and ``error``.
     """
+    ship_to_executors(payloads.sparkSession)
     v = F.col("value")
     kind = avro.frame_kind(v)
     framed = payloads.withColumns({

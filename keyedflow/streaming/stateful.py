@@ -26,28 +26,35 @@ WINDOW_STATE_SCHEMA = "stream_ms bigint, last_offset bigint, open_windows string
 
 def utf16_units(s: str) -> int:
     """Length in UTF-16 code units."""
-    return len(s) + sum(1 for ch in s if ord(ch) > 0xFFFF)
+    return len(s.encode("utf-16-le")) // 2
+
+
+def _rows(batches: Iterator[pd.DataFrame], cols: list[str]) -> list[tuple]:
+    """All rows of a group's chunks as tuples, without per-group pandas work."""
+    rows: list[tuple] = []
+    for pdf in batches:
+        rows.extend(zip(*(pdf[c].tolist() for c in cols)))
+    return rows
 
 
 def key_changelog_state(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Running count, UTF-16 total, concatenation and latest time of one key."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["partition", "offset"])
+    rows = sorted(set(_rows(batches, ["partition", "offset", "ts_ms", "value"])), key=lambda r: (r[0], r[1]))
     if state.exists:
         n, chars, reduced, ts_ms, last_p, last_o = state.get
     else:
         n, chars, reduced, ts_ms, last_p, last_o = 0, 0, None, None, None, None
     out = []
-    for p, o, t, v in zip(pdf["partition"], pdf["offset"], pdf["ts_ms"], pdf["value"]):
-        p, o, t = int(p), int(o), int(t)
+    k = key[0]
+    for p, o, t, v in rows:
         if last_p is not None and (p, o) <= (last_p, last_o):
             continue
         n += 1
         chars += utf16_units(v)
         reduced = v if reduced is None else reduced + " " + v
-        ts_ms = t if ts_ms is None else max(ts_ms, t)
+        ts_ms = t if ts_ms is None or t > ts_ms else ts_ms
         last_p, last_o = p, o
-        out.append((key[0], p, o, ts_ms, n, chars, reduced))
+        out.append((k, p, o, ts_ms, n, chars, reduced))
     state.update((n, chars, reduced, ts_ms, last_p, last_o))
     if out:
         yield pd.DataFrame(out, columns=["key", "partition", "offset", "ts_ms", "n_records", "n_chars", "reduced"])
@@ -62,8 +69,7 @@ def window_state(size_ms: int, grace_ms: int = 0):
     evicted once closed, so the state holds only the current windows.
     """
     def run(group: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates(["offset"]).sort_values("offset")
+        rows = sorted(set(_rows(batches, ["offset", "ms", "key", "value"])), key=lambda r: r[0])
         if state.exists:
             stream_ms, last_offset, open_json = state.get
             windows = {(k, int(ws)): v for k, ws, v in json.loads(open_json)}
@@ -71,8 +77,7 @@ def window_state(size_ms: int, grace_ms: int = 0):
             stream_ms, last_offset, windows = None, None, {}
         partition = int(group[1])
         out = []
-        for o, t, k, v in zip(pdf["offset"], pdf["ms"], pdf["key"], pdf["value"]):
-            o, t = int(o), int(t)
+        for o, t, k, v in rows:
             if last_offset is not None and o <= last_offset:
                 continue
             last_offset = o
