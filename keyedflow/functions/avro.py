@@ -75,6 +75,11 @@ def registry_frame(schema_id, body) -> Column:
     return F.concat(F.unhex(F.lit("00")), sid, as_col(body))
 
 
+def single_object_frame(fingerprint_hex, body) -> Column:
+    """Bytes C3 01, the 8 fingerprint bytes (given as hex), then the body."""
+    return F.concat(F.unhex(F.lit("C301")), F.unhex(as_col(fingerprint_hex)), as_col(body))
+
+
 # ---------------------------------------------------------------------------
 # Framing
 

@@ -191,3 +191,23 @@ def fold_by_key(records: DataFrame, initial: Callable[[], Any], step: Callable[[
 
     key_type = dict(records.dtypes)[key_col]
     return ordered.select(key_col, value_col).mapInPandas(run, schema=f"`{key_col}` {key_type}, value {result_type}")
+
+
+def reduce_by_key(records: DataFrame, reducer: Callable[[Any, Any], Any], result_type: str = "string",
+                  key_col: str = "key", value_col: str = "value",
+                  order_cols: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Combines each key's values in log order, seeded by the first value.
+
+    ``reducer(acc, value)`` returns the next accumulated value; like
+    :func:`fold_by_key` it needs no merge function.
+    """
+    def initial():
+        return (False, None)
+
+    def step(acc, v):
+        return (True, v) if not acc[0] else (True, reducer(acc[1], v))
+
+    def finish(acc):
+        return acc[1]
+
+    return fold_by_key(records, initial, step, result_type, key_col, value_col, order_cols, finish)

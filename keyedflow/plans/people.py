@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions import avro
-from keyedflow.functions.text import json_object, strip_white_space
+from keyedflow.functions.text import json_object
 from keyedflow.operators.aggregates import latest_by_key
+from keyedflow.operators.conform import conform_records
 from keyedflow.session import ship_to_executors
 from keyedflow.sources.topics import AVRO_TOPIC_SCHEMA, distinct_records, read_table, read_topics
 
@@ -27,7 +28,6 @@ PERSON_ROWS_SCHEMA = ("row_id bigint, id string, first_name string, last_name st
 PEOPLE_SUBJECT = "people-value"
 PEOPLE_TOPIC = "people"
 PERSON_FIELDS = ("id", "first_name", "last_name", "email", "twitter")
-INT_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,36 +52,53 @@ def subject_schema(reg: DataFrame, subject: str, version: int | None = None) ->
 # Publish
 
 
-def validate_people(rows: DataFrame) -> DataFrame:
-    """Adds ``id_int`` and ``error`` (null when the row is acceptable)."""
-    id_text = strip_white_space("id")
-    id_int = F.when(id_text.rlike(INT_PATTERN), F.expr("try_cast(regexp_replace(id, '^\\\\s+|\\\\s+$', '') as int)"))
-    error = (F.when(F.col("id").isNull(), F.lit("id is missing"))
-             .when(~id_text.rlike(INT_PATTERN), F.lit("id is not a base-10 integer"))
-             .when(id_int.isNull(), F.lit("id is outside the 32-bit range"))
-             .when(F.col("first_name").isNull(), F.lit("first_name is missing"))
-             .when(F.col("last_name").isNull(), F.lit("last_name is missing"))
-             .when(F.col("email").isNull(), F.lit("email is missing")))
-    return rows.withColumn("id_int", id_int).withColumn("error", error)
+def validate_people(rows: DataFrame, schema_json: str) -> DataFrame:
+    """Typed person fields conformed to ``schema_json``, plus ``error``.
 
+    ``id`` must be a base-10 integer within 32 bits (surrounding white space
+    allowed); names and e-mail are required and kept exactly; a null
+    ``twitter`` takes the schema default.
+    """
+    return conform_records(rows, schema_json, keep=["row_id", "loaded_ts"])
+
+
+def avro_person_body(fields=PERSON_FIELDS):
+    """Avro binary body of a person: the id as a varint, then each text field."""
+    parts = [avro.avro_int(f) if f == "id" else avro.avro_string(f) for f in fields]
+    return F.concat(*parts)
 
-def encode_people(validated: DataFrame, schema_id: int) -> DataFrame:
-    """Key and registry-framed Avro value of accepted rows; nulls for rejected ones."""
-    body = F.concat(avro.avro_int("id_int"), avro.avro_string("first_name"), avro.avro_string("last_name"),
-                    avro.avro_string("email"), avro.avro_string(F.coalesce("twitter", F.lit(""))))
+
+def encode_people(validated: DataFrame, schema_id: int, framing: str = "registry",
+                  fingerprint: str | None = None) -> DataFrame:
+    """Key and framed Avro value of accepted rows; nulls for rejected ones.
+
+    ``framing`` is ``"registry"`` (byte 0 and the schema id) or
+    ``"single_object"`` (C3 01 and the schema fingerprint, given as hex).
+    """
+    body = avro_person_body()
+    if framing == "registry":
+        value = avro.registry_frame(F.lit(schema_id), body)
+    elif framing == "single_object":
+        if not fingerprint:
+            raise ValueError("single-object framing needs the schema fingerprint")
+        value = avro.single_object_frame(F.lit(fingerprint), body)
+    else:
+        raise ValueError(f"unknown framing {framing!r}")
     ok = F.col("error").isNull()
     return validated.select(
         "row_id", ok.alias("accepted"),
-        F.when(ok, F.col("id_int").cast("string")).alias("key"),
-        F.when(ok, avro.registry_frame(F.lit(schema_id), body)).alias("value"),
+        F.when(ok, F.col("id").cast("string")).alias("key"),
+        F.when(ok, value).alias("value"),
         "error", "loaded_ts")
 
 
-def people_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_publish(spark: SparkSession, data_dir: str, framing: str = "registry") -> DataFrame:
     """Validated staged people encoded with the newest people schema."""
     rows = distinct_records(read_table(spark, data_dir, "person_rows", PERSON_ROWS_SCHEMA), ["row_id"])
-    schema_id, _ = subject_schema(registry(spark, data_dir), PEOPLE_SUBJECT)
-    return encode_people(validate_people(rows), schema_id).select("row_id", "accepted", "key", "value", "error")
+    schema_id, schema_json = subject_schema(registry(spark, data_dir), PEOPLE_SUBJECT)
+    encoded = encode_people(validate_people(rows, schema_json), schema_id, framing,
+                            avro.fingerprint_hex(schema_json))
+    return encoded.select("row_id", "accepted", "key", "value", "error")
 
 
 def write_published(published: DataFrame, topic_dir: str, reject_dir: str) -> None:

@@ -97,3 +97,8 @@ def epoch_ms(ts_col: str = "ts"):
 def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
     """Appends records to a topic folder (Parquet, record layout columns)."""
     df.write.mode(mode).parquet(path)
+
+
+def event_time(ts_col: str = "ts"):
+    """Record time truncated to whole milliseconds, the resolution of topic timestamps."""
+    return F.timestamp_millis(F.unix_millis(F.col(ts_col)))

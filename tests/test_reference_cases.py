@@ -119,3 +119,20 @@ def test_avro_reads_old_writer_with_new_reader():
     assert values == {"twitter": "", "id": 1, "email": "a@example.com", "first_name": "A", "last_name": "B"}
     _, err = avro.decode_record(body[:-3], v1, fields)
     assert err == "body ends before all fields are read"
+
+
+def test_single_object_publish_reads_back(spark, sf001):
+    from keyedflow.plans import people
+    published = people.people_publish(spark, sf001, framing="single_object").filter("accepted")
+    payloads = published.select(F.lit("people").alias("topic"), F.lit(0).alias("partition"),
+                                F.col("row_id").alias("offset"), F.current_timestamp().alias("ts"), "key", "value")
+    reg = people.registry(spark, sf001)
+    _, reader = people.subject_schema(reg, people.PEOPLE_SUBJECT)
+    decoded = people.decode_people(payloads, reg, reader)
+    assert decoded.filter(~F.col("ok")).count() == 0
+    rows = {r.row_id: r for r in spark.read.parquet(f"{sf001}/person_rows.parquet").collect()}
+    for d in decoded.collect():
+        src = rows[d.offset]
+        assert (d.first_name, d.last_name, d.email, d.twitter) == (
+            src.first_name, src.last_name, src.email, src.twitter or "")
+        assert d.id == int(src.id.strip())

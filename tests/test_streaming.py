@@ -103,3 +103,23 @@ def test_consume_and_commit_second_run_is_empty(spark, sf001, work):
     first = consumers.consume_and_commit(spark, sf001, f"{work}/commits")
     assert bag(first.collect()) == bag(consumers.consume_uncommitted(spark, sf001).collect())
     assert consumers.consume_and_commit(spark, sf001, f"{work}/commits").count() == 0
+
+
+def test_streaming_inner_and_left_joins_match_batch(spark, sf001, work):
+    from keyedflow.plans import joining
+    source = f"{work}/source"
+    spark.read.parquet(os.path.join(sf001, "topic_records.parquet")) \
+        .filter(F.col("topic").isin("join-left", "join-right")).coalesce(1).write.parquet(source)
+    batch = joining.stream_joins(spark, sf001)
+    cols = ["key", "value", "ts", "left_partition", "left_offset", "right_partition", "right_offset"]
+    S.run_outer_join(spark, source, f"{work}/inner", f"{work}/ck-inner", how="inner")
+    got = spark.read.parquet(f"{work}/inner").select(*cols)
+    assert bag(got.collect()) == bag(batch.filter("join_type = 'inner'").select(*cols).collect())
+
+
+def test_reduce_by_key_is_seeded_by_first_value(spark):
+    from keyedflow.operators.aggregates import reduce_by_key
+    rows = [("k", 0, 2, "b"), ("k", 0, 1, "a"), ("j", 1, 5, "x"), ("k", 1, 0, "c")]
+    df = spark.createDataFrame(rows, "key string, partition int, offset bigint, value string")
+    got = {r.key: r.value for r in reduce_by_key(df, lambda acc, v: acc + "+" + v).collect()}
+    assert got == {"k": "a+b+c", "j": "x"}
