@@ -13,7 +13,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "keyedflow", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no web UI."""
+    """A session with the settings the jobs assume.
+
+    UTC session time, adaptive execution with skew-join splitting, no web
+    UI, Arrow for Python steps and RocksDB for streaming state. Size
+    ``spark.sql.shuffle.partitions`` to the data (about 128 MB per
+    partition after the largest shuffle); AQE coalesces small ones.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,6 +30,10 @@ def build_session(app_name: str = "keyedflow", master: str | None = None, **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state off the JVM heap, with cheap incremental commits.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
