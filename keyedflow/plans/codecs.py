@@ -102,3 +102,39 @@ def decode_windowed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         B.utf8_text("value").alias("value"),
         ok.alias("ok"),
     )
+
+
+def binary_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of each binary topic partition: copies, deletions and undecodable bytes.
+
+    Per topic and partition: stored rows, distinct records, redelivered
+    copies, deletions (null values), null keys, keys that are not valid
+    UTF-8, and values whose size does not fit the topic's declared int or
+    long format. Copies share every flag, so records are counted by a first
+    aggregation on (identity, flags) and summed per partition in a second;
+    both aggregate partially before shuffling.
+    """
+    raw = read_topics(spark, data_dir, None, table="raw_topic_bytes", schema=RAW_TOPIC_SCHEMA)
+    fmt = topic_formats(spark, data_dir).select("topic", "value_format")
+    size = F.octet_length("value")
+    bad_size = (((F.col("value_format") == "int") & (size != B.INT_BYTES))
+                | ((F.col("value_format") == "long") & (size != B.LONG_BYTES)))
+    flagged = raw.join(fmt, "topic", "left").select(
+        "topic", "partition", "offset",
+        F.col("value").isNull().alias("deletion"),
+        F.col("key").isNull().alias("null_key"),
+        (F.col("key").isNotNull() & ~B.is_valid_utf8("key")).alias("bad_key"),
+        F.coalesce(bad_size, F.lit(False)).alias("bad_size"))
+    per_record = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_rows"))
+
+    def n(flag):
+        return F.count(F.when(F.col(flag), 1)).cast("bigint")
+
+    return per_record.groupBy("topic", "partition").agg(
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("n_records"),
+        (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("n_redelivered"),
+        n("deletion").alias("n_deletions"),
+        n("null_key").alias("n_null_keys"),
+        n("bad_key").alias("n_invalid_keys"),
+        n("bad_size").alias("n_bad_size"))

@@ -78,3 +78,20 @@ def write_outbox(published: DataFrame, topics_dir: str, reject_dir: str) -> None
         .write.mode("append").partitionBy("topic").parquet(topics_dir)
     published.filter(~F.col("delivered")).select("request_id", "topic", "key", "value", "error") \
         .write.mode("append").parquet(reject_dir)
+
+
+def outbox_partition_load(spark: SparkSession, data_dir: str, n_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """How delivered requests spread over topic partitions under keyed partitioning.
+
+    Per topic and partition: records, distinct keys, UTF-8 bytes of the
+    values and the offset range assigned. A partition far above the others
+    points at a hot key.
+    """
+    requests = read_table(spark, data_dir, "outbox", OUTBOX_SCHEMA)
+    delivered = publish_outbox(requests, n_partitions).filter("delivered")
+    return delivered.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.countDistinct("key").alias("n_keys"),
+        F.coalesce(F.sum(F.octet_length(F.encode("value", "UTF-8"))), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"))

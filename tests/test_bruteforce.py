@@ -341,3 +341,35 @@ def test_outbox_publish(spark, data_dir):
         seq.sort()
         assert [o for _, o in seq] == sorted(o for _, o in seq)
         assert len({o for _, o in seq}) == len(seq)
+
+
+def test_binary_topic_health(spark, data_dir):
+    fmts = _formats(data_dir)
+    rows = table(data_dir, "raw_topic_bytes")
+    per = defaultdict(lambda: Counter())
+    for r in rows:
+        per[(r["topic"], r["partition"])]["n_rows"] += 1
+    for r in distinct(rows):
+        c = per[(r["topic"], r["partition"])]
+        c["n_records"] += 1
+        c["n_deletions"] += r["value"] is None
+        c["n_null_keys"] += r["key"] is None
+        if r["key"] is not None:
+            try:
+                bytes(r["key"]).decode("utf-8")
+            except UnicodeDecodeError:
+                c["n_invalid_keys"] += 1
+        vf = fmts.get(r["topic"], {}).get("value_format")
+        if r["value"] is not None and vf in ("int", "long") and len(r["value"]) != (4 if vf == "int" else 8):
+            c["n_bad_size"] += 1
+    want = [(t, p, c["n_rows"], c["n_records"], c["n_rows"] - c["n_records"], c["n_deletions"], c["n_null_keys"],
+             c["n_invalid_keys"], c["n_bad_size"]) for (t, p), c in per.items()]
+    assert bag(codecs.binary_topic_health(spark, data_dir).collect()) == bag(want)
+
+
+def test_outbox_partition_load(spark, data_dir):
+    load = outbox.outbox_partition_load(spark, data_dir).collect()
+    published = outbox.outbox_publish(spark, data_dir).filter("delivered").collect()
+    assert sum(r.n_records for r in load) == len(published)
+    for r in load:
+        assert r.last_offset - r.first_offset + 1 == r.n_records
