@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -73,8 +74,9 @@ def ship_to_executors(spark: SparkSession | None = None) -> None:
     Jobs whose steps run Python on executors (pandas UDFs, state functions,
     folds) refer to functions of this package. Deployments usually pass the
     package with ``--py-files``; this does the same from inside a session,
-    once per Spark context, by zipping the package and adding it with
-    ``addPyFile``.
+    once per Spark context: the package is zipped in memory, written to a
+    fresh file (under the shared checkpoint folder when not in local mode)
+    and added with ``addPyFile``.
     """
     spark = spark or SparkSession.getActiveSession() or SparkSession._instantiatedSession
     if spark is None:
@@ -83,12 +85,25 @@ def ship_to_executors(spark: SparkSession | None = None) -> None:
     if id(sc) in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="keyedflow-pkg-"), "keyedflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(root, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
+    if sc.master.startswith("local"):
+        archive = os.path.join(tempfile.mkdtemp(prefix="keyedflow-pkg-"), "keyedflow.zip")
+        with open(archive, "wb") as f:
+            f.write(buf.getvalue())
+    else:
+        archive = f"{checkpoint_root(spark)}/pyfiles-{uuid.uuid4().hex[:12]}/keyedflow.zip"
+        jvm = sc._jvm
+        path = jvm.org.apache.hadoop.fs.Path(archive)
+        out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+        try:
+            out.write(bytearray(buf.getvalue()))
+        finally:
+            out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
