@@ -1,14 +1,14 @@
 """State functions for ``applyInPandasWithState``.
 
 Each function sorts the records of its group by log position before
-folding, skips records at or below the group's high-water mark (so a
-redelivered copy produces no second update) and keeps only what later
-records need: running totals for a key, or the stream time and the open
-windows of a topic partition.
+folding, so a redelivered copy produces no second update, and keeps what
+later records need: a key's records and running totals, or the stream time
+and the open windows of a topic partition.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 from collections.abc import Iterator
 
@@ -17,7 +17,7 @@ import pandas as pd
 KEY_CHANGELOG_SCHEMA = ("key string, partition int, offset bigint, ts_ms bigint, "
                         "n_records bigint, n_chars bigint, reduced string")
 KEY_STATE_SCHEMA = ("n bigint, chars bigint, reduced string, ts_ms bigint, "
-                    "last_partition int, last_offset bigint")
+                    "parts array<int>, offsets array<bigint>, times array<bigint>, vals array<string>")
 
 WINDOW_UPDATE_SCHEMA = ("key string, window_start_ms bigint, window_end_ms bigint, "
                         "partition int, offset bigint, value string")
@@ -37,26 +37,67 @@ def _rows(batches: Iterator[pd.DataFrame], cols: list[str]) -> list[tuple]:
     return rows
 
 
-def key_changelog_state(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Running count, UTF-16 total, concatenation and latest time of one key."""
-    rows = sorted(set(_rows(batches, ["partition", "offset", "ts_ms", "value"])), key=lambda r: (r[0], r[1]))
-    if state.exists:
-        n, chars, reduced, ts_ms, last_p, last_o = state.get
-    else:
-        n, chars, reduced, ts_ms, last_p, last_o = 0, 0, None, None, None, None
+def _running(records: list[tuple], start: int, k) -> tuple[list[tuple], tuple]:
+    """Updates for ``records[start:]`` and the totals after the last record."""
+    n = chars = 0
+    reduced = ts_ms = None
     out = []
-    k = key[0]
-    for p, o, t, v in rows:
-        if last_p is not None and (p, o) <= (last_p, last_o):
-            continue
+    for i, (p, o, t, v) in enumerate(records):
         n += 1
         chars += utf16_units(v)
         reduced = v if reduced is None else reduced + " " + v
         ts_ms = t if ts_ms is None or t > ts_ms else ts_ms
-        last_p, last_o = p, o
-        out.append((k, p, o, ts_ms, n, chars, reduced))
-    state.update((n, chars, reduced, ts_ms, last_p, last_o))
+        if i >= start:
+            out.append((k, p, o, ts_ms, n, chars, reduced))
+    return out, (n, chars, reduced, ts_ms)
+
+
+def key_changelog_state(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Running count, UTF-16 total, concatenation and latest time of one key.
+
+    The key's records are kept in log order. Records after the last one
+    seen extend the totals directly. A record that belongs before records
+    already processed (another partition's records arrived first) is
+    inserted in place and the updates from there on are emitted again, so
+    the latest update per record never depends on how input was batched.
+    A redelivered copy of a known record changes nothing.
+    """
+    k = key[0]
+    incoming = sorted(set(_rows(batches, ["partition", "offset", "ts_ms", "value"])), key=lambda r: (r[0], r[1]))
+    if state.exists:
+        n, chars, reduced, ts_ms, parts, offsets, times, vals = state.get
+        records = list(zip(parts, offsets, times, vals))
+    else:
+        n, chars, reduced, ts_ms, records = 0, 0, None, None, []
+    ids = [(r[0], r[1]) for r in records]
+    insert_at = None
+    appended = []
+    for r in incoming:
+        rid = (r[0], r[1])
+        if not ids or rid > ids[-1]:
+            appended.append(r)
+            continue
+        pos = bisect.bisect_left(ids, rid)
+        if pos < len(ids) and ids[pos] == rid:
+            continue
+        ids.insert(pos, rid)
+        records.insert(pos, r)
+        insert_at = pos if insert_at is None else min(insert_at, pos)
+    if insert_at is None:
+        out = []
+        for p, o, t, v in appended:
+            n += 1
+            chars += utf16_units(v)
+            reduced = v if reduced is None else reduced + " " + v
+            ts_ms = t if ts_ms is None or t > ts_ms else ts_ms
+            out.append((k, p, o, ts_ms, n, chars, reduced))
+        records.extend(appended)
+    else:
+        records.extend(appended)
+        out, (n, chars, reduced, ts_ms) = _running(records, insert_at, k)
     if out:
+        state.update((n, chars, reduced, ts_ms, [r[0] for r in records], [r[1] for r in records],
+                      [r[2] for r in records], [r[3] for r in records]))
         yield pd.DataFrame(out, columns=["key", "partition", "offset", "ts_ms", "n_records", "n_chars", "reduced"])
 
 

@@ -50,13 +50,24 @@ def test_key_aggregates_over_batches_and_restart(spark, sf001, work):
     S.run_key_aggregates(spark, source, out, ckpt, max_files_per_batch=1)
     feed(chunks, source, 4)
     S.run_key_aggregates(spark, source, out, ckpt, max_files_per_batch=1)
-    changelog = S.read_batches(spark, out, "changelog").select(
-        "key", "partition", "offset", "ts", "n_records", "n_chars", "reduced")
+    changelog = S.changelog_results(spark, out)
     assert bag(changelog.collect()) == bag(aggregations.aggregate_changelog(spark, sf001).collect())
     final = S.final_key_table(changelog).select("key", "n_records", "n_chars", "reduced")
     assert bag(final.collect()) == bag(aggregations.key_aggregates(spark, sf001).collect())
     counts = S.read_batches(spark, out, "count-out")
-    assert counts.count() == changelog.count()
+    assert counts.count() == S.read_batches(spark, out, "changelog").count()
+
+
+def test_key_aggregates_do_not_depend_on_batch_order(spark, sf001, work):
+    # chunks run by offset across partitions, so keys spread over partitions
+    # see later partitions' records first
+    chunks = stage_in_chunks(spark, sf001, work, "agg-in", 4, ["offset", "partition"])
+    chunks = list(reversed(chunks))
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    feed(chunks, source, 4)
+    S.run_key_aggregates(spark, source, out, ckpt, max_files_per_batch=1)
+    assert bag(S.changelog_results(spark, out).collect()) == \
+        bag(aggregations.aggregate_changelog(spark, sf001).collect())
 
 
 def test_windowed_concat_over_batches_and_restart(spark, sf001, work):
