@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyedflow.session import ship_to_executors
@@ -89,17 +89,26 @@ def merge(*streams: DataFrame) -> DataFrame:
     return out
 
 
-def peek(df: DataFrame, name: str, **metrics: Column) -> DataFrame:
+def peek(df: DataFrame, name: str | Observation, **metrics: Column) -> DataFrame:
     """Passes records on unchanged while reporting metrics per batch.
 
-    Uses ``DataFrame.observe``: the metrics are computed by the same scan
+    Uses ``DataFrame.observe``: the metrics are computed by the same pass
     that produces the output, so nothing is read or emitted twice. With no
-    metrics given, the record count is reported as ``records``.
+    metrics given, the record count is reported as ``records``. On a stream
+    the metrics appear under ``name`` in each batch's progress; on a batch
+    DataFrame pass an ``Observation`` (or use :func:`peek_observed`) and
+    read it after the action.
     """
     exprs = metrics or {"records": F.count(F.lit(1))}
     return df.observe(name, *[e.alias(k) for k, e in exprs.items()])
 
 
+def peek_observed(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Batch form of :func:`peek`: the DataFrame and the ``Observation`` to read."""
+    observation = Observation(name)
+    return peek(df, observation, **metrics), observation
+
+
 def foreach_record(df: DataFrame, action: Callable[[object, object], None],
                    key: str = "key", value: str = "value") -> None:
     """Runs ``action(key, value)`` once per record on the executors.

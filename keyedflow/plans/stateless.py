@@ -105,8 +105,13 @@ def merge_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peek_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routed stream, unchanged, with a pass-through count per batch."""
-    return T.peek(stateless_routing(spark, data_dir), "routed")
+    """The routed stream, unchanged, with a pass-through count observed on the way.
+
+    The count is available from the returned DataFrame's observation after
+    it has run (see :func:`keyedflow.operators.transforms.peek_observed`).
+    """
+    routed, _ = T.peek_observed(stateless_routing(spark, data_dir), "routed")
+    return routed
 
 
 def topic_copy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,3 +134,20 @@ def test_reduce_by_key_is_seeded_by_first_value(spark):
     df = spark.createDataFrame(rows, "key string, partition int, offset bigint, value string")
     got = {r.key: r.value for r in reduce_by_key(df, lambda acc, v: acc + "+" + v).collect()}
     assert got == {"k": "a+b+c", "j": "x"}
+
+
+def test_routing_stream_reports_pass_through_counts(spark, sf001, work):
+    chunks = stage_in_chunks(spark, sf001, work, "stateless-in", 3, ["partition", "offset"])
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    feed(chunks, source, 3)
+    counts = S.run_routing(spark, source, out, ckpt, max_files_per_batch=1)
+    written = spark.read.parquet(out)
+    assert sum(counts) == written.count()
+    assert bag(written.collect()) == bag(stateless.stateless_routing(spark, sf001).collect())
+
+
+def test_batch_peek_observation_matches_output(spark, sf001):
+    from keyedflow.operators.transforms import peek_observed
+    routed, observation = peek_observed(stateless.stateless_routing(spark, sf001), "routed")
+    rows = routed.collect()
+    assert observation.get["records"] == len(rows)
