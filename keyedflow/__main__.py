@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     w.add_argument("--size-ms", type=int, default=10_000)
     w.add_argument("--grace-ms", type=int, default=0)
     job("outer-join", "five-minute outer join of two topics", stream=True)
+    job("stream-joins", "inner, left and outer joins of two topics into three topics", stream=True)
     c = job("consume", "render records as lines and commit offsets per batch", stream=True)
     c.add_argument("--group-id", required=True)
     j = job("joins", "inner, left and outer joins written to three topics")
@@ -47,6 +48,15 @@ def _parser() -> argparse.ArgumentParser:
     pp.add_argument("--reject", required=True)
     pi = job("people-ingest", "decode the Avro people topic")
     pi.add_argument("--reject", required=True)
+    job("people-upsert", "merge the people topic into the keyed people table at --out")
+    job("counts-upsert", "merge the count changelog topic into the keyed table at --out")
+    job("dedupe", "write the distinct records of the string topics")
+    job("export-lines", "write key<TAB>value text lines, one folder per topic")
+    il = job("ingest-lines", "turn key:value console lines into topic records")
+    il.add_argument("--reject", required=True)
+    dc = job("decode", "decode binary output topics into typed columns")
+    dc.add_argument("--reject", required=True)
+    job("encode", "encode decoded changelog records back into topic bytes")
     p.add_argument("--master", default=None)
     return p
 
@@ -70,6 +80,8 @@ def main(argv=None) -> None:
                               args.grace_ms, **stream)
     elif args.job == "outer-join":
         S.run_outer_join(spark, args.source, args.out, args.checkpoint, **stream)
+    elif args.job == "stream-joins":
+        S.run_stream_joins(spark, args.source, args.out, args.checkpoint, **stream)
     elif args.job == "consume":
         S.run_consume(spark, args.source, args.out, args.checkpoint, args.group_id, **stream)
     elif args.job == "joins":
@@ -89,6 +101,28 @@ def main(argv=None) -> None:
     elif args.job == "people-ingest":
         from keyedflow.plans import people
         people.write_ingested(people.ingested_people(spark, args.source), args.out, args.reject)
+    elif args.job == "people-upsert":
+        from keyedflow.plans import people
+        people.upsert_people(spark, args.source, args.out)
+    elif args.job == "counts-upsert":
+        from keyedflow.plans import aggregations
+        aggregations.upsert_latest_counts(spark, args.source, args.out)
+    elif args.job == "dedupe":
+        from keyedflow.plans import stateless
+        stateless.dedupe_redeliveries(spark, args.source).write.mode("append").parquet(args.out)
+    elif args.job == "export-lines":
+        from keyedflow.plans import stateless
+        stateless.write_keyed_lines(stateless.export_keyed_lines(spark, args.source), args.out)
+    elif args.job == "ingest-lines":
+        from keyedflow.plans import console
+        console.write_ingested(console.ingest_keyed_lines(spark, args.source), args.out, args.reject)
+    elif args.job == "decode":
+        from keyedflow.plans import codecs
+        decoded = codecs.decode_typed(codecs.raw_records(spark, args.source), codecs.topic_formats(spark, args.source))
+        codecs.write_decoded(decoded, args.out, args.reject)
+    elif args.job == "encode":
+        from keyedflow.plans import codecs
+        codecs.encode_binary_topic(spark, args.source).write.mode("append").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -119,3 +119,11 @@ SELECT lower(regexp_replace(key, '^\\s+|\\s+$', '', 'g')) AS derived_key,
        count(*)::BIGINT AS n_records, count(DISTINCT key)::BIGINT AS n_keys
 FROM r GROUP BY 1
 """
+
+
+def upsert_latest_counts(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Merges the count changelog into a keyed table and returns its current rows."""
+    from keyedflow.operators.upsert import read_snapshot, upsert
+
+    upsert(spark, table_dir, count_changelog(spark, data_dir), ["key"], ["ts", "partition", "offset"], ["value"])
+    return read_snapshot(spark, table_dir).select("key", "value", "ts", "partition", "offset")

@@ -188,3 +188,12 @@ def write_ingested(ingested: DataFrame, out_dir: str, reject_dir: str) -> None:
     good.select(person_json().alias("json")).write.mode("append").text(f"{out_dir.rstrip('/')}/json")
     ingested.filter(~F.col("ok")).select("partition", "offset", "ts", "key", "value", "error") \
         .write.mode("append").parquet(reject_dir)
+
+
+def upsert_people(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Merges the decoded people topic into a keyed people table; returns its current rows."""
+    from keyedflow.operators.upsert import read_snapshot, upsert
+
+    ing = ingested_people(spark, data_dir).filter(F.col("key").isNotNull() & F.col("ok"))
+    upsert(spark, table_dir, ing, ["key"], ["ts", "partition", "offset"], list(PERSON_FIELDS))
+    return read_snapshot(spark, table_dir).select("key", *PERSON_FIELDS, F.col("ts").alias("updated_ts"))

@@ -373,3 +373,14 @@ def test_outbox_partition_load(spark, data_dir):
     assert sum(r.n_records for r in load) == len(published)
     for r in load:
         assert r.last_offset - r.first_offset + 1 == r.n_records
+
+
+def test_upserts_are_idempotent_and_match_the_latest_rows(spark, data_dir, tmp_path):
+    table = str(tmp_path / "counts")
+    first = bag(aggregations.upsert_latest_counts(spark, data_dir, table).collect())
+    assert first == bag(aggregations.materialize_latest(spark, data_dir).collect())
+    assert bag(aggregations.upsert_latest_counts(spark, data_dir, table).collect()) == first
+    people_table = str(tmp_path / "people")
+    got = bag(people.upsert_people(spark, data_dir, people_table).collect())
+    assert got == bag(people.people_upsert(spark, data_dir).collect())
+    assert bag(people.upsert_people(spark, data_dir, people_table).collect()) == got
