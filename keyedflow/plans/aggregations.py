@@ -88,7 +88,7 @@ def materialize_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.filter(~F.col("deleted")).select("key", "value", "ts", "partition", "offset")
 
 
-# Reference SQL (DuckDB dialect) for the per-key aggregates, used by tests to
+# Equivalent SQL (DuckDB dialect) for the per-key aggregates, used by tests to
 # check the Spark plan on real tables.
 KEY_AGGREGATES_SQL = """
 WITH r AS (

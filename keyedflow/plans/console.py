@@ -26,7 +26,7 @@ def write_ingested(parsed: DataFrame, topics_dir: str, reject_dir: str) -> None:
         .write.mode("append").parquet(reject_dir)
 
 
-# Reference SQL (DuckDB dialect) for splitting console lines.
+# Equivalent SQL (DuckDB dialect) for splitting console lines.
 INGEST_KEYED_LINES_SQL = """
 WITH l AS (SELECT file, line_no, topic, regexp_replace(line, '\\r$', '') AS text FROM console_lines)
 SELECT file, line_no, topic, strpos(text, ':') > 0 AS accepted,

@@ -57,7 +57,7 @@ def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the consumer-group reports.
+# Equivalent SQL (DuckDB dialect) for the consumer-group reports.
 _POSITIONS_SQL = """
 WITH b AS (SELECT topic, "partition", min("offset") AS start_offset, max("offset") + 1 AS end_offset
            FROM topic_records GROUP BY 1, 2),

@@ -40,7 +40,7 @@ def write_join_topics(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     joined.write.mode("append").partitionBy("join_type").parquet(out_dir)
 
 
-# Reference SQL (DuckDB dialect) for the five-minute joins: every pair within
+# Equivalent SQL (DuckDB dialect) for the five-minute joins: every pair within
 # the bound, then the unmatched records of each side.
 STREAM_JOINS_SQL = """
 WITH l AS (SELECT DISTINCT "partition", "offset", ts, key, value FROM topic_records

@@ -7,7 +7,7 @@ and read it with the newest schema, so older records gain defaulted fields.
 
 The schema registry has one row per schema version: it is small however
 much data flows, so it is broadcast. Only the reader schema text, one
-string, is read on the driver, to fix the output type of the decoder.
+string, is read on the Spark driver, to fix the output type of the decoder.
 """
 
 from __future__ import annotations

@@ -172,7 +172,7 @@ def user_function_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("partition", "offset", "pos", "key", "value", "ts")
 
 
-# Reference SQL (DuckDB dialect) for the jobs whose rules need no Unicode
+# Equivalent SQL (DuckDB dialect) for the jobs whose rules need no Unicode
 # case mapping (DuckDB's case mapping differs from Java's for a few letters).
 BRANCH_BY_PREFIX_SQL = """
 SELECT DISTINCT "partition", "offset",

@@ -91,7 +91,7 @@ def encode_windowed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_windowed(windowed_concat(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the windowed jobs. The shared prefix
+# Equivalent SQL (DuckDB dialect) for the windowed jobs. The shared prefix
 # computes each record's stream time: the greatest ts so far in its partition.
 _TIMED_WINDOW_RECORDS_SQL = """
 WITH r AS (

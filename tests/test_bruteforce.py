@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain Python over the same tables."""
+"""Queries without equivalent SQL, checked against plain Python over the same tables."""
 
 from __future__ import annotations
 

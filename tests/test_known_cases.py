@@ -1,4 +1,4 @@
-"""The reference's own cases and the hand-derived edge cases, on small built rows."""
+"""Known cases of the record operators and hand-derived edge cases, on small built rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals that SQL run by DuckDB on the same tables."""
+"""Each query with equivalent SQL returns what that SQL returns when DuckDB runs it on the same tables."""
 
 from __future__ import annotations
 
