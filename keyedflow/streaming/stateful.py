@@ -20,7 +20,7 @@ KEY_STATE_SCHEMA = ("n bigint, chars bigint, reduced string, ts_ms bigint, "
                     "parts array<int>, offsets array<bigint>, times array<bigint>, vals array<string>")
 
 WINDOW_UPDATE_SCHEMA = ("key string, window_start_ms bigint, window_end_ms bigint, "
-                        "partition int, offset bigint, value string")
+                        "partition int, offset bigint, value string, late boolean, stream_ms bigint")
 WINDOW_STATE_SCHEMA = "stream_ms bigint, last_offset bigint, open_windows string"
 
 
@@ -105,7 +105,8 @@ def window_state(size_ms: int, grace_ms: int = 0):
     """State function for windowed concatenation keyed by topic partition.
 
     The stream time of a partition is the greatest record time seen so far
-    in offset order; a record whose window ends at or before it is dropped.
+    in offset order; a record whose window ends at or before it is dropped
+    and reported as a ``late`` row (with the stream time that closed it).
     Open windows hold the partition's values so far per key; windows are
     evicted once closed, so the state holds only the current windows.
     """
@@ -125,14 +126,16 @@ def window_state(size_ms: int, grace_ms: int = 0):
             stream_ms = t if stream_ms is None else max(stream_ms, t)
             ws = t - (t % size_ms)
             if ws + size_ms + grace_ms <= stream_ms:
+                out.append((k, ws, ws + size_ms, partition, o, None, True, stream_ms))
                 continue
             prev = windows.get((k, ws))
             value = v if prev is None else prev + " " + v
             windows[(k, ws)] = value
-            out.append((k, ws, ws + size_ms, partition, o, value))
+            out.append((k, ws, ws + size_ms, partition, o, value, False, stream_ms))
         windows = {kw: v for kw, v in windows.items() if kw[1] + size_ms + grace_ms > stream_ms}
         state.update((stream_ms, last_offset, json.dumps([[k, ws, v] for (k, ws), v in windows.items()])))
         if out:
-            yield pd.DataFrame(out, columns=["key", "window_start_ms", "window_end_ms", "partition", "offset", "value"])
+            yield pd.DataFrame(out, columns=["key", "window_start_ms", "window_end_ms", "partition", "offset", "value",
+                                             "late", "stream_ms"])
 
     return run

@@ -151,3 +151,14 @@ def test_batch_peek_observation_matches_output(spark, sf001):
     routed, observation = peek_observed(stateless.stateless_routing(spark, sf001), "routed")
     rows = routed.collect()
     assert observation.get["records"] == len(rows)
+
+
+def test_windowed_stream_reports_dropped_records(spark, sf001, work):
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    os.makedirs(source)
+    os.link(os.path.join(sf001, "topic_records.parquet"), os.path.join(source, "topic_records.parquet"))
+    dropped = S.run_windowed_concat(spark, source, out, ckpt)
+    late = S.read_batches(spark, out, "late")
+    want = windowing.late_records_dropped(spark, sf001)
+    assert sum(dropped) == late.count() == want.count()
+    assert {(r.partition, r.offset) for r in late.collect()} == {(r.partition, r.offset) for r in want.collect()}
