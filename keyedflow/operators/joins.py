@@ -41,6 +41,7 @@ def _side(df: DataFrame, prefix: str, bound_ms: int, spread: bool) -> DataFrame:
     present = df.filter(F.col("key").isNotNull() & F.col("ts").isNotNull())
     out = present.select(*[F.col(c).alias(prefix + c) for c in SIDE_COLS], ms.alias(prefix + "ms"),
                          bucket.alias(prefix + "bucket"))
+    out = out.filter(F.col(prefix + "ms").isNotNull() & F.col(prefix + "bucket").isNotNull())
     return out.repartition(prefix + "key", prefix + "bucket").distinct()
 
 

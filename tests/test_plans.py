@@ -45,3 +45,9 @@ def test_partition_summary_reads_no_text(spark, sf001):
     plan = consumers.topic_partition_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,ts:timestamp,key:string,value:string>" in plan
     assert "IsNull" in plan or "isnull" in plan
+
+
+def test_stream_joins_read_each_side_once(spark, sf001):
+    # the three consumers of the full outer join share each side's exchange
+    plan = executed_plan(joining.stream_joins(spark, sf001))
+    assert plan.count("FileScan") == 2
