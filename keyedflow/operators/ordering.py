@@ -61,19 +61,25 @@ def cluster_by_block(df: DataFrame, group_cols: Sequence[str], order_col: str =
 
 
 def running_max(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str,
-                out_col: str, include_current: bool = True) -> DataFrame:
+                out_col: str, include_current: bool = True, totals_from: DataFrame | None = None) -> DataFrame:
     """Greatest ``value_col`` up to each row of a log, in ``order_col`` order.
 
     ``df`` must carry the block column (see :func:`cluster_by_block`). With
     ``include_current=False`` the current row is left out, giving the
     greatest value of strictly earlier rows (null for the first row).
+
+    ``totals_from`` may give the same records before clustering (with the
+    block column): a maximum ignores copies, so the per-block maxima can
+    then be aggregated map-side from a narrow scan instead of from the
+    clustered rows.
     """
     upper = Window.currentRow if include_current else -1
     local_w = Window.partitionBy(*group_cols, BLOCK_COL).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, upper)
     local = df.withColumn("_local_max", F.max(value_col).over(local_w))
 
-    blocks = df.groupBy(*group_cols, BLOCK_COL).agg(F.max(value_col).alias("_block_max"))
+    source = totals_from if totals_from is not None else df
+    blocks = source.groupBy(*group_cols, BLOCK_COL).agg(F.max(value_col).alias("_block_max"))
     before_w = Window.partitionBy(*group_cols).orderBy(BLOCK_COL).rowsBetween(Window.unboundedPreceding, -1)
     prefix = blocks.select(*group_cols, BLOCK_COL, F.max("_block_max").over(before_w).alias("_before_max"))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import utf16_length
 from keyedflow.operators.aggregates import ordered_join
-from keyedflow.operators.ordering import BLOCK_COL, DEFAULT_BLOCK, cluster_by_block, floor_div, running_max
+from keyedflow.operators.ordering import BLOCK_COL, DEFAULT_BLOCK, cluster_by_block, floor_div, running_max, with_block
 
 LOG_COLS = ("topic", "partition")
 
@@ -37,8 +37,10 @@ def with_stream_time(records: DataFrame, log_cols: Sequence[str] = LOG_COLS,
     Also removes redelivered copies (same log and offset). Callers filter
     out records that must not advance time before calling this.
     """
-    clustered = cluster_by_block(records.withColumn("ms", F.unix_millis("ts")), list(log_cols), "offset", block_size)
-    return running_max(clustered, list(log_cols), "offset", "ms", "stream_ms").drop(BLOCK_COL)
+    timed = records.withColumn("ms", F.unix_millis("ts"))
+    clustered = cluster_by_block(timed, list(log_cols), "offset", block_size)
+    totals = with_block(timed, "offset", block_size)
+    return running_max(clustered, list(log_cols), "offset", "ms", "stream_ms", totals_from=totals).drop(BLOCK_COL)
 
 
 def assign_windows(df: DataFrame, size_ms: int, advance_ms: int | None = None, ms_col: str = "ms") -> DataFrame:
@@ -150,13 +152,16 @@ def sliding_windows(records: DataFrame, size_ms: int, span_ms: int | None = None
     ms = F.unix_millis("ts")
     base = records.select("key", ms.alias("ms")).withColumn("_home", floor_div("ms", span))
     start_of_home = F.col("_home") * F.lit(span)
-    # Home rows anchor windows; copies only provide context for a neighbour span.
-    home = base.select("key", "ms", F.col("_home").alias("_span"), F.lit(True).alias("_anchor"))
-    to_next = base.filter(start_of_home + F.lit(span) - F.col("ms") <= F.lit(size_ms)) \
-        .select("key", "ms", (F.col("_home") + 1).alias("_span"), F.lit(False).alias("_anchor"))
-    to_prev = base.filter(F.col("ms") - start_of_home <= F.lit(size_ms + 1)) \
-        .select("key", "ms", (F.col("_home") - 1).alias("_span"), F.lit(False).alias("_anchor"))
-    spans = home.unionByName(to_next).unionByName(to_prev)
+    # Home rows anchor windows; copies only provide context for a neighbour
+    # span. One explode makes all of them from a single scan.
+    near_next = start_of_home + F.lit(span) - F.col("ms") <= F.lit(size_ms)
+    near_prev = F.col("ms") - start_of_home <= F.lit(size_ms + 1)
+    copies = F.array(
+        F.struct(F.col("_home").alias("s"), F.lit(True).alias("a")),
+        F.when(near_next, F.struct((F.col("_home") + 1).alias("s"), F.lit(False).alias("a"))),
+        F.when(near_prev, F.struct((F.col("_home") - 1).alias("s"), F.lit(False).alias("a"))))
+    spans = base.select("key", "ms", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_c")) \
+        .select("key", "ms", F.col("_c.s").alias("_span"), F.col("_c.a").alias("_anchor"))
 
     w = Window.partitionBy("key", "_span").orderBy("ms")
     counted = spans.select(

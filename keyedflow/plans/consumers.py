@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators import offsets as O
-from keyedflow.operators.ordering import BLOCK_COL, cluster_by_block, running_max
+from keyedflow.operators.ordering import BLOCK_COL, cluster_by_block, running_max, with_block
 from keyedflow.session import checkpoint_root
 from keyedflow.sources.topics import distinct_records, read_table, read_topics
 
@@ -44,7 +44,8 @@ def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "offset", "ts",
         F.col("key").isNull().alias("null_key"), F.col("value").isNull().alias("null_value"))
     recs = cluster_by_block(flags, ["topic", "partition"])
-    timed = running_max(recs, ["topic", "partition"], "offset", "ts", "_before", include_current=False)
+    timed = running_max(recs, ["topic", "partition"], "offset", "ts", "_before", include_current=False,
+                        totals_from=with_block(flags))
     return timed.drop(BLOCK_COL).groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min("offset").alias("start_offset"),

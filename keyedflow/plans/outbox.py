@@ -37,11 +37,13 @@ def assign_positions(delivered: DataFrame, n_partitions: int = DEFAULT_PARTITION
                      end_offsets: DataFrame | None = None) -> DataFrame:
     """Partition by key hash and consecutive offsets in request order.
 
-    ``end_offsets`` (``topic, partition, end_offset``) gives where each
+    Requests with ``delivered`` false get a null partition. ``end_offsets`` (``topic, partition, end_offset``) gives where each
     existing topic partition continues; absent partitions start at 0.
     """
-    part = F.when(F.col("key").isNotNull(), F.pmod(F.hash("key"), F.lit(n_partitions))) \
-        .otherwise(F.pmod(F.hash("request_id"), F.lit(n_partitions))).cast("int")
+    by_key = F.when(F.col("key").isNotNull(), F.pmod(F.hash("key"), F.lit(n_partitions))) \
+        .otherwise(F.pmod(F.hash("request_id"), F.lit(n_partitions)))
+    # Requests judged undeliverable get no partition (and so no real offset).
+    part = (F.when(F.col("delivered"), by_key) if "delivered" in delivered.columns else by_key).cast("int")
     placed = with_block(delivered.withColumn("partition", part), "request_id")
     numbered = sequence_numbers(placed, ["topic", "partition"], "request_id", "_seq").drop(BLOCK_COL)
     if end_offsets is not None:
@@ -55,14 +57,15 @@ def publish_outbox(requests: DataFrame, n_partitions: int = DEFAULT_PARTITIONS,
                    end_offsets: DataFrame | None = None) -> DataFrame:
     """One report row per request: outcome, report text, error, partition, offset."""
     judged = delivery_outcome(requests)
-    delivered = assign_positions(judged.filter("delivered"), n_partitions, end_offsets)
-    failed = judged.filter(~F.col("delivered")).withColumn("partition", F.lit(None).cast("int")) \
-        .withColumn("offset", F.lit(None).cast("bigint"))
-    both = delivered.unionByName(failed)
-    return both.select(
+    # One pass: failed requests get no partition, so they number among
+    # themselves in a group of their own and their positions are dropped.
+    placed = assign_positions(judged, n_partitions, end_offsets)
+    ok = F.col("delivered")
+    return placed.select(
         "request_id", "delivered",
-        F.when(F.col("delivered"), format_record("key", "value")).alias("report"),
-        "error", "partition", "offset", "topic", "key", "value", "requested_ts")
+        F.when(ok, format_record("key", "value")).alias("report"),
+        "error", F.when(ok, F.col("partition")).alias("partition"), F.when(ok, F.col("offset")).alias("offset"),
+        "topic", "key", "value", "requested_ts")
 
 
 def outbox_publish(spark: SparkSession, data_dir: str) -> DataFrame:
