@@ -162,3 +162,15 @@ def test_windowed_stream_reports_dropped_records(spark, sf001, work):
     want = windowing.late_records_dropped(spark, sf001)
     assert sum(dropped) == late.count() == want.count()
     assert {(r.partition, r.offset) for r in late.collect()} == {(r.partition, r.offset) for r in want.collect()}
+
+
+def test_people_ingest_stream_matches_batch(spark, sf001, work):
+    from keyedflow.plans import people
+    source = f"{work}/source"
+    os.makedirs(source)
+    os.link(os.path.join(sf001, "person_payloads.parquet"), os.path.join(source, "person_payloads.parquet"))
+    S.run_people_ingest(spark, source, people.registry(spark, sf001), f"{work}/out", f"{work}/ckpt")
+    got = S.read_batches(spark, f"{work}/out", "json")
+    assert bag(got.collect()) == bag(people.people_json_lines(spark, sf001).collect())
+    ingested = people.people_ingest(spark, sf001)
+    assert S.read_batches(spark, f"{work}/out", "rejects").count() == ingested.filter("not ok").count()
