@@ -47,15 +47,13 @@ def ordered_join(value_col: str, order_cols: Sequence[str], sep: str = SEPARATOR
 def clustered_records(records: DataFrame, key_cols: Sequence[str], block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """One row per record, clustered by segment (key, partition, block).
 
-    A single exchange both removes redelivered copies (copies are equal in
-    every column, so a distinct over the row keeps one) and gathers each
-    segment into one task; the distinct reuses the exchange because it
-    clusters on a superset of the segment columns.
+    Redelivered copies are removed first (copies are equal in every column,
+    so a distinct over the row keeps one); the distinct aggregates map-side,
+    so even a record with very many copies costs one row per map task in
+    the shuffle. A second exchange then gathers each segment into one task.
     """
     seg_cols = [*key_cols, "partition", BLOCK_COL]
-    return (with_block(records, "offset", block_size)
-            .repartition(*seg_cols)
-            .distinct())
+    return with_block(records.distinct(), "offset", block_size).repartition(*seg_cols)
 
 
 def segment_totals(clustered: DataFrame, key_cols: Sequence[str]) -> DataFrame:

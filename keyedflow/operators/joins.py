@@ -28,8 +28,9 @@ def _side(df: DataFrame, prefix: str, bound_ms: int, spread: bool) -> DataFrame:
     """One side, bucketed by time, deduped and clustered by (key, bucket).
 
     With ``spread`` each record is copied into the buckets a partner can be
-    in (its own and both neighbours). The dedupe runs on the same exchange
-    that clusters the side for the join, so each side is shuffled once.
+    in (its own and both neighbours). Redelivered copies are removed by a
+    distinct that aggregates map-side before the clustering exchange, so a
+    record with very many copies cannot overload one task.
     """
     ms = F.unix_millis("ts")
     bucket = floor_div(ms, bound_ms) if bound_ms > 0 else ms
@@ -42,7 +43,7 @@ def _side(df: DataFrame, prefix: str, bound_ms: int, spread: bool) -> DataFrame:
     out = present.select(*[F.col(c).alias(prefix + c) for c in SIDE_COLS], ms.alias(prefix + "ms"),
                          bucket.alias(prefix + "bucket"))
     out = out.filter(F.col(prefix + "ms").isNotNull() & F.col(prefix + "bucket").isNotNull())
-    return out.repartition(prefix + "key", prefix + "bucket").distinct()
+    return out.distinct().repartition(prefix + "key", prefix + "bucket")
 
 
 def copies_per_record(bound_ms: int) -> int:

@@ -47,17 +47,15 @@ def floor_div(value, divisor: int):
 
 def cluster_by_block(df: DataFrame, group_cols: Sequence[str], order_col: str = "offset",
                      block_size: int = DEFAULT_BLOCK, dedupe: bool = True) -> DataFrame:
-    """Clusters records by (log, block) and optionally keeps one row per record.
+    """Clusters records by (log, block), after keeping one row per record.
 
-    Doing both on one exchange saves a shuffle: the dedupe needs records of
-    one identity together, and identities never cross blocks.
+    Copies are equal in every column, so a distinct over the row keeps one.
+    It runs before the clustering exchange so that copies collapse map-side
+    (partial aggregation): however many copies one record has, they never
+    pile up in one task.
     """
-    d = with_block(df, order_col, block_size).repartition(*group_cols, BLOCK_COL)
-    if dedupe:
-        # Copies are equal in every column: a distinct over the row keeps one
-        # and reuses the exchange above, since it clusters on a subset.
-        d = d.distinct()
-    return d
+    d = df.distinct() if dedupe else df
+    return with_block(d, order_col, block_size).repartition(*group_cols, BLOCK_COL)
 
 
 def running_max(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str,

@@ -35,10 +35,12 @@ def test_topic_filter_and_prefix_reach_the_scan(spark, sf001):
         in plan or "ReadSchema: struct<topic:string,partition:int,offset:bigint,key:string,value:string" in plan
 
 
-def test_key_aggregates_shuffle_twice(spark, sf001):
-    # one exchange clusters key segments and removes copies, one gathers keys
+def test_key_aggregates_shuffles(spark, sf001):
+    # copies collapse map-side in the first exchange, the second gathers key
+    # segments, the third gathers keys; all three aggregate partially first
     plan = executed_plan(aggregations.key_aggregates(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("partial_") >= 2
 
 
 def test_partition_summary_reads_no_text(spark, sf001):
