@@ -92,9 +92,7 @@ def main(argv=None) -> None:
         all_join_types(left, right, args.bound_ms).write.mode("append").partitionBy("join_type").parquet(args.out)
     elif args.job == "outbox":
         from keyedflow.plans import outbox
-        from keyedflow.sources.topics import read_table
-        requests = read_table(spark, args.source, "outbox", outbox.OUTBOX_SCHEMA)
-        outbox.write_outbox(outbox.publish_outbox(requests, args.partitions), args.out, args.reject)
+        outbox.publish_to_folders(spark, args.source, args.out, args.reject, args.partitions)
     elif args.job == "people-publish":
         from keyedflow.plans import people
         people.write_published(people.people_publish(spark, args.source), args.out, args.reject)

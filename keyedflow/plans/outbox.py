@@ -74,6 +74,32 @@ def outbox_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_outbox(requests).select("request_id", "delivered", "report", "error", "partition", "offset")
 
 
+def existing_end_offsets(spark: SparkSession, topics_dir: str) -> DataFrame | None:
+    """Where each topic partition already written under ``topics_dir`` continues."""
+    from keyedflow.plans.consumers import path_exists
+
+    if not path_exists(spark, topics_dir):
+        return None
+    written = spark.read.parquet(topics_dir)
+    return written.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+
+
+def publish_to_folders(spark: SparkSession, data_dir: str, topics_dir: str, reject_dir: str,
+                       n_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """Publishes the outbox after the records already in ``topics_dir``; returns the reports.
+
+    The reports are checkpointed (into ``spark.checkpoint.dir``) before
+    writing, so the rows written and the rows reported are the same.
+    """
+    from keyedflow.session import checkpoint_root
+
+    checkpoint_root(spark)
+    requests = read_table(spark, data_dir, "outbox", OUTBOX_SCHEMA)
+    published = publish_outbox(requests, n_partitions, existing_end_offsets(spark, topics_dir)).checkpoint(eager=True)
+    write_outbox(published, topics_dir, reject_dir)
+    return published
+
+
 def write_outbox(published: DataFrame, topics_dir: str, reject_dir: str) -> None:
     """Appends delivered records to their topic folders and failures to a reject table."""
     published.filter("delivered").select("topic", "partition", "offset", F.col("requested_ts").alias("ts"),

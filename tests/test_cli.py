@@ -25,3 +25,17 @@ def test_cli_batch_jobs_write_outputs(spark, sf001, tmp_path):
     main(["joins", "--source", sf001, "--out", joins])
     assert sorted(n for n in os.listdir(joins) if n.startswith("join_type=")) == [
         "join_type=inner", "join_type=left", "join_type=outer"]
+
+
+def test_outbox_publishing_twice_continues_offsets(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from keyedflow.plans import outbox
+    topics, rejects = str(tmp_path / "topics"), str(tmp_path / "rejects")
+    first = outbox.publish_to_folders(spark, sf001, topics, rejects)
+    second = outbox.publish_to_folders(spark, sf001, topics, rejects)
+    written = spark.read.parquet(topics)
+    n_delivered = first.filter("delivered").count()
+    assert written.count() == 2 * n_delivered == n_delivered + second.filter("delivered").count()
+    dupes = written.groupBy("topic", "partition", "offset").count().filter(F.col("count") > 1).count()
+    assert dupes == 0
