@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     w.add_argument("--grace-ms", type=int, default=0)
     job("outer-join", "five-minute outer join of two topics", stream=True)
     job("stream-joins", "inner, left and outer joins of two topics into three topics", stream=True)
+    se = job("sessions", "inactivity sessions per key, written as they close", stream=True, topic="window-in")
+    se.add_argument("--gap", default="30 minutes")
     c = job("consume", "render records as lines and commit offsets per batch", stream=True)
     c.add_argument("--group-id", required=True)
     j = job("joins", "inner, left and outer joins written to three topics")
@@ -82,6 +84,8 @@ def main(argv=None) -> None:
         S.run_outer_join(spark, args.source, args.out, args.checkpoint, **stream)
     elif args.job == "stream-joins":
         S.run_stream_joins(spark, args.source, args.out, args.checkpoint, **stream)
+    elif args.job == "sessions":
+        S.run_sessions(spark, args.source, args.out, args.checkpoint, args.topic, args.gap, **stream)
     elif args.job == "consume":
         S.run_consume(spark, args.source, args.out, args.checkpoint, args.group_id, **stream)
     elif args.job == "joins":

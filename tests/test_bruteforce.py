@@ -34,7 +34,10 @@ def utf8(b):
 
 @pytest.fixture(params=SCALES)
 def data_dir(request, tables_root):
-    return os.path.join(tables_root, request.param)
+    path = os.path.join(tables_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def stateless_in(data_dir):

@@ -174,3 +174,18 @@ def test_people_ingest_stream_matches_batch(spark, sf001, work):
     assert bag(got.collect()) == bag(people.people_json_lines(spark, sf001).collect())
     ingested = people.people_ingest(spark, sf001)
     assert S.read_batches(spark, f"{work}/out", "rejects").count() == ingested.filter("not ok").count()
+
+
+def test_streaming_sessions_match_batch(spark, sf001, work):
+    import datetime as dt
+
+    source = f"{work}/source"
+    recs = spark.read.parquet(os.path.join(sf001, "topic_records.parquet")).filter(F.col("topic") == "window-in")
+    # a made-up far-future record closes every real session once the watermark passes it
+    closer = spark.createDataFrame(
+        [("window-in", -1, 0, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc), "closer", "x")],
+        "topic string, partition int, offset bigint, ts timestamp, key string, value string")
+    recs.unionByName(closer).coalesce(1).write.parquet(source)
+    S.run_sessions(spark, source, f"{work}/out", f"{work}/ckpt")
+    got = spark.read.parquet(f"{work}/out").filter(F.col("key") != "closer")
+    assert bag(got.collect()) == bag(windowing.session_windows(spark, sf001).collect())
