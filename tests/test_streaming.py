@@ -189,3 +189,22 @@ def test_streaming_sessions_match_batch(spark, sf001, work):
     S.run_sessions(spark, source, f"{work}/out", f"{work}/ckpt")
     got = spark.read.parquet(f"{work}/out").filter(F.col("key") != "closer")
     assert bag(got.collect()) == bag(windowing.session_windows(spark, sf001).collect())
+
+
+def test_watermark_windows_keep_records_within_the_delay(spark, sf001, work):
+    import datetime as dt
+
+    from keyedflow.operators import windows as W
+    from keyedflow.sources.topics import non_null_records
+    source = f"{work}/source"
+    recs = spark.read.parquet(os.path.join(sf001, "topic_records.parquet")).filter(F.col("topic") == "window-in")
+    # a made-up far-future record pushes the watermark past every real window
+    closer = spark.createDataFrame(
+        [("window-in", -1, 0, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc), "closer", "x")],
+        "topic string, partition int, offset bigint, ts timestamp, key string, value string")
+    recs.unionByName(closer).coalesce(1).write.parquet(source)
+    S.run_window_stream(spark, source, f"{work}/out", f"{work}/ckpt", size="10 seconds", advance="5 seconds")
+    got = spark.read.parquet(f"{work}/out").filter(F.col("key") != "closer").select(
+        "key", "window_start", "window_end", "value")
+    every = W.assign_windows(non_null_records(recs).distinct().withColumn("ms", F.unix_millis("ts")), 10_000, 5_000)
+    assert bag(got.collect()) == bag(W.window_concat(every).collect())
