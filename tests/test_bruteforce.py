@@ -387,3 +387,23 @@ def test_upserts_are_idempotent_and_match_the_latest_rows(spark, data_dir, tmp_p
     got = bag(people.upsert_people(spark, data_dir, people_table).collect())
     assert got == bag(people.people_upsert(spark, data_dir).collect())
     assert bag(people.upsert_people(spark, data_dir, people_table).collect()) == got
+
+
+def test_user_function_transform(spark, data_dir):
+    want = []
+    for r in stateless_in(data_dir):
+        k, v = r["key"], r["value"]
+        if k is None or not any(c in "aeiou" for c in k[1:]):
+            continue
+        title = None if v is None else v.title()
+        want.append((r["partition"], r["offset"], 0, k, title, r["ts"]))
+        want.append((r["partition"], r["offset"], 1, k, None if title is None else str(len(title)), r["ts"]))
+    assert bag(stateless.user_function_transform(spark, data_dir).collect()) == bag(want)
+
+
+def test_foreach_side_effect_sees_every_record_once(spark, data_dir):
+    from keyedflow.streaming.jobs import foreach_side_effect
+    recs = distinct(table(data_dir, "topic_records"))
+    n_bytes = sum(len((r["key"] or "").encode("utf-8")) + len((r["value"] or "").encode("utf-8")) for r in recs)
+    got = foreach_side_effect(spark, data_dir).first()
+    assert (got.records, got.bytes) == (len(recs), n_bytes)
