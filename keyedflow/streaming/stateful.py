@@ -29,6 +29,11 @@ def utf16_units(s: str) -> int:
     return len(s.encode("utf-16-le")) // 2
 
 
+def _frame(rows: list[tuple], cols: list[str]) -> pd.DataFrame:
+    """A pandas frame from row tuples (measured faster than column-wise here)."""
+    return pd.DataFrame(rows, columns=cols)
+
+
 def _rows(batches: Iterator[pd.DataFrame], cols: list[str]) -> list[tuple]:
     """All rows of a group's chunks as tuples, without per-group pandas work."""
     rows: list[tuple] = []
@@ -98,7 +103,7 @@ def key_changelog_state(key: tuple, batches: Iterator[pd.DataFrame], state) -> I
     if out:
         state.update((n, chars, reduced, ts_ms, [r[0] for r in records], [r[1] for r in records],
                       [r[2] for r in records], [r[3] for r in records]))
-        yield pd.DataFrame(out, columns=["key", "partition", "offset", "ts_ms", "n_records", "n_chars", "reduced"])
+        yield _frame(out, ["key", "partition", "offset", "ts_ms", "n_records", "n_chars", "reduced"])
 
 
 def window_state(size_ms: int, grace_ms: int = 0):
@@ -135,7 +140,7 @@ def window_state(size_ms: int, grace_ms: int = 0):
         windows = {kw: v for kw, v in windows.items() if kw[1] + size_ms + grace_ms > stream_ms}
         state.update((stream_ms, last_offset, json.dumps([[k, ws, v] for (k, ws), v in windows.items()])))
         if out:
-            yield pd.DataFrame(out, columns=["key", "window_start_ms", "window_end_ms", "partition", "offset", "value",
-                                             "late", "stream_ms"])
+            yield _frame(out, ["key", "window_start_ms", "window_end_ms", "partition", "offset", "value",
+                               "late", "stream_ms"])
 
     return run
