@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Any
 
+import pickle
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,23 +158,47 @@ def latest_by_key(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[s
 def fold_by_key(records: DataFrame, initial: Callable[[], Any], step: Callable[[Any, Any], Any],
                 result_type: str, key_col: str = "key", value_col: str = "value",
                 order_cols: Sequence[str] = ("partition", "offset"),
-                finish: Callable[[Any], Any] | None = None) -> DataFrame:
+                finish: Callable[[Any], Any] | None = None,
+                merge: Callable[[Any, Any], Any] | None = None,
+                block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Folds each key's values in log order with a user step function.
 
     ``initial()`` makes a fresh accumulator, ``step(acc, value)`` returns the
-    next one and ``finish(acc)`` (default: identity) the result. With no merge
-    function the fold cannot be split, so each key runs in one task; records
-    arrive sorted and are streamed through in Arrow batches, so memory holds
-    one accumulator, never the key's records.
+    next one and ``finish(acc)`` (default: identity) the result.
+
+    Without ``merge`` the fold cannot be split, so each key runs in one
+    task; records arrive sorted and are streamed through in Arrow batches,
+    so memory holds one accumulator, never the key's records.
+
+    With ``merge(earlier, later)`` (combining the accumulators of two
+    consecutive stretches of a key's log) the key is folded per segment
+    (one partition's records in one block of offsets) in parallel, and the
+    segment accumulators are merged in log order; a hot key then spreads
+    over as many tasks as it has segments. ``order_cols`` must then be
+    ``(partition, offset)``.
     """
     ship_to_executors(records.sparkSession)
     done = finish or (lambda acc: acc)
-    ordered = records.repartition(key_col).sortWithinPartitions(key_col, *order_cols)
-
+    key_type = dict(records.dtypes)[key_col]
+    if merge is None:
+        ordered = records.repartition(key_col).sortWithinPartitions(key_col, *order_cols)
+        return ordered.select(key_col, value_col).mapInPandas(
+            _sequential_fold(key_col, value_col, initial, step, done), schema=f"`{key_col}` {key_type}, value {result_type}")
+
+    seg_cols = [key_col, "partition", BLOCK_COL]
+    segments = (with_block(records, "offset", block_size).repartition(*seg_cols)
+                .sortWithinPartitions(*seg_cols, "offset")
+                .select(*seg_cols, value_col)
+                .mapInPandas(_segment_fold(key_col, value_col, initial, step),
+                             schema=f"`{key_col}` {key_type}, partition int, {BLOCK_COL} bigint, acc binary"))
+    merged = (segments.repartition(key_col).sortWithinPartitions(key_col, "partition", BLOCK_COL)
+              .mapInPandas(_merge_folds(key_col, merge, done), schema=f"`{key_col}` {key_type}, value {result_type}"))
+    return merged
+
+
+def _sequential_fold(key_col, value_col, initial, step, done):
     def run(batches):
-        started = False
-        current = None
-        acc = None
+        started, current, acc = False, None, None
         for pdf in batches:
             keys_out, vals_out = [], []
             for k, v in zip(pdf[key_col].tolist(), pdf[value_col].tolist()):
@@ -186,9 +212,51 @@ def fold_by_key(records: DataFrame, initial: Callable[[], Any], step: Callable[[
                 yield pd.DataFrame({key_col: keys_out, "value": vals_out})
         if started:
             yield pd.DataFrame({key_col: [current], "value": [done(acc)]})
+    return run
 
-    key_type = dict(records.dtypes)[key_col]
-    return ordered.select(key_col, value_col).mapInPandas(run, schema=f"`{key_col}` {key_type}, value {result_type}")
+
+def _segment_fold(key_col, value_col, initial, step):
+    """Folds each (key, partition, block) run of sorted rows; emits pickled accumulators."""
+    def run(batches):
+        current, acc = None, None
+        for pdf in batches:
+            out = []
+            rows = zip(pdf[key_col].tolist(), pdf["partition"].tolist(), pdf[BLOCK_COL].tolist(),
+                       pdf[value_col].tolist())
+            for k, p, b, v in rows:
+                seg = (k, p, b)
+                if seg != current:
+                    if current is not None:
+                        out.append((*current, pickle.dumps(acc)))
+                    current, acc = seg, initial()
+                acc = step(acc, v)
+            if out:
+                yield pd.DataFrame(out, columns=[key_col, "partition", BLOCK_COL, "acc"])
+        if current is not None:
+            yield pd.DataFrame([(*current, pickle.dumps(acc))], columns=[key_col, "partition", BLOCK_COL, "acc"])
+    return run
+
+
+def _merge_folds(key_col, merge, done):
+    """Merges a key's segment accumulators in (partition, block) order."""
+    def run(batches):
+        started, current, acc = False, None, None
+        for pdf in batches:
+            keys_out, vals_out = [], []
+            for k, a in zip(pdf[key_col].tolist(), pdf["acc"].tolist()):
+                seg_acc = pickle.loads(a)
+                if not started or k != current:
+                    if started:
+                        keys_out.append(current)
+                        vals_out.append(done(acc))
+                    started, current, acc = True, k, seg_acc
+                else:
+                    acc = merge(acc, seg_acc)
+            if keys_out:
+                yield pd.DataFrame({key_col: keys_out, "value": vals_out})
+        if started:
+            yield pd.DataFrame({key_col: [current], "value": [done(acc)]})
+    return run
 
 
 def reduce_by_key(records: DataFrame, reducer: Callable[[Any, Any], Any], result_type: str = "string",

@@ -44,28 +44,37 @@ def count_by_derived_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def _changes_fold():
     """Counts how often a key's value differs from its previous value.
 
-    Order-dependent and without a merge: a fold that only runs in log order.
+    Order-dependent: the step only makes sense in log order. Two stretches
+    of a key's log merge by adding their changes, plus one when the first
+    stretch's last value differs from the second's first.
     """
     def initial():
-        return [None, 0, 0]  # previous value, records, changes
+        return [None, None, 0, 0]  # first value, last value, records, changes
 
     def step(acc, v):
-        prev, n, changes = acc
-        if n > 0 and v != prev:
+        first, last, n, changes = acc
+        if n > 0 and v != last:
             changes += 1
-        return [v, n + 1, changes]
+        return [v if n == 0 else first, v, n + 1, changes]
+
+    def merge(a, b):
+        if a[2] == 0:
+            return b
+        if b[2] == 0:
+            return a
+        return [a[0], b[1], a[2] + b[2], a[3] + b[3] + (1 if a[1] != b[0] else 0)]
 
     def finish(acc):
-        return acc[2]
+        return acc[3]
 
-    return initial, step, finish
+    return initial, step, merge, finish
 
 
 def ordered_fold_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key of ``agg-in``: number of value changes, folded in log order."""
     recs = distinct_records(aggregation_input(spark, data_dir).drop("ts"), ["partition", "offset"])
-    initial, step, finish = _changes_fold()
-    out = A.fold_by_key(recs, initial, step, "bigint", finish=finish)
+    initial, step, merge, finish = _changes_fold()
+    out = A.fold_by_key(recs, initial, step, "bigint", finish=finish, merge=merge)
     return out.withColumnRenamed("value", "n_changes")
 
 

@@ -198,3 +198,15 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+@SETTINGS
+@given(rows=logs())
+def test_segmented_fold_equals_sequential_fold(spark, rows):
+    from keyedflow.plans.aggregations import _changes_fold
+    initial, step, merge, finish = _changes_fold()
+    df = spark.createDataFrame(sorted(set(rows)), DDL).select("key", "partition", "offset", "value")
+    sequential = {r.key: r.value for r in A.fold_by_key(df, initial, step, "bigint", finish=finish).collect()}
+    segmented = {r.key: r.value for r in A.fold_by_key(df, initial, step, "bigint", finish=finish, merge=merge,
+                                                       block_size=2).collect()}
+    assert segmented == sequential
