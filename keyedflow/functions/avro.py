@@ -250,7 +250,8 @@ def _writer_fields(schema_json: str):
     return tuple((f["name"], json.dumps(f["type"])) for f in s["fields"])
 
 
-def decode_record(body: bytes, writer_json: str, reader_fields: list[tuple[str, object]]) -> tuple[dict | None, str | None]:
+def decode_record(body: bytes, writer_json: str,
+                  reader_fields: list[tuple[str, object]]) -> tuple[dict | None, str | None]:
     """Decodes a flat record body and reads it with the reader's fields.
 
     ``reader_fields`` lists ``(name, default)``; a reader field missing from

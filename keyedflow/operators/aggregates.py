@@ -124,7 +124,8 @@ def key_changelog(records: DataFrame, key_cols: Sequence[str] = ("key",),
         F.greatest("_t", "_pt").alias("ts"),
         (F.col("_n") + F.coalesce("_pn", F.lit(0))).cast("bigint").alias("n_records"),
         (F.col("_c") + F.coalesce("_pc", F.lit(0))).cast("bigint").alias("n_chars"),
-        F.when(has_prefix, F.concat(F.col("_pr"), F.lit(SEPARATOR), F.col("_r"))).otherwise(F.col("_r")).alias("reduced"),
+        F.when(has_prefix, F.concat(F.col("_pr"), F.lit(SEPARATOR), F.col("_r")))
+        .otherwise(F.col("_r")).alias("reduced"),
     )
 
 
@@ -183,7 +184,8 @@ def fold_by_key(records: DataFrame, initial: Callable[[], Any], step: Callable[[
     if merge is None:
         ordered = records.repartition(key_col).sortWithinPartitions(key_col, *order_cols)
         return ordered.select(key_col, value_col).mapInPandas(
-            _sequential_fold(key_col, value_col, initial, step, done), schema=f"`{key_col}` {key_type}, value {result_type}")
+            _sequential_fold(key_col, value_col, initial, step, done),
+            schema=f"`{key_col}` {key_type}, value {result_type}")
 
     seg_cols = [key_col, "partition", BLOCK_COL]
     segments = (with_block(records, "offset", block_size).repartition(*seg_cols)

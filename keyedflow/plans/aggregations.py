@@ -114,7 +114,8 @@ WITH r AS (
   SELECT DISTINCT "partition", "offset", ts, key, value FROM topic_records
   WHERE topic = 'agg-in' AND key IS NOT NULL AND value IS NOT NULL)
 SELECT key, "partition", "offset", max(ts) OVER w AS ts, count(*) OVER w AS n_records,
-       sum(length(value) + length(regexp_replace(value, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))) OVER w::BIGINT AS n_chars,
+       sum(length(value) + length(regexp_replace(value, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))
+           OVER w::BIGINT AS n_chars,
        string_agg(value, ' ') OVER w AS reduced
 FROM r
 WINDOW w AS (PARTITION BY key ORDER BY "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

@@ -60,7 +60,8 @@ def decode_binary_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_decoded(decoded: DataFrame, out_dir: str, reject_dir: str) -> None:
     """Writes decoded records and, separately, failures with their reason."""
-    decoded.filter("ok").drop("reason", "key_bytes", "value_bytes", "value_format").write.mode("append").parquet(out_dir)
+    decoded.filter("ok").drop("reason", "key_bytes", "value_bytes", "value_format") \
+        .write.mode("append").parquet(out_dir)
     decoded.filter(~F.col("ok")).select("topic", "partition", "offset", "ts", "key_bytes", "value_bytes", "reason") \
         .write.mode("append").parquet(reject_dir)
 

@@ -54,7 +54,8 @@ p AS (SELECT l.key, 'left=' || l.value || ', right=' || r.value AS value, greate
 lo AS (SELECT l.key, 'left=' || l.value || ', right=null' AS value, l.ts,
               l."partition" AS left_partition, l."offset" AS left_offset,
               CAST(NULL AS INTEGER) AS right_partition, CAST(NULL AS BIGINT) AS right_offset
-       FROM l WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.key = l.key AND abs(epoch_ms(l.ts) - epoch_ms(r.ts)) <= 300000)),
+       FROM l WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.key = l.key
+                                AND abs(epoch_ms(l.ts) - epoch_ms(r.ts)) <= 300000)),
 ro AS (SELECT r.key, 'left=null, right=' || r.value AS value, r.ts,
               CAST(NULL AS INTEGER) AS left_partition, CAST(NULL AS BIGINT) AS left_offset,
               r."partition" AS right_partition, r."offset" AS right_offset

@@ -37,7 +37,8 @@ def assign_positions(delivered: DataFrame, n_partitions: int = DEFAULT_PARTITION
                      end_offsets: DataFrame | None = None) -> DataFrame:
     """Partition by key hash and consecutive offsets in request order.
 
-    Requests with ``delivered`` false get a null partition. ``end_offsets`` (``topic, partition, end_offset``) gives where each
+    Requests with ``delivered`` false get a null partition.
+    ``end_offsets`` (``topic, partition, end_offset``) gives where each
     existing topic partition continues; absent partitions start at 0.
     """
     by_key = F.when(F.col("key").isNotNull(), F.pmod(F.hash("key"), F.lit(n_partitions))) \

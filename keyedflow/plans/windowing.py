@@ -180,7 +180,8 @@ WITH r AS (
   SELECT DISTINCT "partition", "offset", key, ts, value FROM topic_records
   WHERE topic = 'window-in' AND key IS NOT NULL AND value IS NOT NULL),
 g AS (
-  SELECT *, CASE WHEN epoch_ms(ts) - lag(epoch_ms(ts)) OVER (PARTITION BY key ORDER BY ts, "partition", "offset") <= 1800000
+  SELECT *, CASE WHEN epoch_ms(ts) - lag(epoch_ms(ts))
+                      OVER (PARTITION BY key ORDER BY ts, "partition", "offset") <= 1800000
                  THEN 0 ELSE 1 END AS new_session
   FROM r),
 s AS (

@@ -65,7 +65,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED_MARK = "_keyedflow_shipped"
 
 
 def ship_to_executors(spark: SparkSession | None = None) -> None:
@@ -82,7 +82,7 @@ def ship_to_executors(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if getattr(sc, _SHIPPED_MARK, False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
@@ -106,4 +106,4 @@ def ship_to_executors(spark: SparkSession | None = None) -> None:
         finally:
             out.close()
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    setattr(sc, _SHIPPED_MARK, True)
