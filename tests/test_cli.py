@@ -39,3 +39,22 @@ def test_outbox_publishing_twice_continues_offsets(spark, sf001, tmp_path):
     assert written.count() == 2 * n_delivered == n_delivered + second.filter("delivered").count()
     dupes = written.groupBy("topic", "partition", "offset").count().filter(F.col("count") > 1).count()
     assert dupes == 0
+
+
+def test_branch_and_decode_writers(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from keyedflow.plans import codecs
+    out = str(tmp_path / "branches")
+    folders = stateless.write_branches(spark, sf001, out)
+    labelled = stateless.branch_by_prefix(spark, sf001)
+    for name, folder in folders.items():
+        written = spark.read.parquet(folder)
+        assert written.count() == labelled.filter(F.col("branch") == name).count()
+    decoded, rejects = str(tmp_path / "decoded"), str(tmp_path / "rejects")
+    main(["decode", "--source", sf001, "--out", decoded, "--reject", rejects])
+    report = codecs.decode_binary_topic(spark, sf001)
+    assert spark.read.parquet(decoded).count() == report.filter("ok").count()
+    bad = spark.read.parquet(rejects)
+    assert bad.count() == report.filter("not ok").count()
+    assert bad.filter(F.col("reason").isNull()).count() == 0
