@@ -54,3 +54,14 @@ def test_reading_with_a_declared_schema_rejects_other_types(spark, tmp_path):
         .write.parquet(path)
     with pytest.raises(Exception):
         read_table(spark, str(tmp_path), "topic_records", STRING_TOPIC_SCHEMA).collect()
+
+
+def test_kafka_encoding_layout_and_missing_connector(spark):
+    from keyedflow.sources.kafka import kafka_records, to_kafka
+    df = spark.createDataFrame([("t", 1, "v"), ("t", None, None)], "topic string, key int, value string")
+    enc = to_kafka(df, key_format="int").collect()
+    assert [bytes(r.key).hex() if r.key is not None else None for r in enc] == ["00000001", None]
+    assert [bytes(r.value) if r.value is not None else None for r in enc] == [b"v", None]
+    # the connector is not installed in this environment, so loading must fail loudly
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_records(spark, "localhost:9092", ["t"], stream=False).collect()
