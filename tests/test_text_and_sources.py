@@ -65,3 +65,15 @@ def test_kafka_encoding_layout_and_missing_connector(spark):
     # the connector is not installed in this environment, so loading must fail loudly
     with pytest.raises(Exception, match="(?i)kafka"):
         kafka_records(spark, "localhost:9092", ["t"], stream=False).collect()
+
+
+def test_avro_files_read_old_writers_with_the_new_schema(spark, sf001, tmp_path):
+    from keyedflow.plans.people import PEOPLE_SUBJECT, registry
+    from keyedflow.sources.avro_files import read_avro_files, write_avro_files
+    reg = {r.version: r.schema_json for r in registry(spark, sf001).filter(f"subject = '{PEOPLE_SUBJECT}'").collect()}
+    # made-up people, written with the old schema
+    old = spark.createDataFrame([(1, "Ann", "Lee", "ann@example.com"), (2, "Bo", "Ng", "bo@example.com")],
+                                "id int, first_name string, last_name string, email string")
+    write_avro_files(old, str(tmp_path / "people"), reg[1])
+    got = read_avro_files(spark, str(tmp_path / "people"), reg[max(reg)]).orderBy("id").collect()
+    assert [(r.id, r.first_name, r.twitter) for r in got] == [(1, "Ann", ""), (2, "Bo", "")]
