@@ -44,8 +44,8 @@ def reverse_code_points(value) -> Column:
 
 
 def strip_white_space(value) -> Column:
-    """Removes leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(as_col(value), r"^\s+|\s+$", "")
+    """Removes leading and trailing white space, Unicode white space included."""
+    return F.regexp_replace(as_col(value), r"(?U)^\s+|\s+$", "")
 
 
 def derived_key(key) -> Column:

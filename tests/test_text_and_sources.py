@@ -77,3 +77,10 @@ def test_avro_files_read_old_writers_with_the_new_schema(spark, sf001, tmp_path)
     write_avro_files(old, str(tmp_path / "people"), reg[1])
     got = read_avro_files(spark, str(tmp_path / "people"), reg[max(reg)]).orderBy("id").collect()
     assert [(r.id, r.first_name, r.twitter) for r in got] == [(1, "Ann", ""), (2, "Bo", "")]
+
+
+def test_strip_white_space_handles_unicode_spaces(spark):
+    from keyedflow.functions.text import derived_key, strip_white_space
+    df = spark.createDataFrame([(" a ",), (" B\t",), ("　c ",), ("x y",), (None,)], "s string")
+    assert [r[0] for r in df.select(strip_white_space("s")).collect()] == ["a", "B", "c", "x y", None]
+    assert [r[0] for r in df.select(derived_key("s")).collect()] == ["a", "b", "c", "x y", None]
