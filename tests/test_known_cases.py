@@ -101,6 +101,7 @@ def test_binary_codecs(spark):
 
 
 def test_avro_body_and_framing(spark):
+    # a made-up person
     df = spark.createDataFrame([(1, "A", "B", "a@example.com")], "id int, f string, l string, e string")
     body = F.concat(avro.avro_int("id"), avro.avro_string("f"), avro.avro_string("l"), avro.avro_string("e"))
     r = df.select(F.lower(F.hex(body)), F.lower(F.hex(avro.registry_frame(F.lit(1), body)))).first()
