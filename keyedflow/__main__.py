@@ -59,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     dc = job("decode", "decode binary output topics into typed columns")
     dc.add_argument("--reject", required=True)
     job("encode", "encode decoded changelog records back into topic bytes")
+    cc = job("consume-committed", "read each group's uncommitted records and save its new commits")
+    cc.add_argument("--commits", required=True, help="folder where new commits are saved")
     p.add_argument("--master", default=None)
     return p
 
@@ -122,6 +124,10 @@ def main(argv=None) -> None:
         from keyedflow.plans import codecs
         decoded = codecs.decode_typed(codecs.raw_records(spark, args.source), codecs.topic_formats(spark, args.source))
         codecs.write_decoded(decoded, args.out, args.reject)
+    elif args.job == "consume-committed":
+        from keyedflow.plans import consumers
+        consumed = consumers.consume_and_commit(spark, args.source, args.commits)
+        consumed.write.mode("append").parquet(args.out)
     elif args.job == "encode":
         from keyedflow.plans import codecs
         codecs.encode_binary_topic(spark, args.source).write.mode("append").parquet(args.out)

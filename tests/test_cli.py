@@ -58,3 +58,13 @@ def test_branch_and_decode_writers(spark, sf001, tmp_path):
     bad = spark.read.parquet(rejects)
     assert bad.count() == report.filter("not ok").count()
     assert bad.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_cli_consume_committed_twice(spark, sf001, tmp_path):
+    from keyedflow.plans import consumers
+    out, commits = str(tmp_path / "out"), str(tmp_path / "commits")
+    main(["consume-committed", "--source", sf001, "--out", out, "--commits", commits])
+    first = spark.read.parquet(out).count()
+    assert first == consumers.consume_uncommitted(spark, sf001).count()
+    main(["consume-committed", "--source", sf001, "--out", out, "--commits", commits])
+    assert spark.read.parquet(out).count() == first
