@@ -122,3 +122,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and key: how many partitions hold the key's records, and how many records.
+
+    Keys normally stay in one partition; a key spread over several is one
+    whose log order depends on the partition order chosen by per-key jobs.
+    Null keys are reported as one group. Both counts pre-aggregate per
+    (topic, key, partition) before the shuffle by key, so a hot key costs
+    one row per map task and partition.
+    """
+    recs = distinct_records(read_topics(spark, data_dir).select("topic", "partition", "offset", "key"))
+    per_partition = recs.groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("_n"))
+    return per_partition.groupBy("topic", "key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_partitions"),
+        F.sum("_n").cast("bigint").alias("n_records"))
+
+
+# Equivalent SQL (DuckDB dialect) for the key spread report.
+KEY_PARTITION_SPREAD_SQL = """
+SELECT topic, key, count(DISTINCT "partition")::BIGINT AS n_partitions, count(*)::BIGINT AS n_records
+FROM (SELECT DISTINCT topic, "partition", "offset", key FROM topic_records) r
+GROUP BY topic, key
+"""

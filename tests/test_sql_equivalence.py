@@ -35,6 +35,7 @@ CASES = [
     (consumers.consumer_lag, consumers.CONSUMER_LAG_SQL),
     (consumers.consume_uncommitted, consumers.CONSUME_UNCOMMITTED_SQL),
     (consumers.topic_partition_summary, consumers.TOPIC_PARTITION_SUMMARY_SQL),
+    (consumers.key_partition_spread, consumers.KEY_PARTITION_SPREAD_SQL),
     (console.ingest_keyed_lines, console.INGEST_KEYED_LINES_SQL),
 ]
 
