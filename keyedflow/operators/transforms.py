@@ -74,7 +74,8 @@ def flat_map(df: DataFrame, generator: Callable[[Column, Column], Sequence[tuple
     outs = generator(F.col(key), F.col(value))
     others = [c for c in df.columns if c not in (key, value)]
     if not outs:
-        return df.limit(0).withColumn(pos, F.lit(0))
+        # a generator that emits nothing yields no records
+        return df.filter(F.lit(False)).withColumn(pos, F.lit(0))
     items = F.array(*[F.struct(k.alias("k"), v.alias("v")) for k, v in outs])
     exploded = df.select(*others, F.posexplode(items).alias(pos, "_kv"))
     return exploded.select(*others, F.col(pos).cast("int").alias(pos),
