@@ -208,3 +208,23 @@ def test_watermark_windows_keep_records_within_the_delay(spark, sf001, work):
         "key", "window_start", "window_end", "value")
     every = W.assign_windows(non_null_records(recs).distinct().withColumn("ms", F.unix_millis("ts")), 10_000, 5_000)
     assert bag(got.collect()) == bag(W.window_concat(every).collect())
+
+
+def test_stream_joins_write_three_topics_matching_batch(spark, sf001, work):
+    import datetime as dt
+
+    from keyedflow.plans import joining
+    source = f"{work}/source"
+    recs = spark.read.parquet(os.path.join(sf001, "topic_records.parquet")) \
+        .filter(F.col("topic").isin("join-left", "join-right"))
+    # made-up far-future records on both sides move the watermark past every bound
+    far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    closers = spark.createDataFrame([("join-left", -1, 0, far, "closer", "x"), ("join-right", -1, 0, far, "closer", "y")],
+                                    "topic string, partition int, offset bigint, ts timestamp, key string, value string")
+    recs.unionByName(closers).coalesce(1).write.parquet(source)
+    S.run_stream_joins(spark, source, f"{work}/out", f"{work}/ckpt")
+    batch = joining.stream_joins(spark, sf001)
+    cols = ["key", "value", "ts", "left_partition", "left_offset", "right_partition", "right_offset"]
+    for name in ("inner", "left", "outer"):
+        got = spark.read.parquet(f"{work}/out/{name}").filter(F.col("key") != "closer").select(*cols)
+        assert bag(got.collect()) == bag(batch.filter(F.col("join_type") == name).select(*cols).collect())
