@@ -228,3 +228,12 @@ def test_stream_joins_write_three_topics_matching_batch(spark, sf001, work):
     for name in ("inner", "left", "outer"):
         got = spark.read.parquet(f"{work}/out/{name}").filter(F.col("key") != "closer").select(*cols)
         assert bag(got.collect()) == bag(batch.filter(F.col("join_type") == name).select(*cols).collect())
+
+
+def test_reverse_stream_matches_batch_and_resumes(spark, sf001, work):
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    os.makedirs(source)
+    os.link(os.path.join(sf001, "numbered_records.parquet"), os.path.join(source, "numbered_records.parquet"))
+    S.run_reverse(spark, source, out, ckpt)
+    S.run_reverse(spark, source, out, ckpt)
+    assert bag(spark.read.parquet(out).collect()) == bag(stateless.reverse_values(spark, sf001).collect())
