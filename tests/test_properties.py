@@ -210,3 +210,22 @@ def test_segmented_fold_equals_sequential_fold(spark, rows):
     segmented = {r.key: r.value for r in A.fold_by_key(df, initial, step, "bigint", finish=finish, merge=merge,
                                                        block_size=2).collect()}
     assert segmented == sequential
+
+
+@SETTINGS
+@given(rows=logs(max_gap_ms=30_000), shape=st.sampled_from([(10_000, 5_000), (10_000, 12_000), (6_000, 4_000)]))
+def test_hopping_and_gapped_windows_with_late_records(spark, rows, shape):
+    size, advance = shape
+    df = spark.createDataFrame(rows, DDL)
+    kept = W.windowed_records(df, size, advance, block_size=4).filter(~F.col("late"))
+    got = {(r.key, ms(r.window_start)): r.value for r in W.window_concat(kept).collect()}
+    stream, want = {}, defaultdict(list)
+    for _, p, o, t, k, v in sorted(set(rows), key=lambda r: (r[1], r[2])):
+        m = ms(t)
+        stream[p] = max(stream.get(p, m), m)
+        start = m - m % advance
+        while start + size > m:
+            if start <= m and start + size > stream[p]:
+                want[(k, start)].append((p, o, v))
+            start -= advance
+    assert got == {kw: " ".join(v for _, _, v in sorted(vs)) for kw, vs in want.items()}
