@@ -85,20 +85,25 @@ def running_max(df: DataFrame, group_cols: Sequence[str], order_col: str, value_
     return joined.withColumn(out_col, F.greatest("_local_max", "_before_max")).drop("_local_max", "_before_max")
 
 
-def sequence_numbers(df: DataFrame, group_cols: Sequence[str], order_col: str, out_col: str) -> DataFrame:
-    """Numbers the rows of each group 0, 1, 2, ... in ``order_col`` order.
+def sequence_numbers(df: DataFrame, group_cols: Sequence[str], order_col: str, out_col: str,
+                     block_cols: Sequence[str] = (BLOCK_COL,)) -> DataFrame:
+    """Numbers the rows of each group 0, 1, 2, ... in (``block_cols``, ``order_col``) order.
 
-    ``df`` must carry the block column. Works like :func:`running_max` with a
+    ``df`` must carry the block columns; blocks are ordered by them, rows
+    within a block by ``order_col``. Works like :func:`running_max` with a
     count: the local row number plus the number of rows in earlier blocks.
+    A composite block (for example a file name and a block of its line
+    numbers) numbers rows in file order, then line order.
     """
-    local_w = Window.partitionBy(*group_cols, BLOCK_COL).orderBy(order_col)
+    blocks_by = list(block_cols)
+    local_w = Window.partitionBy(*group_cols, *blocks_by).orderBy(order_col)
     local = df.withColumn("_local_n", F.row_number().over(local_w) - 1)
 
-    blocks = df.groupBy(*group_cols, BLOCK_COL).agg(F.count(F.lit(1)).alias("_block_n"))
-    before_w = Window.partitionBy(*group_cols).orderBy(BLOCK_COL).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = blocks.select(*group_cols, BLOCK_COL,
+    blocks = df.groupBy(*group_cols, *blocks_by).agg(F.count(F.lit(1)).alias("_block_n"))
+    before_w = Window.partitionBy(*group_cols).orderBy(*blocks_by).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = blocks.select(*group_cols, *blocks_by,
                            F.coalesce(F.sum("_block_n").over(before_w), F.lit(0)).alias("_before_n"))
 
-    joined = local.join(prefix, [*group_cols, BLOCK_COL], "left")
+    joined = local.join(prefix, [*group_cols, *blocks_by], "left")
     return joined.withColumn(out_col, (F.col("_local_n") + F.col("_before_n")).cast("bigint")).drop(
         "_local_n", "_before_n")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.operators.ordering import BLOCK_COL, sequence_numbers, with_block
 from keyedflow.sources.console import parse_keyed_lines
 from keyedflow.sources.topics import read_table
 
@@ -17,11 +18,36 @@ def ingest_keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_keyed_lines(lines).select("file", "line_no", "topic", "accepted", "key", "value")
 
 
-def write_ingested(parsed: DataFrame, topics_dir: str, reject_dir: str) -> None:
-    """Appends accepted records to their topic folders, in line order per file."""
-    accepted = parsed.filter("accepted").repartition("file").sortWithinPartitions("file", "line_no")
-    accepted.select("topic", "file", "line_no", "key", "value").write.mode("append") \
-        .partitionBy("topic").parquet(topics_dir)
+def place_lines(accepted: DataFrame, n_partitions: int = 3, end_offsets: DataFrame | None = None) -> DataFrame:
+    """Turns accepted lines into topic records: key-hash partition, offsets in line order.
+
+    Within a topic partition, offsets follow the files in name order and
+    each file's lines in order, continuing after ``end_offsets`` (``topic,
+    partition, end_offset``) where given. Numbering runs per block of lines,
+    so even one very large file is numbered in parallel.
+    """
+    placed = with_block(accepted.withColumn("partition", F.pmod(F.hash("key"), F.lit(n_partitions)).cast("int")),
+                        "line_no")
+    numbered = sequence_numbers(placed, ["topic", "partition"], "line_no", "_seq", ["file", BLOCK_COL]).drop(BLOCK_COL)
+    if end_offsets is not None:
+        numbered = numbered.join(end_offsets, ["topic", "partition"], "left")
+    else:
+        numbered = numbered.withColumn("end_offset", F.lit(None).cast("bigint"))
+    return numbered.withColumn("offset", F.coalesce("end_offset", F.lit(0)) + F.col("_seq")) \
+        .drop("_seq", "end_offset")
+
+
+def write_ingested(parsed: DataFrame, topics_dir: str, reject_dir: str, n_partitions: int = 3) -> None:
+    """Appends accepted lines as records of their topics and rejected lines to a reject table.
+
+    Offsets continue after the records already in ``topics_dir``.
+    """
+    from keyedflow.plans.outbox import existing_end_offsets
+
+    spark = parsed.sparkSession
+    placed = place_lines(parsed.filter("accepted"), n_partitions, existing_end_offsets(spark, topics_dir))
+    placed.select("topic", "partition", "offset", "key", "value", "file", "line_no") \
+        .write.mode("append").partitionBy("topic").parquet(topics_dir)
     parsed.filter(~F.col("accepted")).select("file", "line_no", "topic") \
         .write.mode("append").parquet(reject_dir)
 

@@ -68,3 +68,24 @@ def test_cli_consume_committed_twice(spark, sf001, tmp_path):
     assert first == consumers.consume_uncommitted(spark, sf001).count()
     main(["consume-committed", "--source", sf001, "--out", out, "--commits", commits])
     assert spark.read.parquet(out).count() == first
+
+
+def test_ingested_lines_become_ordered_records(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from keyedflow.plans.console import place_lines
+    parsed = console.ingest_keyed_lines(spark, sf001).filter("accepted")
+    placed = place_lines(parsed, 3).collect()
+    by_partition = {}
+    for r in placed:
+        by_partition.setdefault((r.topic, r.partition), []).append(((r.file, r.line_no), r.offset))
+    for rows in by_partition.values():
+        rows.sort()
+        assert [o for _, o in rows] == list(range(len(rows)))
+    # a second ingest continues after the first one's offsets
+    topics, rejects = str(tmp_path / "t"), str(tmp_path / "r")
+    main(["ingest-lines", "--source", sf001, "--out", topics, "--reject", rejects])
+    main(["ingest-lines", "--source", sf001, "--out", topics, "--reject", rejects])
+    written = spark.read.parquet(topics)
+    assert written.count() == 2 * len(placed)
+    assert written.groupBy("topic", "partition", "offset").count().filter(F.col("count") > 1).count() == 0
