@@ -237,3 +237,12 @@ def test_reverse_stream_matches_batch_and_resumes(spark, sf001, work):
     S.run_reverse(spark, source, out, ckpt)
     S.run_reverse(spark, source, out, ckpt)
     assert bag(spark.read.parquet(out).collect()) == bag(stateless.reverse_values(spark, sf001).collect())
+
+
+def test_topic_copy_with_bounded_dedupe_state(spark, sf001, work):
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    os.makedirs(source)
+    os.link(os.path.join(sf001, "topic_records.parquet"), os.path.join(source, "topic_records.parquet"))
+    # one batch, so nothing is behind the watermark yet and every record is kept once
+    S.run_topic_copy(spark, source, out, ckpt, dedupe_within="1 hour")
+    assert bag(spark.read.parquet(out).collect()) == bag(stateless.topic_copy(spark, sf001).collect())
