@@ -28,7 +28,8 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--topic", default=topic)
         return s
 
-    job("copy", "copy a topic, exactly once", stream=True, topic="copy-in")
+    cp = job("copy", "copy a topic, exactly once", stream=True, topic="copy-in")
+    cp.add_argument("--dedupe-within", default=None, help="bound dedupe state to this event-time horizon")
     job("route", "route a topic by key prefix", stream=True, topic="stateless-in")
     job("reverse", "reverse values of an integer-keyed topic", stream=True, topic="numbers-in")
     job("aggregate", "per-key count, character total and concatenation changelogs", stream=True, topic="agg-in")
@@ -72,7 +73,8 @@ def main(argv=None) -> None:
 
     stream = dict(glob=getattr(args, "glob", None), max_files_per_batch=getattr(args, "max_files_per_batch", None))
     if args.job == "copy":
-        S.run_topic_copy(spark, args.source, args.out, args.checkpoint, args.topic, **stream)
+        S.run_topic_copy(spark, args.source, args.out, args.checkpoint, args.topic, **stream,
+                         dedupe_within=args.dedupe_within)
     elif args.job == "route":
         S.run_routing(spark, args.source, args.out, args.checkpoint, args.topic, **stream)
     elif args.job == "reverse":
