@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -36,8 +36,9 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word of a text in UTF-8 that ends with white space."""
+def word_hashes(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of all words of a block, and each text's first word (with the number of words at the end)."""
+    data = np.frombuffer(b"".join(block), dtype=np.uint8)
     values = _BYTES[data]
     inside = values != 0
     edges = np.flatnonzero(np.diff(inside, prepend=False))
@@ -45,31 +46,37 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # A word's sum of value * base ** position, moved to position 0, doesn't depend on its place.
     powers, inverse = _powers(max(BLOCK_BYTES, 1 << (len(data) - 1).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:len(data)], dtype=np.uint64)])
-    return starts, mix((sums[ends] - sums[starts]) * inverse[starts])
-
+    first = np.searchsorted(starts, np.concatenate([[0], np.cumsum([len(t) for t in block])]))
+    return starts, ends, mix((sums[ends] - sums[starts]) * inverse[starts]), first
 
-def shingle_sets(texts: Sequence[str | None], width: int = 5) -> Iterator[np.ndarray]:
-    """For each text, the sorted distinct hashes of its runs of ``width`` words, as unsigned 64-bit integers.
 
-    Letters A-Z count as lower case; space, tab and line breaks separate words. A text with fewer words
-    gives one hash of them all; a null text or one without words gives none.
-    """
+def text_blocks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """The texts in UTF-8, each closed by a space, in lists of about BLOCK_BYTES; null counts as empty."""
     block: list[bytes] = []
     size = 0
     for text in texts:
         encoded = (text or "").encode() + b" "
         if block and size + len(encoded) > BLOCK_BYTES:
-            yield from _block_sets(block, width)
+            yield block
             block, size = [], 0
         block.append(encoded)
         size += len(encoded)
     if block:
+        yield block
+
+
+def shingle_sets(texts: Sequence[str | None], width: int = 5) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct hashes of its runs of ``width`` words, as unsigned 64-bit integers.
+
+    Letters A-Z count as lower case; space, tab and line breaks separate words. A text with fewer words
+    gives one hash of them all; a null text or one without words gives none.
+    """
+    for block in text_blocks(texts):
         yield from _block_sets(block, width)
 
 
 def _block_sets(block: list[bytes], width: int) -> Iterator[np.ndarray]:
-    starts, words = word_hashes(np.frombuffer(b"".join(block), dtype=np.uint8))
-    first = np.searchsorted(starts, np.concatenate([[0], np.cumsum([len(t) for t in block])]))
+    _, _, words, first = word_hashes(block)
     runs = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
     for i in range(width):
         runs = mix(runs + words[i:i + len(runs)] + np.uint64(i + 1))

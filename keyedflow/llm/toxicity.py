@@ -17,10 +17,10 @@ from itertools import product
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm.columns import read_documents
+from keyedflow.llm.columns import fold, read_documents
 from keyedflow.session import checkpoint_root, ship_to_executors
 
 #: Labelled documents that the grammar learns from, at most; taken in hash order of their ids.
@@ -223,11 +223,6 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
     return docs.select(*kept).mapInArrow(scores, f"{fields}, score double")
 
 
-def fold(doc_id: Column, parts: int = 5) -> Column:
-    """The part of a document in a split by the checksum of its id."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % parts
-
-
 def learn_from_labels(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> Grammar:
     """A grammar from the labelled documents outside fold 0, ``max_training`` at most."""
     chosen = (
