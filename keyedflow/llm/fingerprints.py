@@ -87,15 +87,13 @@ def with_next(docs: DataFrame) -> DataFrame:
     sampled = docs.select("doc_id").where(F.col("doc_id") != first).sample(min(1.0, ranges * IDS_PER_RANGE / n), seed=SEED)
     starts = sorted(r.doc_id for r in sampled.collect())[IDS_PER_RANGE - 1::IDS_PER_RANGE]
     own = _range_of(F.col("doc_id"), starts)
-    placed = docs.withColumn("__own", own).withColumn("__place", F.explode(F.when(
-        F.col("doc_id").isin(first, *starts), F.array(
-            F.struct(F.col("__own").alias("range"), F.lit(False).alias("copy")),
-            F.struct(F.when(F.col("doc_id") == first, len(starts)).otherwise(F.col("__own") - 1).alias("range"), F.lit(True).alias("copy")))
-    ).otherwise(F.array(F.struct(F.col("__own").alias("range"), F.lit(False).alias("copy"))))))
-    order = Window.partitionBy("__place.range").orderBy("__place.copy", "doc_id")
+    before = F.when(F.col("doc_id") == first, len(starts)).otherwise(own - 1)
+    places = F.when(F.col("doc_id").isin(first, *starts), F.array(own, before)).otherwise(F.array(own))
+    placed = docs.select("*", F.posexplode(places).alias("__copy", "__range"))
+    order = Window.partitionBy("__range").orderBy("__copy", "doc_id")
     return (
-        placed.withColumn("next_id", F.lead("doc_id").over(order)).withColumn("next_text", F.lead("text").over(order))
-        .where(~F.col("__place.copy")).drop("__own", "__place"))
+        placed.withColumn("__next", F.lead(F.struct("doc_id", "text")).over(order)).where("__copy = 0")
+        .select(*docs.columns, F.col("__next.doc_id").alias("next_id"), F.col("__next.text").alias("next_text")))
 
 
 def edited(text: Column, following: Column) -> Column:

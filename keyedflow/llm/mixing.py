@@ -105,13 +105,13 @@ def mixed_documents(docs: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int =
 
     Documents of which nothing is taken go. ``n_chars`` follows a cut text. ``docs`` needs unique ids.
     """
-    taken = mix_sources(docs, max_epochs, seed).select(F.col("doc_id").alias("__id"), "size", "taken")
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    part = F.least(F.col("size"), F.col("taken") - (F.col("__copy") - 1) * F.col("size"))
+    taken = mix_sources(docs, max_epochs, seed).select(F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    copies = F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))
+    part = F.least(F.col("__size"), F.col("__taken") - (F.col("__copy") - 1) * F.col("__size"))
     pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = part < F.col("size")
+    cut = part < F.col("__size")
     mixed = (
-        docs.join(taken.where("taken > 0"), F.col("doc_id") == F.col("__id"))
+        docs.join(taken.where("__taken > 0").dropDuplicates(["__id"]), F.col("doc_id") == F.col("__id"))
         .withColumn("__copy", F.explode(copies))
         .withColumn("text", F.when(cut, F.array_join(F.slice(pieces, F.lit(1), part.cast("int")), "")).otherwise(F.col("text")))
     )

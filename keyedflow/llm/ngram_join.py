@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,9 @@ THRESHOLD = 80
 #: Minimum-hash keys per set for finding its leader, and hashes per key.
 KEYS, HASHES = 8, 2
 #: Buckets in which n-grams are counted, so that rare ones come first in the index. One number each is broadcast.
-ORDER_BUCKETS = 1 << 20
-#: Bits that mark the documents whose sets are needed.
-MARK_BITS = 1 << 24
+ORDER_BUCKETS = 1 << 18
+#: Bits of a table that marks what is needed; what shares a bit with it comes along and is dropped later.
+MARK_BITS = 1 << 25
 
 
 def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,17 +74,20 @@ def _gram_counts(docs: DataFrame) -> np.ndarray:
 
 def _prefix(size: int) -> int:
     """How many n-grams of a set a similar set can't all lack."""
-    return size - math.ceil(size * THRESHOLD / 100) + 1
+    return size - math.ceil(size * THRESHOLD / 100) + 1 if size else 0
 
 
-def _marks(ids: DataFrame) -> np.ndarray:
-    """A bit table that holds every id's hash; its size is fixed."""
-    spot = F.pmod(F.xxhash64("id"), F.lit(MARK_BITS))
-    words = ids.select(spot.alias("spot")).groupBy(F.shiftright("spot", 5).alias("word")).agg(
+def _marks(spots: DataFrame) -> Broadcast[np.ndarray]:
+    """A bit table with the bits of ``spot`` (0 to MARK_BITS) set; its size is fixed."""
+    words = spots.groupBy(F.shiftright("spot", 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(spot & 31 as int))")).alias("bits")).toArrow()
     marks = np.zeros(MARK_BITS >> 5, dtype=np.uint32)
     marks[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
-    return marks
+    return spots.sparkSession.sparkContext.broadcast(marks)
+
+
+def _marked(marks: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    return (marks[spots >> 5] >> (spots & 31).astype(np.uint32)) & 1 == 1
 
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -92,20 +96,18 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     Only documents marked as part of a pair have their sets computed and moved.
     """
     pairs = pairs.checkpoint()
-    marks = docs.sparkSession.sparkContext.broadcast(
-        _marks(pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id")))))
+    spot = F.pmod(F.xxhash64("id"), F.lit(MARK_BITS)).alias("spot")
+    marks = _marks(pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).select(spot))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spots = batch.column("spot").to_numpy()
-            batch = batch.filter(pa.array((marks.value[spots >> 5] >> (spots & 31)) & 1 == 1))
+            batch = batch.filter(pa.array(_marked(marks.value, batch.column("spot").to_numpy())))
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 grams = [g.view(np.int64) for g in shingle_sets(rows.column("text").to_pylist(), WIDTH)]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(grams, pa.list_(pa.int64()))], names=["id", "grams"])
 
-    spotted = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(MARK_BITS)).alias("spot"))
-    grams = spotted.mapInArrow(sets, "id long, grams array<long>")
+    grams = docs.withColumnRenamed("doc_id", "id").select(F.col("id").alias("doc_id"), "text", spot).mapInArrow(sets, "id long, grams array<long>")
     return (
         pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("__a")), "a")
         .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("__b")), "b")
@@ -114,35 +116,35 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         .select("a", "b"))
 
 
+def _lists(docs: DataFrame, counts: Broadcast[np.ndarray], marks: Broadcast[np.ndarray] | None = None) -> DataFrame:
+    """The index: each set under its rarest n-grams, with its size and the n-gram's place in its order; only marked n-grams, if given."""
+
+    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = iter(batch.column("doc_id").to_pylist())
+            for at in range(0, batch.num_rows, 256):
+                parts = [np.zeros((4, 0), np.int64)]
+                for grams in shingle_sets(batch.column("text").slice(at, 256).to_pylist(), WIDTH):
+                    order = np.lexsort((grams, counts.value[grams % np.uint64(ORDER_BUCKETS)]))[:_prefix(len(grams))]
+                    first = grams[order].view(np.int64)
+                    rows = np.stack([first, np.full(len(first), next(ids)), np.full(len(first), len(grams)), np.arange(len(first))])
+                    parts.append(rows if marks is None else rows[:, _marked(marks.value, first & (MARK_BITS - 1))])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], names=["gram", "id", "size", "place"])
+
+    return docs.select("doc_id", "text").mapInArrow(index, "gram long, id long, size long, place long")
+
+
 def _candidates(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of sets in different groups that share an indexed n-gram and may be similar.
 
     ``members`` has every document's class and the group of classes connected so far (member, id, group).
     """
     counts = docs.sparkSession.sparkContext.broadcast(_gram_counts(docs))
-
-    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                grams, sizes = [np.zeros(0, np.uint64)], []
-                for g in shingle_sets(rows.column("text").to_pylist(), WIDTH):
-                    order = np.lexsort((g, counts.value[g % np.uint64(ORDER_BUCKETS)]))
-                    grams.append(g[order[:_prefix(len(g))]] if len(g) else g)
-                    sizes.append(len(g))
-                listed = [len(g) for g in grams[1:]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(grams).view(np.int64)),
-                    pa.array(np.repeat(rows.column("doc_id").to_numpy(), listed)),
-                    pa.array(np.repeat(np.array(sizes, dtype=np.int32), listed)),
-                    pa.array(np.concatenate([np.zeros(0, np.int32), *(np.arange(n, dtype=np.int32) for n in listed)])),
-                ], names=["gram", "id", "size", "place"])
-
-    lists = docs.select("doc_id", "text").mapInArrow(index, "gram long, id long, size int, place int")
-    shared = lists.groupBy("gram").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select(
-        F.col("gram").alias("__gram"))
+    shared = _lists(docs, counts).groupBy("gram").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select(
+        F.col("gram").alias("__gram")).checkpoint()
+    marks = _marks(shared.select(F.col("__gram").bitwiseAND(F.lit(MARK_BITS - 1)).alias("spot")))
     listed = (
-        lists.join(shared, F.col("gram") == F.col("__gram")).drop("__gram")
+        _lists(docs, counts, marks).join(shared, F.col("gram") == F.col("__gram")).drop("__gram")
         .withColumnRenamed("id", "member").join(members, "member").drop("member").distinct()).checkpoint()
     # Every pair of different groups has a member outside the list's largest group.
     largest = (
@@ -167,14 +169,14 @@ def _candidates(docs: DataFrame, members: DataFrame) -> DataFrame:
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Per document: ``n_shingles``, the size of its n-gram set, and ``component_id``, the smallest document linked to it.
 
-    ``docs`` has doc_id (unique, never null) and text; other columns are ignored. Two documents are linked when
+    ``docs`` has doc_id (unique; rows without one are left out) and text; other columns are ignored. Two documents are linked when
     their sets share 80 % of their union; components follow links over any number of steps. A text of fewer
     than five words counts as one n-gram. Null texts and texts without words have size 0 and stand alone.
     """
     spark = docs.sparkSession
     ship_to_executors(spark)
     checkpoint_root(spark)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
     keys = [f"k{i}" for i in range(KEYS)]
     signed = docs.mapInArrow(_signatures, "doc_id long, size long, d0 long, d1 long, " + ", ".join(f"{k} long" for k in keys)).checkpoint()
     classes = signed.where("size > 0").groupBy("size", "d0", "d1", *keys).agg(F.min("doc_id").alias("id")).checkpoint()
@@ -198,9 +200,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of every group of linked ones, that with the smallest id stays."""
+    """The documents without near copies: of every group of linked ones, that with the smallest id stays.
+
+    Of rows with equal ids one stays; rows without an id go.
+    """
     kept = similar_documents(docs).where("component_id = doc_id").select(F.col("doc_id").alias("__id"))
-    return docs.join(kept, F.col("doc_id") == F.col("__id"), "left_semi")
+    return docs.join(kept, F.col("doc_id") == F.col("__id"), "left_semi").dropDuplicates(["doc_id"])
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
