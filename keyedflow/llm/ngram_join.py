@@ -30,7 +30,7 @@ WIDTH = 5
 #: Per cent of the union that two linked sets share.
 THRESHOLD = 80
 #: Minimum-hash keys per set for finding its leader, and hashes per key.
-KEYS, HASHES = 8, 2
+KEYS, HASHES = 8, 4
 #: Buckets in which n-grams are counted, so that rare ones come first in the index. One number each is broadcast.
 ORDER_BUCKETS = 1 << 18
 #: Bits of a table that marks what is needed; what shares a bit with it comes along and is dropped later.
@@ -40,13 +40,14 @@ MARK_BITS = 1 << 25
 def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document its set's size, a 128-bit digest and the keys for finding a leader."""
     seeds = mix(np.arange(1, KEYS * HASHES + 1, dtype=np.uint64))
+    odd = seeds[:HASHES] | np.uint64(1)
     for batch in batches:
         sizes, digests, keys = [], [], []
         for grams in shingle_sets(batch.column("text").to_pylist()):
             sizes.append(len(grams))
             digests.append([mix(grams).sum(dtype=np.uint64), mix(grams ^ seeds[0]).sum(dtype=np.uint64)])
             least = np.array([mix(grams ^ s).min() if len(grams) else 0 for s in seeds], dtype=np.uint64)
-            keys.append(mix(mix(least[::2]) + least[1::2]))
+            keys.append(mix((least.reshape(KEYS, HASHES) * odd).sum(axis=1, dtype=np.uint64)))
         table = np.concatenate([np.array(digests, np.uint64).reshape(-1, 2), np.array(keys, np.uint64).reshape(-1, KEYS)], axis=1)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), *map(pa.array, table.astype(np.int64).T)],
