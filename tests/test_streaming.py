@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 import pytest
@@ -35,7 +36,7 @@ def feed(chunks, source, upto):
             if f.endswith(".parquet"):
                 dst = os.path.join(source, f"{i:03d}-{f}")
                 if not os.path.exists(dst):
-                    os.link(os.path.join(c, f), dst)
+                    shutil.copyfile(os.path.join(c, f), dst)
 
 
 @pytest.fixture()
@@ -96,7 +97,7 @@ def test_topic_copy_restart_neither_skips_nor_repeats(spark, sf001, work):
 def test_consume_commits_each_batch(spark, sf001, work):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     os.makedirs(source)
-    os.link(os.path.join(sf001, "numbered_records.parquet"), os.path.join(source, "numbered_records.parquet"))
+    shutil.copyfile(os.path.join(sf001, "numbered_records.parquet"), os.path.join(source, "numbered_records.parquet"))
     from keyedflow.sources.topics import INT_KEY_TOPIC_SCHEMA
     S.run_consume(spark, source, out, ckpt, "g", INT_KEY_TOPIC_SCHEMA)
     lines = S.read_batches(spark, out, "lines")
@@ -156,7 +157,7 @@ def test_batch_peek_observation_matches_output(spark, sf001):
 def test_windowed_stream_reports_dropped_records(spark, sf001, work):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     os.makedirs(source)
-    os.link(os.path.join(sf001, "topic_records.parquet"), os.path.join(source, "topic_records.parquet"))
+    shutil.copyfile(os.path.join(sf001, "topic_records.parquet"), os.path.join(source, "topic_records.parquet"))
     dropped = S.run_windowed_concat(spark, source, out, ckpt)
     late = S.read_batches(spark, out, "late")
     want = windowing.late_records_dropped(spark, sf001)
@@ -168,7 +169,7 @@ def test_people_ingest_stream_matches_batch(spark, sf001, work):
     from keyedflow.plans import people
     source = f"{work}/source"
     os.makedirs(source)
-    os.link(os.path.join(sf001, "person_payloads.parquet"), os.path.join(source, "person_payloads.parquet"))
+    shutil.copyfile(os.path.join(sf001, "person_payloads.parquet"), os.path.join(source, "person_payloads.parquet"))
     S.run_people_ingest(spark, source, people.registry(spark, sf001), f"{work}/out", f"{work}/ckpt")
     got = S.read_batches(spark, f"{work}/out", "json")
     assert bag(got.collect()) == bag(people.people_json_lines(spark, sf001).collect())
@@ -233,7 +234,7 @@ def test_stream_joins_write_three_topics_matching_batch(spark, sf001, work):
 def test_reverse_stream_matches_batch_and_resumes(spark, sf001, work):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     os.makedirs(source)
-    os.link(os.path.join(sf001, "numbered_records.parquet"), os.path.join(source, "numbered_records.parquet"))
+    shutil.copyfile(os.path.join(sf001, "numbered_records.parquet"), os.path.join(source, "numbered_records.parquet"))
     S.run_reverse(spark, source, out, ckpt)
     S.run_reverse(spark, source, out, ckpt)
     assert bag(spark.read.parquet(out).collect()) == bag(stateless.reverse_values(spark, sf001).collect())
@@ -242,7 +243,7 @@ def test_reverse_stream_matches_batch_and_resumes(spark, sf001, work):
 def test_topic_copy_with_bounded_dedupe_state(spark, sf001, work):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     os.makedirs(source)
-    os.link(os.path.join(sf001, "topic_records.parquet"), os.path.join(source, "topic_records.parquet"))
+    shutil.copyfile(os.path.join(sf001, "topic_records.parquet"), os.path.join(source, "topic_records.parquet"))
     # one batch, so nothing is behind the watermark yet and every record is kept once
     S.run_topic_copy(spark, source, out, ckpt, dedupe_within="1 hour")
     assert bag(spark.read.parquet(out).collect()) == bag(stateless.topic_copy(spark, sf001).collect())
