@@ -46,7 +46,8 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams in shingle_sets(batch.column("text").to_pylist()):
             sizes.append(len(grams))
             digests.append([mix(grams).sum(dtype=np.uint64), mix(grams ^ seeds[0]).sum(dtype=np.uint64)])
-            least = np.array([mix(grams ^ s).min() if len(grams) else 0 for s in seeds], dtype=np.uint64)
+            # The hashes are random already; multiplying by an odd number orders them anew.
+            least = np.array([(grams * (s | np.uint64(1))).min() if len(grams) else 0 for s in seeds], dtype=np.uint64)
             keys.append(mix((least.reshape(KEYS, HASHES) * odd).sum(axis=1, dtype=np.uint64)))
         table = np.concatenate([np.array(digests, np.uint64).reshape(-1, 2), np.array(keys, np.uint64).reshape(-1, KEYS)], axis=1)
         yield pa.RecordBatch.from_arrays(
