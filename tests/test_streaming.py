@@ -247,3 +247,12 @@ def test_topic_copy_with_bounded_dedupe_state(spark, sf001, work):
     # one batch, so nothing is behind the watermark yet and every record is kept once
     S.run_topic_copy(spark, source, out, ckpt, dedupe_within="1 hour")
     assert bag(spark.read.parquet(out).collect()) == bag(stateless.topic_copy(spark, sf001).collect())
+
+
+def test_streams_read_a_table_of_part_files(spark, sf0001, work):
+    one, parts = f"{work}/one", f"{work}/parts"
+    os.makedirs(one)
+    shutil.copyfile(os.path.join(sf0001, "topic_records.parquet"), f"{one}/topic_records.parquet")
+    spark.read.parquet(one).repartition(4).write.parquet(f"{parts}/topic_records.parquet")
+    for query in (S.topic_copy, S.streaming_key_aggregates):
+        assert bag(query(spark, parts).collect()) == bag(query(spark, one).collect()) != {}
