@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 
 from keyedflow.session import build_session
+from keyedflow.sources.topics import INT_KEY_TOPIC_SCHEMA, STRING_TOPIC_SCHEMA
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,19 +29,23 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--topic", default=topic)
         return s
 
-    cp = job("copy", "copy a topic, exactly once", stream=True, topic="copy-in")
-    cp.add_argument("--dedupe-within", default=None, help="bound dedupe state to this event-time horizon")
+    job("copy", "copy a topic, exactly once", stream=True, topic="copy-in")
     job("route", "route a topic by key prefix", stream=True, topic="stateless-in")
     job("reverse", "reverse values of an integer-keyed topic", stream=True, topic="numbers-in")
     job("aggregate", "per-key count, character total and concatenation changelogs", stream=True, topic="agg-in")
     w = job("window", "windowed concatenation with late-record dropping", stream=True, topic="window-in")
     w.add_argument("--size-ms", type=int, default=10_000)
     w.add_argument("--grace-ms", type=int, default=0)
-    job("outer-join", "five-minute outer join of two topics", stream=True)
-    job("stream-joins", "inner, left and outer joins of two topics into three topics", stream=True)
+    for s in (job("outer-join", "outer join of two topics within a time bound", stream=True),
+              job("stream-joins", "inner, left and outer joins of two topics into three topics", stream=True)):
+        s.add_argument("--left-topic", default="join-left")
+        s.add_argument("--right-topic", default="join-right")
+        s.add_argument("--bound-ms", type=int, default=5 * 60_000)
+        s.add_argument("--delay", default="1 hour", help="how late records may arrive")
     se = job("sessions", "inactivity sessions per key, written as they close", stream=True, topic="window-in")
     se.add_argument("--gap", default="30 minutes")
-    c = job("consume", "render records as lines and commit offsets per batch", stream=True)
+    c = job("consume", "render records as lines and commit offsets per batch", stream=True, topic="numbers-in")
+    c.add_argument("--key-type", choices=["int", "string"], default="int")
     c.add_argument("--group-id", required=True)
     j = job("joins", "inner, left and outer joins written to three topics")
     j.add_argument("--bound-ms", type=int, default=5 * 60_000)
@@ -72,9 +77,9 @@ def main(argv=None) -> None:
     from keyedflow.streaming import jobs as S
 
     stream = dict(glob=getattr(args, "glob", None), max_files_per_batch=getattr(args, "max_files_per_batch", None))
+    join_options = {name: getattr(args, name, None) for name in ("left_topic", "right_topic", "bound_ms", "delay")}
     if args.job == "copy":
-        S.run_topic_copy(spark, args.source, args.out, args.checkpoint, args.topic, **stream,
-                         dedupe_within=args.dedupe_within)
+        S.run_topic_copy(spark, args.source, args.out, args.checkpoint, args.topic, **stream)
     elif args.job == "route":
         S.run_routing(spark, args.source, args.out, args.checkpoint, args.topic, **stream)
     elif args.job == "reverse":
@@ -85,13 +90,14 @@ def main(argv=None) -> None:
         S.run_windowed_concat(spark, args.source, args.out, args.checkpoint, args.topic, args.size_ms,
                               args.grace_ms, **stream)
     elif args.job == "outer-join":
-        S.run_outer_join(spark, args.source, args.out, args.checkpoint, **stream)
+        S.run_outer_join(spark, args.source, args.out, args.checkpoint, **stream, **join_options)
     elif args.job == "stream-joins":
-        S.run_stream_joins(spark, args.source, args.out, args.checkpoint, **stream)
+        S.run_stream_joins(spark, args.source, args.out, args.checkpoint, **stream, **join_options)
     elif args.job == "sessions":
         S.run_sessions(spark, args.source, args.out, args.checkpoint, args.topic, args.gap, **stream)
     elif args.job == "consume":
-        S.run_consume(spark, args.source, args.out, args.checkpoint, args.group_id, **stream)
+        S.run_consume(spark, args.source, args.out, args.checkpoint, args.group_id,
+                      INT_KEY_TOPIC_SCHEMA if args.key_type == "int" else STRING_TOPIC_SCHEMA, topic=args.topic, **stream)
     elif args.job == "joins":
         from keyedflow.operators.joins import all_join_types
         from keyedflow.plans.joining import join_side

@@ -225,7 +225,10 @@ def _read_value(t, buf: bytes, pos: int):
             raise _Truncated()
         return buf[pos] != 0, pos + 1
     if t in ("int", "long"):
-        return _read_long(buf, pos)
+        n, pos = _read_long(buf, pos)
+        if not -1 << (31 if t == "int" else 63) <= n < 1 << (31 if t == "int" else 63):
+            raise ValueError(f"{t} out of range")
+        return n, pos
     if t in ("float", "double"):
         size = 4 if t == "float" else 8
         if pos + size > len(buf):

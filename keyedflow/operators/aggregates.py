@@ -204,6 +204,7 @@ def _sequential_fold(key_col, value_col, initial, step, done):
         for pdf in batches:
             keys_out, vals_out = [], []
             for k, v in zip(pdf[key_col].tolist(), pdf[value_col].tolist()):
+                k = None if k != k else k  # a null among integer keys arrives as NaN
                 if not started or k != current:
                     if started:
                         keys_out.append(current)

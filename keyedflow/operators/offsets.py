@@ -59,7 +59,7 @@ def consumer_lag(positions: DataFrame) -> DataFrame:
 
 
 def uncommitted_records(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per group, the distinct records at or after its position.
+    """Per group, the records at or after its position; redelivered copies stay.
 
     ``positions`` has one row per group and partition, far fewer than
     records; the planner broadcasts it when its measured size allows.

@@ -32,8 +32,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed version numbers of a keyed table, ascending."""
+def versions(spark: SparkSession, table_dir: str, unfinished: bool = False) -> list[int]:
+    """Committed version numbers of a keyed table, ascending; with ``unfinished`` also those of interrupted writes."""
     root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -42,7 +42,7 @@ def versions(spark: SparkSession, table_dir: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version="):
             success, _ = _fs(spark, f"{status.getPath().toString()}/_SUCCESS")
-            if fs.exists(success):
+            if unfinished or fs.exists(success):
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
@@ -69,7 +69,7 @@ def upsert(spark: SparkSession, table_dir: str, records: DataFrame, key_cols: Se
     current = read_snapshot(spark, table_dir, with_tombstones=True)
     merged_input = incoming if current is None else current.select(*key_cols, *keep).unionByName(incoming)
     merged = latest_by_key(merged_input, key_cols, order_cols, keep)
-    vs = versions(spark, table_dir)
+    vs = versions(spark, table_dir, unfinished=True)
     new_version = vs[-1] + 1 if vs else 0
     merged.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/version={new_version}")
     return new_version

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.binary import be_long, utf8_text
 from keyedflow.functions.text import derived_key
 from keyedflow.operators import aggregates as A
-from keyedflow.sources.topics import RAW_TOPIC_SCHEMA, distinct_records, non_null_records, read_topics
+from keyedflow.sources.topics import (
+    INT_KEY_TOPIC_SCHEMA, RAW_TOPIC_SCHEMA, distinct_records, non_null_records, read_topics)
 
 AGG_TOPIC = "agg-in"
 COUNT_TOPIC = "count-out"
@@ -137,3 +140,10 @@ def upsert_latest_counts(spark: SparkSession, data_dir: str, table_dir: str) ->
 
     upsert(spark, table_dir, count_changelog(spark, data_dir), ["key"], ["ts", "partition", "offset"], ["value"])
     return read_snapshot(spark, table_dir).select("key", "value", "ts", "partition", "offset")
+
+
+def reduce_with_function(spark: SparkSession, data_dir: str,
+                         reducer: Callable[[str, str], str] = "{} {}".format) -> DataFrame:
+    """Each integer key's values combined in log order by ``reducer(so far, next)``, starting from its first value."""
+    recs = non_null_records(read_topics(spark, data_dir, ["numbers-in"], "numbered_records", INT_KEY_TOPIC_SCHEMA))
+    return A.reduce_by_key(recs.select("partition", "offset", "key", "value").distinct(), reducer)

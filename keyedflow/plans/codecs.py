@@ -14,6 +14,8 @@ from keyedflow.functions import binary as B
 from keyedflow.sources.topics import RAW_TOPIC_SCHEMA, distinct_records, read_table, read_topics
 
 WINDOWED_TOPIC = "window-out"
+#: The last millisecond of the year 9999.
+MAX_EPOCH_MS = 253_402_300_799_999
 ENCODED_TOPICS = ("charcount-out", "count-out", "reduce-out")
 
 
@@ -95,11 +97,13 @@ def decode_windowed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     k = F.col("key")
     ok = k.isNotNull() & (F.octet_length(k) >= B.LONG_BYTES)
     start_ms = B.windowed_key_start_ms(k)
+    # Plain text read as a window start can lie beyond what a timestamp holds; its bounds are then null.
+    is_time = ok & start_ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS)
     return joined.select(
         "partition", "offset", "ts",
         F.when(ok, B.windowed_key_text(k)).alias("key"),
-        F.when(ok, F.timestamp_millis(start_ms)).alias("window_start"),
-        F.when(ok, F.timestamp_millis(start_ms + F.col("window_size_ms"))).alias("window_end"),
+        F.when(is_time, F.timestamp_millis(start_ms)).alias("window_start"),
+        F.when(is_time, F.timestamp_millis(start_ms + F.col("window_size_ms"))).alias("window_end"),
         B.utf8_text("value").alias("value"),
         ok.alias("ok"),
     )

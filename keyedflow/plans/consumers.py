@@ -29,8 +29,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_uncommitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group, the records after its latest valid commit (earliest when none)."""
-    recs = distinct_records(read_topics(spark, data_dir))
-    return O.uncommitted_records(recs, positions(spark, data_dir))
+    return O.uncommitted_records(read_topics(spark, data_dir), positions(spark, data_dir)).distinct()
 
 
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +108,7 @@ def consume_and_commit(spark: SparkSession, data_dir: str, commits_dir: str) ->
     commits = commits_table(spark, data_dir)
     if path_exists(spark, commits_dir):
         commits = commits.unionByName(spark.read.schema(COMMITS_SCHEMA).parquet(commits_dir))
-    recs = distinct_records(read_topics(spark, data_dir))
-    consumed = O.uncommitted_records(recs, positions(spark, data_dir, commits)).checkpoint(eager=True)
+    consumed = O.uncommitted_records(read_topics(spark, data_dir), positions(spark, data_dir, commits)).distinct().checkpoint()
     O.next_commits(consumed).withColumn("commit_ts", F.current_timestamp()) \
         .select("group_id", "topic", "partition", "committed_offset", "commit_ts") \
         .write.mode("append").parquet(commits_dir)

@@ -6,7 +6,7 @@ each record's writer schema from its framing (registry id or fingerprint)
 and read it with the newest schema, so older records gain defaulted fields.
 
 The schema registry has one row per schema version: it is small however
-much data flows, so it is broadcast. Only the reader schema text, one
+much data flows. Only the reader schema text, one
 string, is read on the Spark driver, to fix the output type of the decoder.
 """
 
@@ -27,6 +27,7 @@ PERSON_ROWS_SCHEMA = ("row_id bigint, id string, first_name string, last_name st
                       "twitter string, loaded_ts timestamp")
 PEOPLE_SUBJECT = "people-value"
 PEOPLE_TOPIC = "people"
+PUBLISHED_VERSION = 2
 PERSON_FIELDS = ("id", "first_name", "last_name", "email", "twitter")
 
 
@@ -93,9 +94,9 @@ def encode_people(validated: DataFrame, schema_id: int, framing: str = "registry
 
 
 def people_publish(spark: SparkSession, data_dir: str, framing: str = "registry") -> DataFrame:
-    """Validated staged people encoded with the newest people schema."""
+    """Validated staged people encoded with version 2 of the people schema."""
     rows = distinct_records(read_table(spark, data_dir, "person_rows", PERSON_ROWS_SCHEMA), ["row_id"])
-    schema_id, schema_json = subject_schema(registry(spark, data_dir), PEOPLE_SUBJECT)
+    schema_id, schema_json = subject_schema(registry(spark, data_dir), PEOPLE_SUBJECT, PUBLISHED_VERSION)
     encoded = encode_people(validate_people(rows, schema_json), schema_id, framing,
                             avro.fingerprint_hex(schema_json))
     return encoded.select("row_id", "accepted", "key", "value", "error")
@@ -126,10 +127,10 @@ def decode_people(payloads: DataFrame, reg: DataFrame, reader_json: str) -> Data
         "_fp": F.when(kind == "single_object", avro.frame_fingerprint(v)),
         "_body": avro.frame_body(v),
     })
-    small = F.broadcast(reg.select("schema_id", "schema_json", "fingerprint"))
-    by_fp = small.select(F.col("fingerprint").alias("_fp"), F.col("schema_id").alias("_fp_id"))
+    # one schema may be registered under several subjects
+    by_fp = reg.groupBy(F.col("fingerprint").alias("_fp")).agg(F.min("schema_id").alias("_fp_id"))
     resolved = framed.join(by_fp, "_fp", "left").withColumn("_sid", F.coalesce("_hdr_id", "_fp_id"))
-    by_id = small.select(F.col("schema_id").alias("_sid"), F.col("schema_json").alias("_writer"))
+    by_id = reg.select(F.col("schema_id").alias("_sid"), F.col("schema_json").alias("_writer")).dropDuplicates(["_sid"])
     resolved = resolved.join(by_id, "_sid", "left")
 
     decode = avro.decoder_udf(reader_json)

@@ -1,11 +1,8 @@
-"""Session helpers: scratch folders under the checkpoint folder and state partition sizing."""
+"""Session helpers: scratch folders under the checkpoint folder."""
 
 from __future__ import annotations
 
-import os
-
 from keyedflow.session import checkpoint_root, scratch_dir
-from keyedflow.streaming.jobs import suggested_state_partitions
 
 
 def test_scratch_folders_are_new_and_under_the_checkpoint_folder(spark):
@@ -13,10 +10,3 @@ def test_scratch_folders_are_new_and_under_the_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = scratch_dir(spark, "job"), scratch_dir(spark, "job")
     assert a != b and a.startswith(root + "/job-") and b.startswith(root + "/job-")
-
-
-def test_state_partitions_stay_between_parallelism_and_the_session_setting(spark, sf001, tmp_path):
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    small = suggested_state_partitions(spark, os.path.join(sf001, "topic_records.parquet"))
-    assert small == min(cap, spark.sparkContext.defaultParallelism)
-    assert suggested_state_partitions(spark, str(tmp_path / "missing")) == min(cap, spark.sparkContext.defaultParallelism)

@@ -79,7 +79,7 @@ def test_windowed_concat_over_batches_and_restart(spark, sf001, work):
     S.run_windowed_concat(spark, source, out, ckpt, max_files_per_batch=1)
     feed(chunks, source, 5)
     S.run_windowed_concat(spark, source, out, ckpt, max_files_per_batch=1)
-    got = S.window_results(S.read_batches(spark, out, "updates"))
+    got = S.window_results(spark, out)
     assert bag(got.collect()) == bag(windowing.windowed_concat(spark, sf001).collect())
 
 
@@ -91,7 +91,7 @@ def test_topic_copy_restart_neither_skips_nor_repeats(spark, sf001, work):
     feed(chunks, source, 3)
     S.run_topic_copy(spark, source, out, ckpt)
     S.run_topic_copy(spark, source, out, ckpt)
-    assert bag(spark.read.parquet(out).collect()) == bag(stateless.topic_copy(spark, sf001).collect())
+    assert bag(S.read_batches(spark, out).collect()) == bag(stateless.topic_copy(spark, sf001).collect())
 
 
 def test_consume_commits_each_batch(spark, sf001, work):
@@ -142,7 +142,7 @@ def test_routing_stream_reports_pass_through_counts(spark, sf001, work):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     feed(chunks, source, 3)
     counts = S.run_routing(spark, source, out, ckpt, max_files_per_batch=1)
-    written = spark.read.parquet(out)
+    written = S.read_batches(spark, out)
     assert sum(counts) == written.count()
     assert bag(written.collect()) == bag(stateless.stateless_routing(spark, sf001).collect())
 
@@ -158,10 +158,10 @@ def test_windowed_stream_reports_dropped_records(spark, sf001, work):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     os.makedirs(source)
     shutil.copyfile(os.path.join(sf001, "topic_records.parquet"), os.path.join(source, "topic_records.parquet"))
-    dropped = S.run_windowed_concat(spark, source, out, ckpt)
-    late = S.read_batches(spark, out, "late")
+    S.run_windowed_concat(spark, source, out, ckpt)
+    late = S.windowed_stream_records(spark, out).where("late")
     want = windowing.late_records_dropped(spark, sf001)
-    assert sum(dropped) == late.count() == want.count()
+    assert late.count() == want.count()
     assert {(r.partition, r.offset) for r in late.collect()} == {(r.partition, r.offset) for r in want.collect()}
 
 
@@ -237,16 +237,37 @@ def test_reverse_stream_matches_batch_and_resumes(spark, sf001, work):
     shutil.copyfile(os.path.join(sf001, "numbered_records.parquet"), os.path.join(source, "numbered_records.parquet"))
     S.run_reverse(spark, source, out, ckpt)
     S.run_reverse(spark, source, out, ckpt)
-    assert bag(spark.read.parquet(out).collect()) == bag(stateless.reverse_values(spark, sf001).collect())
+    assert bag(S.read_batches(spark, out).collect()) == bag(stateless.reverse_values(spark, sf001).collect())
 
 
-def test_topic_copy_with_bounded_dedupe_state(spark, sf001, work):
+def test_windows_do_not_depend_on_the_order_of_files(spark, sf001, work):
+    chunks = list(reversed(stage_in_chunks(spark, sf001, work, "window-in", 4, ["offset", "partition"])))
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    feed(chunks, source, 4)
+    S.run_windowed_concat(spark, source, out, ckpt, max_files_per_batch=1)
+    assert bag(S.window_results(spark, out).collect()) == bag(windowing.windowed_concat(spark, sf001).collect())
+
+
+def test_join_of_late_files_is_whole_or_fails(spark, sf0001, work):
+    from keyedflow.plans import joining
+    left = stage_in_chunks(spark, sf0001, f"{work}/l", "join-left", 2, ["ts"])
+    right = stage_in_chunks(spark, sf0001, f"{work}/r", "join-right", 2, ["ts"])
+    source = f"{work}/source"
+    feed([left[1], right[1], left[0], right[0]], source, 4)
+    S.run_outer_join(spark, source, f"{work}/inner", f"{work}/ckpt", how="inner", max_files_per_batch=1, delay="13 hours")
+    want = joining.stream_joins(spark, sf0001).where("join_type = 'inner'")
+    assert spark.read.parquet(f"{work}/inner").count() == want.count() > 0
+    with pytest.raises(RuntimeError, match="too late"):
+        S.run_outer_join(spark, source, f"{work}/lost", f"{work}/ckpt-lost", how="inner", max_files_per_batch=1, delay="1 minute")
+
+
+def test_a_copy_delivered_later_is_left_out(spark, sf0001, work):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     os.makedirs(source)
-    shutil.copyfile(os.path.join(sf001, "topic_records.parquet"), os.path.join(source, "topic_records.parquet"))
-    # one batch, so nothing is behind the watermark yet and every record is kept once
-    S.run_topic_copy(spark, source, out, ckpt, dedupe_within="1 hour")
-    assert bag(spark.read.parquet(out).collect()) == bag(stateless.topic_copy(spark, sf001).collect())
+    for name in ("first", "again"):
+        shutil.copyfile(os.path.join(sf0001, "topic_records.parquet"), os.path.join(source, f"{name}.parquet"))
+        S.run_topic_copy(spark, source, out, ckpt)
+    assert bag(S.read_batches(spark, out).collect()) == bag(stateless.topic_copy(spark, sf0001).collect())
 
 
 def test_streams_read_a_table_of_part_files(spark, sf0001, work):

@@ -34,3 +34,12 @@ def test_incremental_merges_follow_the_latest_record(spark, tmp_path):
     upsert(spark, table, rows(spark, [("b", 4, 2, 0, 9), ("c", 3, 3, 0, 9)]), ["key"], order, values)
     assert current(spark, table) == before
     assert versions(spark, table) == [0, 1, 2, 3]
+
+
+def test_an_interrupted_write_does_not_block_the_next(spark, tmp_path):
+    table = tmp_path / "t"
+    args = ["key"], ["ts", "partition", "offset"], ["value"]
+    upsert(spark, str(table), rows(spark, [("a", 1, 1, 0, 1)]), *args)
+    (table / "version=1" / "_temporary").mkdir(parents=True)
+    upsert(spark, str(table), rows(spark, [("a", 2, 2, 0, 2)]), *args)
+    assert current(spark, str(table)) == {"a": 2}
