@@ -250,10 +250,10 @@ def test_windows_do_not_depend_on_the_order_of_files(spark, sf001, work):
 
 def test_join_of_late_files_is_whole_or_fails(spark, sf0001, work):
     from keyedflow.plans import joining
-    left = stage_in_chunks(spark, sf0001, f"{work}/l", "join-left", 2, ["ts"])
-    right = stage_in_chunks(spark, sf0001, f"{work}/r", "join-right", 2, ["ts"])
     source = f"{work}/source"
-    feed([left[1], right[1], left[0], right[0]], source, 4)
+    recs = spark.read.parquet(os.path.join(sf0001, "topic_records.parquet")).where("topic in ('join-left', 'join-right')")
+    for hours in ("hour(ts) >= 8", "hour(ts) >= 4 and hour(ts) < 8", "hour(ts) < 4"):
+        recs.where(hours).coalesce(1).write.mode("append").parquet(source)
     S.run_outer_join(spark, source, f"{work}/inner", f"{work}/ckpt", how="inner", max_files_per_batch=1, delay="13 hours")
     want = joining.stream_joins(spark, sf0001).where("join_type = 'inner'")
     assert spark.read.parquet(f"{work}/inner").count() == want.count() > 0
