@@ -70,9 +70,8 @@ class Codec:
         self.trie.make_automaton()
 
         names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
-        encoded = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
-        self.name_bytes = np.frombuffer(b"".join(encoded), dtype=np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(b) for b in encoded])])
+        # Arrow keeps these as one run of bytes and a table of offsets into it.
+        self.names = pa.array([(names.get(i, "") + " ").encode() for i in range(max(names) + 1)], pa.binary())
 
     def _merged(self, text: str) -> list[str]:
         """The tokens that merging in rank order gives; used for the two tokens of a pair only."""
@@ -142,12 +141,11 @@ class Codec:
         return np.array(ids, dtype="<u4").tobytes()
 
     def decode(self, ids: np.ndarray) -> bytes:
-        """The tokens' names, separated by spaces, in UTF-8: gathered from one table by offset."""
+        """The tokens' names, separated by spaces, in UTF-8: copied from one table by offset."""
         if not len(ids):
             return b""
-        starts, sizes = self.offsets[ids], self.offsets[ids.astype(np.int64) + 1] - self.offsets[ids]
-        ends = np.cumsum(sizes)
-        return self.name_bytes[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1])].tobytes()[:-1]
+        _, ends, text = self.names.take(pa.array(ids)).buffers()
+        return text[:np.frombuffer(ends, dtype=np.int32)[len(ids)] - 1].to_pybytes()
 
 
 class _Runs(dict):
