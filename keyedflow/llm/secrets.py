@@ -115,18 +115,66 @@ def _entropy_spans(text: Column) -> Column:
     return F.filter(_matches(text, CANDIDATE, "entropy"), secret)
 
 
+def _merged(spans: Column) -> Column:
+    """Sorted spans with overlapping ones made one."""
+    point = "struct<start:long,end:long>"
+
+    def merge(acc: Column, s: Column) -> Column:
+        last = F.element_at(acc, -1)
+        grown = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
+        return F.when(
+            (F.size(acc) > 0) & (s["start"] < F.try_element_at(acc, F.lit(-1))["end"]),
+            F.concat(F.slice(acc, F.lit(1), F.size(acc) - 1), F.array(grown)),
+        ).otherwise(F.concat(acc, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))))
+
+    return F.aggregate(spans, F.array().cast(f"array<{point}>"), merge)
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text behind one more space, with spaces in place of every span; empty if there are no spans."""
+    zero = F.array(F.lit(0).cast("long"))
+
+    def blank(merged: Column) -> Column:
+        # Each piece between spans is padded by the length of the span before it.
+        befores = F.concat(zero, F.transform(merged, lambda m: m["start"]))
+        pieces = F.arrays_zip(
+            befores.alias("before"), F.concat(zero, F.transform(merged, lambda m: m["end"])).alias("start"),
+            F.concat(F.transform(merged, lambda m: m["start"]), F.array(F.length(text).cast("long"))).alias("end"))
+        return F.concat(F.lit(" "), F.array_join(F.transform(pieces, lambda p: F.concat(
+            F.repeat(F.lit(" "), (p["start"] - p["before"]).cast("int")),
+            F.substring(text, (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")))), ""))
+
+    return F.when(F.size(spans) > 0, bind(_merged(spans), blank)).otherwise(F.lit(""))
+
+
+def _with_uncovered(spans: Column, more: Column) -> Column:
+    """Sorted spans together with those of ``more`` that they don't cover from end to end."""
+
+    def uncovered(e: Column) -> Column:
+        reached = F.aggregate(spans, e["start"], lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at))
+        return reached < e["end"]
+
+    return F.array_sort(F.concat(spans, F.filter(more, uncovered)))
+
+
 def with_secret_spans(docs: DataFrame, text_col: str = "text", out_col: str = "secret_spans") -> DataFrame:
     """Adds all secrets of each text as an array of (start, rank of the kind in KINDS, end), sorted.
 
-    Null and empty texts give an empty array. Strings found by entropy are left out where
-    a pattern already covers part of them. Other columns pass through.
+    Null and empty texts give an empty array. Strings found by entropy are left out where patterns already
+    cover all of them. What patterns leave of a string is also judged by itself, as an example key or a row
+    of digits doesn't make the secret joined to it harmless. Other columns pass through.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     based = docs.withColumn(out_col, F.array_sort(F.concat(
         _matches(text, ASSIGNMENT, "assign", 2, MIN_ASSIGNED), _matches(text, ACCESS_KEY, "access"), _matches(text, HEX_RUN, "hex"))))
-    new = F.filter(_entropy_spans(text), lambda e: ~F.exists(
-        F.col(out_col), lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
-    return based.withColumn(out_col, F.array_sort(F.concat(F.col(out_col), new)))
+    patterns, after = F.col(out_col), (F.length(text) + 1).cast("long")
+    # One scan reads the text and, behind it, what the patterns leave of it.
+    scanned = based.withColumn("__scanned", F.concat(text, _blanked(text, patterns))).withColumn("__found", _entropy_spans(F.col("__scanned")))
+    whole = F.filter("__found", lambda s: s["start"] < after)
+    rest = F.transform(F.filter("__found", lambda s: s["start"] >= after), lambda s: F.struct(
+        (s["start"] - after).alias("start"), s["rank"].alias("rank"), (s["end"] - after).alias("end")))
+    spans = bind(_with_uncovered(patterns, whole), lambda found: _with_uncovered(found, rest))
+    return scanned.withColumn(out_col, spans).drop("__scanned", "__found")
 
 
 def span_text(spans: Column) -> Column:
@@ -137,15 +185,6 @@ def span_text(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span replaced by a mark; overlapping spans share one."""
-    point = "struct<start:long,end:long>"
-
-    def merge(acc: Column, s: Column) -> Column:
-        last = F.element_at(acc, -1)
-        grown = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
-        return F.when(
-            (F.size(acc) > 0) & (s["start"] < F.try_element_at(acc, F.lit(-1))["end"]),
-            F.concat(F.slice(acc, F.lit(1), F.size(acc) - 1), F.array(grown)),
-        ).otherwise(F.concat(acc, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))))
 
     def cut(merged: Column) -> Column:
         starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(merged, lambda m: m["end"]))
@@ -153,8 +192,7 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
         return F.array_join(F.zip_with(
             starts, ends, lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))), mark)
 
-    merged = F.aggregate(spans, F.array().cast(f"array<{point}>"), merge)
-    return F.when(F.size(spans) > 0, bind(merged, cut)).otherwise(text)
+    return F.when(F.size(spans) > 0, bind(_merged(spans), cut)).otherwise(text)
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
