@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--delay", default="1 hour", help="how late records may arrive")
     se = job("sessions", "inactivity sessions per key, written as they close", stream=True, topic="window-in")
     se.add_argument("--gap", default="30 minutes")
+    se.add_argument("--delay", default="1 hour", help="how late records may arrive")
     c = job("consume", "render records as lines and commit offsets per batch", stream=True, topic="numbers-in")
     c.add_argument("--key-type", choices=["int", "string"], default="int")
     c.add_argument("--group-id", required=True)
@@ -94,7 +95,7 @@ def main(argv=None) -> None:
     elif args.job == "stream-joins":
         S.run_stream_joins(spark, args.source, args.out, args.checkpoint, **stream, **join_options)
     elif args.job == "sessions":
-        S.run_sessions(spark, args.source, args.out, args.checkpoint, args.topic, args.gap, **stream)
+        S.run_sessions(spark, args.source, args.out, args.checkpoint, args.topic, args.gap, delay=args.delay, **stream)
     elif args.job == "consume":
         S.run_consume(spark, args.source, args.out, args.checkpoint, args.group_id,
                       INT_KEY_TOPIC_SCHEMA if args.key_type == "int" else STRING_TOPIC_SCHEMA, topic=args.topic, **stream)

@@ -261,6 +261,26 @@ def test_join_of_late_files_is_whole_or_fails(spark, sf0001, work):
         S.run_outer_join(spark, source, f"{work}/lost", f"{work}/ckpt-lost", how="inner", max_files_per_batch=1, delay="1 minute")
 
 
+@pytest.mark.parametrize("run", [S.run_sessions, S.run_window_stream])
+def test_sessions_and_windows_of_late_files_are_whole_or_fail(spark, work, run):
+    source = f"{work}/source"
+    for offset, hour in enumerate((12, 13, 9)):  # the last file is older than the others
+        spark.sql(f"select 'window-in' topic, 0 partition, {offset}L offset, timestamp'2024-01-01 {hour}:00:00' ts, 'k' key, 'v' value") \
+            .coalesce(1).write.mode("append").parquet(source)
+    run(spark, source, f"{work}/out", f"{work}/ckpt", delay="5 hours")
+    with pytest.raises(RuntimeError, match="too late"):
+        run(spark, source, f"{work}/lost", f"{work}/ckpt-lost", delay="1 minute")
+
+
+def test_sessions_command_passes_its_delay(monkeypatch):
+    from keyedflow import __main__ as cli
+    given = {}
+    monkeypatch.setattr(cli, "build_session", lambda *args, **kwargs: None)
+    monkeypatch.setattr(S, "run_sessions", lambda *args, **kwargs: given.update(kwargs))
+    cli.main(["sessions", "--source", "in", "--out", "out", "--checkpoint", "progress", "--delay", "2 hours"])
+    assert given["delay"] == "2 hours"
+
+
 def test_a_copy_delivered_later_is_left_out(spark, sf0001, work):
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     os.makedirs(source)
