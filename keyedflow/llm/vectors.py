@@ -1,13 +1,15 @@
 """Near-duplicate vectors by sorted projection passes.
 
 In every pass, vectors are ordered by the concatenated signs of random projections and compared with
-their next neighbours in that order; a pair that one pass tears apart stands together in another.
+their next neighbours in that order; a pair that one pass tears apart stands together in another. The more
+vectors there are, the closer a pair's keys must be to stand together, so the passes grow with the table.
 The passes' verified pairs form components. Inside a component all pairs are then compared, in
 blocks, so that a vector's number of links doesn't depend on the width of the neighbourhood.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,7 +22,10 @@ from keyedflow.llm.components import connected_components
 from keyedflow.session import checkpoint_root, ship_to_executors
 
 MIN_COSINE = 0.9
-PASSES = 16
+#: Passes over a small table.
+MIN_PASSES = 16
+#: Share of pairs at the least cosine that all passes together may tear apart, for evenly spread vectors.
+MISSED = 0.01
 #: Projections whose signs make one sort key.
 BITS = 60
 #: Following neighbours that a vector is compared with in a pass.
@@ -35,14 +40,24 @@ def _unit(values: Iterable) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _sort_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def passes_needed(rows: int) -> int:
+    """Passes that find all but the share MISSED of the isolated pairs at the least cosine.
+
+    A pass finds a pair whose keys agree in as many leading bits as it takes to tell groups of NEIGHBOURS apart.
+    """
+    agree = 1 - math.acos(MIN_COSINE) / math.pi
+    found = agree ** math.log2(max(rows / NEIGHBOURS, 2))
+    return max(MIN_PASSES, math.ceil(math.log(MISSED) / math.log1p(-found)))
+
+
+def _sort_keys(batches: Iterable[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
     """Every vector once per pass with that pass's key."""
     for batch in batches:
         dims = batch.column("dim").to_numpy()
         for dim in np.unique(dims):
             rows = batch.filter(pa.array(dims == dim))
             unit = _unit(rows.column("vector").to_pylist())
-            for number in range(PASSES):
+            for number in range(passes):
                 planes = np.random.default_rng([SEED, number, dim]).standard_normal((dim, BITS))
                 keys = (unit @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
                 yield pa.RecordBatch.from_arrays(
@@ -106,9 +121,10 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     first = copies.join(rows.select(F.col("vec_id").alias("id"), "vector"), "id").select(
         "id", F.size("vector").cast("long").alias("dim"), "vector", "copies", (F.col("h0") + 0).alias("h0"), (F.col("h1") + 0).alias("h1")).checkpoint()
 
+    passes = passes_needed(first.count())
     kind = first.schema["vector"].dataType.simpleString()
     links = (
-        first.select("id", "dim", "vector").mapInArrow(_sort_keys, f"pass long, dim long, key long, id long, vector {kind}")
+        first.select("id", "dim", "vector").mapInArrow(lambda batches: _sort_keys(batches, passes), f"pass long, dim long, key long, id long, vector {kind}")
         .repartitionByRange("pass", "dim", "key", "id").sortWithinPartitions("pass", "dim", "key", "id")
         .mapInArrow(_neighbour_links, "a long, b long"))
     members = connected_components(links).withColumnRenamed("node", "id").checkpoint()
