@@ -170,7 +170,7 @@ def merkle_manifest(
     name = F.coalesce(F.concat(F.lit("="), F.col(tree).cast("string")), F.lit(""))
     leaves = place_leaves(docs.select(
         name.alias("tree"), F.col(key).alias("row"), leaf_digest(F.col(f) for f in fields).alias("digest"),
-        F.when(F.lit(False) if edited is None else edited, changed).alias("edited")), ["row", "digest", "edited"])
+        F.when(F.lit(False) if edited is None else edited, changed).alias("edited")).checkpoint(), ["row", "digest", "edited"])
     layers = grow(leaves)
     subroots = layers[-1].select(F.lit("").alias("tree"), F.col("tree").alias("of"), "digest")
     tops = grow(place_leaves(subroots, ["of"]))

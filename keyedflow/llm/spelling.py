@@ -26,7 +26,7 @@ MIN_LENGTH = 5
 MIN_COUNT = 3
 #: One in so many words of a text loses a letter when typing errors are made.
 TYPO_SHARE = 97
-#: Words that the upper levels of the trees are learned from. They decide how words are dealt, not which pairs are found.
+#: Words, in expectation, that the upper levels of the trees are learned from. They decide how words are dealt, not which pairs are found.
 SAMPLE_WORDS = 50_000
 #: Words in a cell, and in a leaf of its tree.
 CELL_WORDS, LEAF_WORDS = 40_000, 128
@@ -282,8 +282,10 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has word (distinct, without nulls, letters up to U+00FF) and n.
     """
-    sample = [r[0] for r in words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).collect()]
-    cells = Cells(sample, words.count())
+    total = words.count()
+    one_in = -(-total // SAMPLE_WORDS) or 1
+    sample = [r[0] for r in words.where(F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0).select("word").collect()]
+    cells = Cells(sample, total)
     best = F.min(F.struct((-F.col("form_n")).alias("less"), "form"))
     return (
         words.select("word", "n").mapInArrow(lambda batches: _deal(batches, cells), "word string, n long, length long, cell long, asks boolean")
