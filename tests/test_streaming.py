@@ -59,6 +59,33 @@ def test_key_aggregates_over_batches_and_restart(spark, sf001, work):
     assert counts.count() == S.read_batches(spark, out, "changelog").count()
 
 
+def test_key_aggregates_in_order_read_no_earlier_records(spark, sf001, work):
+    chunks = stage_in_chunks(spark, sf001, work, "agg-in", 6, ["partition", "offset"])
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    for upto in range(1, 7):
+        feed(chunks, source, upto)
+        S.run_key_aggregates(spark, source, out, ckpt)
+        # Were an earlier batch's records read again, the job would fail on what is left of them.
+        for name in os.listdir(f"{out}/records/batch={upto - 1}"):
+            if name.endswith(".parquet"):
+                with open(f"{out}/records/batch={upto - 1}/{name}", "wb") as f:
+                    f.write(b"spoilt for the test")
+    wanted = aggregations.aggregate_changelog(spark, sf001)
+    assert bag(S.changelog_results(spark, out).collect()) == bag(wanted.collect())
+    assert S.read_batches(spark, out, "changelog").count() == wanted.count()
+
+
+def test_totals_are_kept_in_few_tables():
+    for batches in range(40):
+        covered, end = [], batches
+        for run in S._totals_runs(batches):
+            merged = S._totals_runs(run, run & (run + 1))
+            covered += [run, *merged]
+            assert run == end - 1
+            end = run & (run + 1)
+        assert end == 0 and len(S._totals_runs(batches)) <= batches.bit_length()
+
+
 def test_key_aggregates_do_not_depend_on_batch_order(spark, sf001, work):
     # chunks run by offset across partitions, so keys spread over partitions
     # see later partitions' records first
