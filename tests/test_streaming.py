@@ -110,6 +110,50 @@ def test_windowed_concat_over_batches_and_restart(spark, sf001, work):
     assert bag(got.collect()) == bag(windowing.windowed_concat(spark, sf001).collect())
 
 
+def test_windows_in_order_read_open_windows_only(spark, sf001, work):
+    chunks = stage_in_chunks(spark, sf001, work, "window-in", 4, ["ts"])
+    whole = spark.read.parquet(*chunks)
+    ends = [0, 6, 9, 11, 13]
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    rank = F.floor(F.percent_rank().over(Window.partitionBy("partition").orderBy("offset")) * 12.99)
+    ranked = whole.withColumn("_part", rank)
+    for i, (start, end) in enumerate(zip(ends, ends[1:])):
+        ranked.where((F.col("_part") >= start) & (F.col("_part") < end)).drop("_part").coalesce(1).write.mode("append").parquet(source)
+        S.run_windowed_concat(spark, source, out, ckpt)
+        # Were earlier records read again, the job would fail on what is left of them.
+        for name in os.listdir(f"{out}/records/batch={i}"):
+            if name.endswith(".parquet"):
+                with open(f"{out}/records/batch={i}/{name}", "wb") as f:
+                    f.write(b"spoilt for the test")
+    assert bag(S.window_results(spark, out).collect()) == bag(windowing.windowed_concat(spark, sf001).collect())
+    kept = S.windowed_stream_records(spark, out).where("not late")
+    updates = S.read_batches(spark, out, "window-out")
+    assert updates.count() == updates.select("partition", "offset").distinct().count() == kept.count()
+    held = [spark.read.parquet(f"{out}/open/batch={i}").count() for i in range(4)]
+    assert max(held) < kept.count() / 10
+
+
+def test_last_update_of_a_window_is_its_value(spark, work):
+    def rows(*records):
+        return spark.createDataFrame(
+            [("window-in", p, o, s, "k", v) for p, o, s, v in records], "topic string, partition int, offset long, s long, key string, value string") \
+            .select("topic", "partition", "offset", F.timestamp_seconds("s").alias("ts"), "key", "value").coalesce(1)
+
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    drops = [[(0, 5, 3, "c"), (1, 0, 2, "x")], [(0, 6, 4, "d"), (1, 1, 21, "y")],
+             [(0, 2, 12, "late file: all after it are late")], [(2, 0, 1, "new partition")]]
+    seen = []
+    for drop in drops:
+        rows(*drop).write.mode("append").parquet(source)
+        S.run_windowed_concat(spark, source, out, ckpt)
+        new = spark.read.parquet(f"{out}/window-out/batch={len(seen)}").orderBy("partition", "offset").collect()
+        seen.append([(r.partition, r.offset, r.key[-2:].hex(), r.value and r.value.decode()) for r in new])
+    assert seen[0] == [(0, 5, "0000", "c"), (1, 0, "0000", "c x")]
+    assert seen[1] == [(0, 6, "0000", "c d x"), (1, 1, "4e20", "y")]
+    assert seen[2] == [(None, None, "0000", "x"), (0, 2, "2710", "late file: all after it are late")]
+    assert seen[3] == [(2, 0, "0000", "x new partition")]
+
+
 def test_topic_copy_restart_neither_skips_nor_repeats(spark, sf001, work):
     chunks = stage_in_chunks(spark, sf001, work, "copy-in", 3, ["partition", "offset"])
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
