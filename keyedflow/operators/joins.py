@@ -7,118 +7,87 @@ In batch, comparing all records of a key would be quadratic for a hot key,
 so both sides are cut into time buckets of the bound's width. A match is
 always in the same or a neighbouring bucket, so the right side is copied
 into its three candidate buckets and joined on ``(key, bucket)``; each pair
-is found exactly once, because the left record has exactly one bucket. A
-single copy that finds no partner does not make its record unmatched; only
-a record none of whose copies matched is.
+is found exactly once, because the left record has exactly one bucket.
+One left outer join gives the pairs and the unmatched left records; the outer
+form adds an anti-join of the right records with the left ones' times. No
+clustering is asked for before the joins, so adaptive execution can cut a hot
+bucket into pieces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import format_joined
 from keyedflow.operators.ordering import floor_div
 
 SIDE_COLS = ("partition", "offset", "ts", "key", "value")
-KEY_COLS = ("key", "bucket")
 
 
-def _side(df: DataFrame, prefix: str, bound_ms: int, spread: bool) -> DataFrame:
-    """One side, bucketed by time, deduped and clustered by (key, bucket).
+def _side(df: DataFrame, prefix: str, bound_ms: int, spread: bool, cols: tuple[str, ...] = SIDE_COLS) -> DataFrame:
+    """One side with its time buckets, redelivered copies removed.
 
     With ``spread`` each record is copied into the buckets a partner can be
-    in (its own and both neighbours). Redelivered copies are removed by a
-    distinct that aggregates map-side before the clustering exchange, so a
+    in (its own and both neighbours). The distinct aggregates map-side, so a
     record with very many copies cannot overload one task.
     """
-    ms = F.unix_millis("ts")
+    present = df.filter(F.col("key").isNotNull() & F.col("ts").isNotNull())
+    out = present.select(*[F.col(c).alias(prefix + c) for c in cols], F.unix_millis("ts").alias(prefix + "ms")).distinct()
+    ms = F.col(prefix + "ms")
     bucket = floor_div(ms, bound_ms) if bound_ms > 0 else ms
     if spread and bound_ms > 0:
         bucket = F.explode(F.array(bucket - 1, bucket, bucket + 1))
-    # Stating the not-null facts up front keeps the optimizer from inferring
-    # them differently in each consumer of the join, so all consumers share
-    # this side's exchange instead of shuffling it again.
-    present = df.filter(F.col("key").isNotNull() & F.col("ts").isNotNull())
-    out = present.select(*[F.col(c).alias(prefix + c) for c in SIDE_COLS], ms.alias(prefix + "ms"),
-                         bucket.alias(prefix + "bucket"))
-    out = out.filter(F.col(prefix + "ms").isNotNull() & F.col(prefix + "bucket").isNotNull())
-    return out.distinct().repartition(prefix + "key", prefix + "bucket")
+    return out.withColumn(prefix + "bucket", bucket)
 
 
-def copies_per_record(bound_ms: int) -> int:
-    """How many bucket copies :func:`_side` makes of a spread record."""
-    return 3 if bound_ms > 0 else 1
+def _match(bound_ms: int) -> Column:
+    return ((F.col("l_key") == F.col("r_key")) & (F.col("l_bucket") == F.col("r_bucket"))
+            & (F.abs(F.col("l_ms") - F.col("r_ms")) <= F.lit(bound_ms)))
 
 
-def windowed_join_parts(left: DataFrame, right: DataFrame, bound_ms: int) -> dict[str, DataFrame]:
-    """Matched pairs and the unmatched records of each side.
+def _joined(rows: DataFrame, *first: Column) -> DataFrame:
+    """The output layout: both values as text, the greater time and both positions; a missing side is null."""
+    return rows.select(
+        *first, F.coalesce("l_key", "r_key").alias("key"), format_joined("l_value", "r_value").alias("value"),
+        F.greatest("l_ts", "r_ts").alias("ts"),
+        F.col("l_partition").alias("left_partition"), F.col("l_offset").alias("left_offset"),
+        F.col("r_partition").alias("right_partition"), F.col("r_offset").alias("right_offset"))
 
-    ``left`` and ``right`` hold records (``partition, offset, ts, key,
-    value``) with nulls removed; redelivered copies may remain. One full
-    outer join on (key, bucket) with the time condition yields every pair
-    once (a left record has one bucket) and every unmatched left record once.
-    A right record is unmatched when all of its bucket copies came back
-    unmatched, which a small aggregation over the unmatched copies decides.
-    Returns ``pairs``, ``left_only`` and ``right_only`` in the output layout
-    of :func:`windowed_join`.
-    """
+
+def _with_left(left: DataFrame, right: DataFrame, bound_ms: int, how: str) -> DataFrame:
     if bound_ms < 0:
         raise ValueError("bound must not be negative")
-    l_side = _side(left, "l_", bound_ms, spread=False)
-    r_side = _side(right, "r_", bound_ms, spread=True)
-    cond = ((F.col("l_key") == F.col("r_key")) & (F.col("l_bucket") == F.col("r_bucket"))
-            & (F.abs(F.col("l_ms") - F.col("r_ms")) <= F.lit(bound_ms)))
-    joined = l_side.join(r_side, cond, "full_outer")
+    return _side(left, "l_", bound_ms, spread=False).join(_side(right, "r_", bound_ms, spread=True), _match(bound_ms), how)
 
-    with_left = joined.filter(F.col("l_key").isNotNull())
-    pairs = with_left.filter(F.col("r_key").isNotNull()).select(
-        F.col("l_key").alias("key"),
-        format_joined("l_value", "r_value").alias("value"),
-        F.greatest("l_ts", "r_ts").alias("ts"),
-        F.col("l_partition").alias("left_partition"), F.col("l_offset").alias("left_offset"),
-        F.col("r_partition").alias("right_partition"), F.col("r_offset").alias("right_offset"))
-    left_only = with_left.filter(F.col("r_key").isNull()).select(
-        F.col("l_key").alias("key"),
-        format_joined("l_value", F.lit(None).cast("string")).alias("value"),
-        F.col("l_ts").alias("ts"),
-        F.col("l_partition").alias("left_partition"), F.col("l_offset").alias("left_offset"),
-        F.lit(None).cast("int").alias("right_partition"), F.lit(None).cast("bigint").alias("right_offset"))
-
-    unmatched_copies = joined.filter(F.col("l_key").isNull()) \
-        .groupBy("r_partition", "r_offset", "r_ts", "r_key", "r_value").agg(F.count(F.lit(1)).alias("_copies"))
-    right_only = unmatched_copies.filter(F.col("_copies") == copies_per_record(bound_ms)).select(
-        F.col("r_key").alias("key"),
-        format_joined(F.lit(None).cast("string"), "r_value").alias("value"),
-        F.col("r_ts").alias("ts"),
-        F.lit(None).cast("int").alias("left_partition"), F.lit(None).cast("bigint").alias("left_offset"),
-        F.col("r_partition").alias("right_partition"), F.col("r_offset").alias("right_offset"))
-    return {"pairs": pairs, "left_only": left_only, "right_only": right_only}
+
+def _right_only(left: DataFrame, right: DataFrame, bound_ms: int) -> DataFrame:
+    """Right records without a partner, with empty left columns. Of the left side only keys and times are needed."""
+    times = _side(left, "l_", bound_ms, spread=True, cols=("key",))
+    alone = _side(right, "r_", bound_ms, spread=False).join(times, _match(bound_ms), "left_anti")
+    return alone.withColumns({f"l_{c}": F.lit(None).cast(left.schema[c].dataType) for c in SIDE_COLS})
 
 
 def windowed_join(left: DataFrame, right: DataFrame, bound_ms: int, how: str = "inner") -> DataFrame:
-    """Inner, left or outer time-bounded join of two record streams."""
-    parts = windowed_join_parts(left, right, bound_ms)
-    if how == "inner":
-        return parts["pairs"]
-    if how == "left":
-        return parts["pairs"].unionByName(parts["left_only"])
-    if how == "outer":
-        return parts["pairs"].unionByName(parts["left_only"]).unionByName(parts["right_only"])
-    raise ValueError(f"unknown join type {how!r}")
+    """Inner, left or outer time-bounded join of two record streams.
+
+    ``left`` and ``right`` hold records (``partition, offset, ts, key, value``) without null values; redelivered copies may
+    remain. Returns ``key, value, ts, left_partition, left_offset, right_partition, right_offset``.
+    """
+    if how not in ("inner", "left", "outer"):
+        raise ValueError(f"unknown join type {how!r}")
+    joined = _joined(_with_left(left, right, bound_ms, "inner" if how == "inner" else "left"))
+    return joined.unionByName(_joined(_right_only(left, right, bound_ms))) if how == "outer" else joined
 
 
 def all_join_types(left: DataFrame, right: DataFrame, bound_ms: int) -> DataFrame:
     """Inner, left and outer results at once, tagged by ``join_type``.
 
-    Each part is computed once and fanned out by exploding a literal list of
-    the join types it belongs to, instead of running three joins.
+    Every row of the one join is repeated for the join types it belongs to.
     """
-    parts = windowed_join_parts(left, right, bound_ms)
-
-    def tag(df: DataFrame, types: list[str]) -> DataFrame:
-        return df.select(F.explode(F.array(*[F.lit(t) for t in types])).alias("join_type"), "*")
+    def types(*names: str) -> Column:
+        return F.array(*map(F.lit, names))
 
-    return (tag(parts["pairs"], ["inner", "left", "outer"])
-            .unionByName(tag(parts["left_only"], ["left", "outer"]))
-            .unionByName(tag(parts["right_only"], ["outer"])))
+    kinds = F.when(F.col("r_key").isNull(), types("left", "outer")).otherwise(types("inner", "left", "outer"))
+    return _joined(_with_left(left, right, bound_ms, "left"), F.explode(kinds).alias("join_type")) \
+        .unionByName(_joined(_right_only(left, right, bound_ms), F.lit("outer").alias("join_type")))

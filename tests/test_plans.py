@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.plans import aggregations, codecs, consumers, joining, stateless, windowing
 
@@ -49,7 +52,27 @@ def test_partition_summary_reads_no_text(spark, sf001):
     assert "IsNull" in plan or "isnull" in plan
 
 
-def test_stream_joins_read_each_side_once(spark, sf001):
-    # the three consumers of the full outer join share each side's exchange
-    plan = executed_plan(joining.stream_joins(spark, sf001))
-    assert plan.count("FileScan") == 2
+def test_stream_joins_join_once(spark, sf001):
+    plan = executed_plan(joining.stream_joins(spark, sf001)).split("== Final Plan ==")[-1]
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 2 and sum("LeftAnti" in line for line in joins) == 1
+
+
+def test_a_hot_join_bucket_is_cut_into_pieces(spark):
+    from keyedflow.operators.joins import all_join_types
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        records = spark.range(0, 24_000, 1, 12).select(
+            F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_millis(F.lit(1_000_000)).alias("ts"),
+            F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("k"), "id")).alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+        joined = all_join_types(records, records.where("offset < 8"), 1000)
+        counts = Counter(r.join_type for r in joined.collect())
+        assert counts["inner"] == 12_000 * 4 + 4 and counts["left"] == counts["outer"] == counts["inner"] + 12_000 - 4
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
