@@ -128,7 +128,7 @@ def main(argv=None) -> None:
         stateless.write_keyed_lines(stateless.export_keyed_lines(spark, args.source), args.out)
     elif args.job == "ingest-lines":
         from keyedflow.plans import console
-        console.write_ingested(console.ingest_keyed_lines(spark, args.source), args.out, args.reject)
+        console.write_ingested(console.parsed_lines(spark, args.source), args.out, args.reject)
     elif args.job == "decode":
         from keyedflow.plans import codecs
         decoded = codecs.decode_typed(codecs.raw_records(spark, args.source), codecs.topic_formats(spark, args.source))

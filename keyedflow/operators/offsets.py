@@ -5,7 +5,8 @@ commit of a group and partition is the one with the greatest commit time
 (ties: greater offset). It is valid when it lies between the partition's
 first offset and its end (last offset plus one); otherwise the group starts
 from the earliest record, as a consumer with ``auto.offset.reset=earliest``
-would.
+would. Commits that a job saved itself carry a ``sequence`` number, which
+counts before the time: clocks and copied commit tables can't overrule them.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ def partition_bounds(records: DataFrame) -> DataFrame:
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
-    """Latest commit per group, topic and partition."""
-    order = F.struct("commit_ts", "committed_offset")
+    """Latest commit per group, topic and partition; ``sequence`` may be missing."""
+    order = F.struct(*[c for c in ("sequence", "commit_ts", "committed_offset") if c in commits.columns])
     return commits.groupBy("group_id", "topic", "partition").agg(
         F.max_by("committed_offset", order).alias("latest_commit"))
 

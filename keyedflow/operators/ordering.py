@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyedflow.session import checkpoint_root
+
 DEFAULT_BLOCK = 1 << 20
 BLOCK_COL = "_block"
 
@@ -107,3 +109,27 @@ def sequence_numbers(df: DataFrame, group_cols: Sequence[str], order_col: str, o
     joined = local.join(prefix, [*group_cols, *blocks_by], "left")
     return joined.withColumn(out_col, (F.col("_local_n") + F.col("_before_n")).cast("bigint")).drop(
         "_local_n", "_before_n")
+
+
+def range_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], out_col: str,
+                  size_col: str | None = None) -> DataFrame:
+    """Numbers the rows of each group 0, 1, 2, ... in any order; ``size_col``, if given, gets the group's size.
+
+    For orders that no block number follows. Rows are dealt to tasks by range, so a large group
+    is numbered by many tasks, and a small table of one row per group and range holds how many rows come
+    earlier. The numbered rows are checkpointed, because a range depends on a sample of the rows. Groups must not be null;
+    rows that are equal in ``order_cols`` get numbers in no fixed order.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = (df.repartitionByRange(*group_cols, *order_cols).sortWithinPartitions(*group_cols, *order_cols)
+            .withColumn("_row", F.monotonically_increasing_id())  # the task's number in the upper bits
+            .withColumn("_range", F.shiftright("_row", 33)).checkpoint())
+    ranges = rows.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_start"))
+    group_w = Window.partitionBy(*group_cols)
+    shifts = ranges.select(
+        *group_cols, "_range", F.sum("_n").over(group_w).alias("_size"),
+        (F.sum("_n").over(group_w.orderBy("_range")) - F.col("_n") - F.col("_start")).alias("_shift"))
+    numbered = rows.join(shifts, [*group_cols, "_range"]).withColumn(out_col, F.col("_row") + F.col("_shift"))
+    if size_col:
+        numbered = numbered.withColumn(size_col, F.col("_size"))
+    return numbered.drop("_row", "_range", "_size", "_shift")

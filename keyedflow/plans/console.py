@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators.ordering import BLOCK_COL, sequence_numbers, with_block
-from keyedflow.sources.console import parse_keyed_lines
+from keyedflow.sources.console import KEY_SEPARATOR, parse_keyed_lines
 from keyedflow.sources.topics import read_table
 
 LINES_SCHEMA = "file string, line_no bigint, topic string, line string"
 
 
+def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every console line with its parts."""
+    return parse_keyed_lines(read_table(spark, data_dir, "console_lines", LINES_SCHEMA))
+
+
 def ingest_keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each console line split at its first colon, or rejected without one."""
-    lines = read_table(spark, data_dir, "console_lines", LINES_SCHEMA)
-    return parse_keyed_lines(lines).select("file", "line_no", "topic", "accepted", "key", "value")
+    return parsed_lines(spark, data_dir).select("file", "line_no", "topic", "accepted", "key", "value")
 
 
 def place_lines(accepted: DataFrame, n_partitions: int = 3, end_offsets: DataFrame | None = None) -> DataFrame:
@@ -38,17 +42,19 @@ def place_lines(accepted: DataFrame, n_partitions: int = 3, end_offsets: DataFra
 
 
 def write_ingested(parsed: DataFrame, topics_dir: str, reject_dir: str, n_partitions: int = 3) -> None:
-    """Appends accepted lines as records of their topics and rejected lines to a reject table.
+    """Appends accepted lines as records of their topics and rejected lines, with a reason, to a reject table.
 
-    Offsets continue after the records already in ``topics_dir``.
+    ``parsed`` is as :func:`parsed_lines` returns it. Offsets continue after the records already in ``topics_dir``; the
+    records' time is that of the ingest.
     """
     from keyedflow.plans.outbox import existing_end_offsets
 
     spark = parsed.sparkSession
     placed = place_lines(parsed.filter("accepted"), n_partitions, existing_end_offsets(spark, topics_dir))
-    placed.select("topic", "partition", "offset", "key", "value", "file", "line_no") \
+    placed.select("topic", "partition", "offset", F.current_timestamp().alias("ts"), "key", "value", "file", "line_no") \
         .write.mode("append").partitionBy("topic").parquet(topics_dir)
-    parsed.filter(~F.col("accepted")).select("file", "line_no", "topic") \
+    reason = F.when(F.col("line").isNull(), "no text").otherwise(f"no {KEY_SEPARATOR!r} in the line")
+    parsed.filter(~F.coalesce("accepted", F.lit(False))).select("file", "line_no", "topic", "line", reason.alias("error")) \
         .write.mode("append").parquet(reject_dir)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators import offsets as O
 from keyedflow.operators.ordering import BLOCK_COL, cluster_by_block, running_max, with_block
-from keyedflow.session import checkpoint_root
+from keyedflow.session import checkpoint_root, scratch_dir
 from keyedflow.sources.topics import distinct_records, read_table, read_topics
 
 COMMITS_SCHEMA = "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp"
@@ -96,25 +96,37 @@ FROM t GROUP BY 1, 2
 """
 
 
+SAVED_COMMITS_SCHEMA = f"{COMMITS_SCHEMA}, sequence bigint"
+
+
 def consume_and_commit(spark: SparkSession, data_dir: str, commits_dir: str) -> DataFrame:
     """Reads each group's uncommitted records and saves its new committed offsets.
 
-    Commits already saved in ``commits_dir`` count alongside the stored
-    commit table, so a second run without new records returns nothing. The
+    Commits saved in ``commits_dir`` are numbered by run and replace those of the stored
+    commit table, whatever their times, so a second run without new records returns nothing. The
     consumed records are checkpointed (into ``spark.checkpoint.dir``) before
     the commits are derived from them, so both see the same rows.
     """
     checkpoint_root(spark)
-    commits = commits_table(spark, data_dir)
+    commits, run = commits_table(spark, data_dir).withColumn("sequence", F.lit(0).cast("bigint")), 1
     if path_exists(spark, commits_dir):
-        commits = commits.unionByName(spark.read.schema(COMMITS_SCHEMA).parquet(commits_dir))
+        saved = spark.read.schema(SAVED_COMMITS_SCHEMA).parquet(commits_dir)
+        commits = commits.unionByName(saved)
+        run = (saved.agg(F.max("sequence")).first()[0] or 0) + 1
     consumed = O.uncommitted_records(read_topics(spark, data_dir), positions(spark, data_dir, commits)).distinct().checkpoint()
-    O.next_commits(consumed).withColumn("commit_ts", F.current_timestamp()) \
-        .select("group_id", "topic", "partition", "committed_offset", "commit_ts") \
-        .write.mode("append").parquet(commits_dir)
+    O.next_commits(consumed).select(
+        "group_id", "topic", "partition", "committed_offset", F.current_timestamp().alias("commit_ts"),
+        F.lit(run).cast("bigint").alias("sequence")).write.mode("append").parquet(commits_dir)
     return consumed
 
 
+def consume_committed_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each group reads when it consumes again right after it saved its commits: nothing."""
+    commits_dir = scratch_dir(spark, "commits")
+    consume_and_commit(spark, data_dir, commits_dir)
+    return consume_and_commit(spark, data_dir, commits_dir).select("group_id", "topic", "partition", "offset", "ts", "key", "value")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists on the path's file system."""
     jvm = spark.sparkContext._jvm

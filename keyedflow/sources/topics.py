@@ -17,6 +17,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Declared schemas of the stored topic tables.
 STRING_TOPIC_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, key string, value string"
@@ -33,14 +34,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """Reads a Parquet table; with ``schema`` the rows must match that schema."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(data_dir, name))
-    if schema is not None:
-        df = df.select(*[f.name for f in df.schema.fields])
-    return df
+    """Reads a Parquet table; with ``schema``, its columns. A stored column that is missing or of another type is an error."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    if schema is None:
+        return df
+    stored, declared = dict(df.dtypes), StructType.fromDDL(schema)
+    wrong = [f"{f.name} is {stored.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+             for f in declared if stored.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"table {name} doesn't match its declared schema: {'; '.join(wrong)}")
+    return df.select(*declared.names)
 
 
 def read_topics(
@@ -92,13 +95,3 @@ def non_null_records(df: DataFrame, *cols: str) -> DataFrame:
 def epoch_ms(ts_col: str = "ts"):
     """Record time in epoch milliseconds."""
     return F.unix_millis(F.col(ts_col))
-
-
-def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Appends records to a topic folder (Parquet, record layout columns)."""
-    df.write.mode(mode).parquet(path)
-
-
-def event_time(ts_col: str = "ts"):
-    """Record time truncated to whole milliseconds, the resolution of topic timestamps."""
-    return F.timestamp_millis(F.unix_millis(F.col(ts_col)))
