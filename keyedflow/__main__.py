@@ -53,10 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     o = job("outbox", "publish outbox requests with keyed partitioning")
     o.add_argument("--reject", required=True)
     o.add_argument("--partitions", type=int, default=3)
-    pp = job("people-publish", "validate and encode staged people as Avro")
+    pp = job("people-publish", "publish staged people as Avro behind the people topic, each once")
     pp.add_argument("--reject", required=True)
-    pi = job("people-ingest", "decode the Avro people topic")
-    pi.add_argument("--reject", required=True)
+    pi = job("people-ingest", "decode an Avro people topic into people, JSON lines and rejects", stream=True)
+    pi.add_argument("--registry", required=True, help="data folder with the table registry_schemas")
     job("people-upsert", "merge the people topic into the keyed people table at --out")
     job("counts-upsert", "merge the count changelog topic into the keyed table at --out")
     job("dedupe", "write the distinct records of the string topics")
@@ -110,10 +110,10 @@ def main(argv=None) -> None:
         outbox.publish_to_folders(spark, args.source, args.out, args.reject, args.partitions)
     elif args.job == "people-publish":
         from keyedflow.plans import people
-        people.write_published(people.people_publish(spark, args.source), args.out, args.reject)
+        people.publish_people(spark, args.source, args.out, args.reject)
     elif args.job == "people-ingest":
         from keyedflow.plans import people
-        people.write_ingested(people.ingested_people(spark, args.source), args.out, args.reject)
+        S.run_people_ingest(spark, args.source, people.registry(spark, args.registry), args.out, args.checkpoint, **stream)
     elif args.job == "people-upsert":
         from keyedflow.plans import people
         people.upsert_people(spark, args.source, args.out)

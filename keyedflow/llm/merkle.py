@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.columns import fold, read_documents
+from keyedflow.operators.ordering import range_numbers
 from keyedflow.session import checkpoint_root, ship_to_executors
 
 #: Children of a node.
@@ -26,7 +27,6 @@ FAN_OUT = 8
 #: Levels that one block spans.
 BLOCK_LEVELS = 4
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-ROW_NUMBER_BITS = 33
 
 
 def digest(text: str) -> str:
@@ -40,25 +40,10 @@ def leaf_digest(fields: Iterable[Column]) -> Column:
 
 
 def place_leaves(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Adds ``place``, a leaf's number in its ``tree`` from 0 in the given order, and ``height``, the tree's levels above it.
-
-    Rows are dealt to tasks by range, so that a large tree is numbered by many tasks; a small table
-    holds how many leaves of a tree lie in earlier ranges.
-    """
-    part = F.shiftright("__row", ROW_NUMBER_BITS)
-    rows = (
-        leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-        .withColumn("__row", F.monotonically_increasing_id()).withColumn("__part", part).checkpoint())
-    ranges = rows.groupBy("tree", "__part").agg(F.count("*").alias("n"), F.min("__row").alias("start"))
-    earlier = F.expr("sum(n) OVER (PARTITION BY tree ORDER BY __part) - n")
-    height = F.expr("sum(n) OVER (PARTITION BY tree)")
-    offsets = ranges.select(
-        F.col("tree").alias("__tree"), F.col("__part").alias("__of"), (earlier - F.col("start")).alias("__shift"), height.alias("__size"))
+    """Adds ``place``, a leaf's number in its ``tree`` from 0 in the given order, and ``height``, the tree's levels above it."""
+    placed = range_numbers(leaves, ["tree"], order, "place", "__size")
     levels = sum((F.when(F.col("__size") > FAN_OUT ** k, 1).otherwise(0) for k in range(21)), F.lit(0))
-    return (
-        rows.join(offsets, (F.col("tree") == F.col("__tree")) & (F.col("__part") == F.col("__of")))
-        .withColumn("place", F.col("__row") + F.col("__shift")).withColumn("height", levels)
-        .drop("__row", "__part", "__tree", "__of", "__shift", "__size"))
+    return placed.withColumn("height", levels).drop("__size")
 
 
 def with_block(nodes: DataFrame) -> DataFrame:

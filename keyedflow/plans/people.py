@@ -3,7 +3,7 @@
 People are staged as loosely typed rows, validated, encoded as Avro with
 the newest registered schema and published keyed by id. Readers resolve
 each record's writer schema from its framing (registry id or fingerprint)
-and read it with the newest schema, so older records gain defaulted fields.
+and read it with version 2, so older records gain defaulted fields.
 
 The schema registry has one row per schema version: it is small however
 much data flows. Only the reader schema text, one
@@ -19,7 +19,9 @@ from keyedflow.functions import avro
 from keyedflow.functions.text import json_object
 from keyedflow.operators.aggregates import latest_by_key
 from keyedflow.operators.conform import conform_records
-from keyedflow.session import ship_to_executors
+from keyedflow.operators.ordering import range_numbers
+from keyedflow.plans.consumers import path_exists
+from keyedflow.session import scratch_dir, ship_to_executors
 from keyedflow.sources.topics import AVRO_TOPIC_SCHEMA, distinct_records, read_table, read_topics
 
 REGISTRY_SCHEMA = "schema_id int, subject string, version int, schema_json string"
@@ -28,6 +30,7 @@ PERSON_ROWS_SCHEMA = ("row_id bigint, id string, first_name string, last_name st
 PEOPLE_SUBJECT = "people-value"
 PEOPLE_TOPIC = "people"
 PUBLISHED_VERSION = 2
+PARTITIONS = 3
 PERSON_FIELDS = ("id", "first_name", "last_name", "email", "twitter")
 
 
@@ -93,19 +96,48 @@ def encode_people(validated: DataFrame, schema_id: int, framing: str = "registry
         "error", "loaded_ts")
 
 
-def people_publish(spark: SparkSession, data_dir: str, framing: str = "registry") -> DataFrame:
+def encoded_people(spark: SparkSession, data_dir: str, framing: str = "registry") -> DataFrame:
     """Validated staged people encoded with version 2 of the people schema."""
     rows = distinct_records(read_table(spark, data_dir, "person_rows", PERSON_ROWS_SCHEMA), ["row_id"])
     schema_id, schema_json = subject_schema(registry(spark, data_dir), PEOPLE_SUBJECT, PUBLISHED_VERSION)
-    encoded = encode_people(validate_people(rows, schema_json), schema_id, framing,
-                            avro.fingerprint_hex(schema_json))
-    return encoded.select("row_id", "accepted", "key", "value", "error")
+    return encode_people(validate_people(rows, schema_json), schema_id, framing, avro.fingerprint_hex(schema_json))
+
+
+def people_publish(spark: SparkSession, data_dir: str, framing: str = "registry") -> DataFrame:
+    """What publishing makes of every staged person: key and value, or the reason for rejecting the row."""
+    return encoded_people(spark, data_dir, framing).select("row_id", "accepted", "key", "value", "error")
+
+
+def place_people(accepted: DataFrame, existing: DataFrame, n_partitions: int = PARTITIONS) -> DataFrame:
+    """Accepted people as records of the topic, behind its ``existing`` ones.
+
+    Equal keys share a partition. Offsets continue after those of the partition, in order of staging time, then row. All get one
+    time, just after the newest existing record, so that a key's newest record is its last staged one.
+    """
+    ends = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+    newest = existing.agg(F.max(F.unix_millis("ts"))).first()[0]
+    now = F.current_timestamp() if newest is None else F.timestamp_millis(F.lit(newest + 1))
+    placed = accepted.withColumn("partition", F.pmod(F.hash("key"), F.lit(n_partitions)).cast("int"))
+    return range_numbers(placed, ["partition"], ["loaded_ts", "row_id"], "_seq").join(ends, "partition", "left").select(
+        F.lit(PEOPLE_TOPIC).alias("topic"), "partition", (F.coalesce("_end", F.lit(0)) + F.col("_seq")).alias("offset"),
+        now.alias("ts"), "key", "value", "row_id")
+
 
+def _behind(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """The rows whose ``row_id`` isn't in a folder yet."""
+    return rows.join(spark.read.parquet(folder).select("row_id").distinct(), "row_id", "left_anti") if path_exists(spark, folder) else rows
 
-def write_published(published: DataFrame, topic_dir: str, reject_dir: str) -> None:
-    """Appends accepted people to the topic and rejected rows to a reject table."""
-    published.filter("accepted").select("key", "value").write.mode("append").parquet(topic_dir)
-    published.filter(~F.col("accepted")).select("row_id", "error").write.mode("append").parquet(reject_dir)
+
+def publish_people(spark: SparkSession, data_dir: str, topic_dir: str, reject_dir: str) -> None:
+    """Publishes the staged people that weren't published before, behind all records of the people topic.
+
+    The topic is the stored one and what earlier runs wrote to ``topic_dir``. Published records and rejected rows keep their
+    ``row_id``, which is how a rerun knows them.
+    """
+    existing = people_topic(spark, data_dir, topic_dir).select("partition", "offset", "ts")
+    encoded = encoded_people(spark, data_dir)
+    _behind(spark, reject_dir, encoded.where("not accepted")).select("row_id", "error").write.mode("append").parquet(reject_dir)
+    place_people(_behind(spark, topic_dir, encoded.where("accepted")), existing).write.mode("append").parquet(topic_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -150,15 +182,31 @@ def decode_people(payloads: DataFrame, reg: DataFrame, reader_json: str) -> Data
         *fields, error.alias("error"))
 
 
-def ingested_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    payloads = distinct_records(read_topics(spark, data_dir, None, table="person_payloads", schema=AVRO_TOPIC_SCHEMA))
+def people_topic(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """The records of the people topic: the stored ones and, if there are any, those published to ``topic_dir``.
+
+    ``published`` tells them apart.
+    """
+    stored = distinct_records(read_topics(spark, data_dir, None, table="person_payloads", schema=AVRO_TOPIC_SCHEMA)) \
+        .withColumn("published", F.lit(False))
+    if topic_dir is None or not path_exists(spark, topic_dir):
+        return stored
+    published = spark.read.parquet(topic_dir).drop("row_id").withColumn("published", F.lit(True))
+    return stored.unionByName(published)
+
+
+def decoded_topic(spark: SparkSession, data_dir: str, topic: DataFrame) -> DataFrame:
+    """Records of the people topic, read with version 2 of the schema."""
     reg = registry(spark, data_dir)
-    _, reader_json = subject_schema(reg, PEOPLE_SUBJECT)
-    return decode_people(payloads, reg, reader_json)
+    return decode_people(topic, reg, subject_schema(reg, PEOPLE_SUBJECT, PUBLISHED_VERSION)[1])
+
+
+def ingested_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decoded_topic(spark, data_dir, people_topic(spark, data_dir))
 
 
 def people_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every people record decoded and read with the newest schema."""
+    """Every people record decoded and read with version 2 of the schema."""
     return ingested_people(spark, data_dir).select(
         "partition", "offset", "ts", "key", "ok", "schema_id", *PERSON_FIELDS)
 
@@ -174,21 +222,49 @@ def people_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok.select("partition", "offset", person_json().alias("json"))
 
 
+def current_people(ingested: DataFrame, *cols: str) -> DataFrame:
+    """The latest record per key that isn't a deletion; ``cols`` are kept beside the fields and the time."""
+    known = ingested.filter(F.col("key").isNotNull() & F.col("ok"))
+    latest = latest_by_key(known, ["key"], ["ts", "partition", "offset"], ["deleted", "ts", *PERSON_FIELDS, *cols])
+    return latest.filter(~F.col("deleted")).select("key", *PERSON_FIELDS, F.col("ts").alias("updated_ts"), *cols)
+
+
 def people_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current people table: latest record per key, deletions applied."""
-    ing = ingested_people(spark, data_dir).filter(F.col("key").isNotNull() & F.col("ok"))
-    latest = latest_by_key(ing, ["key"], ["ts", "partition", "offset"], ["deleted", "ts", *PERSON_FIELDS])
-    return latest.filter(~F.col("deleted")).select("key", *PERSON_FIELDS, F.col("ts").alias("updated_ts"))
-
-
-def write_ingested(ingested: DataFrame, out_dir: str, reject_dir: str) -> None:
-    """Writes decoded people, their JSON lines, and undecodable records with the error."""
-    good = ingested.filter(F.col("ok") & ~F.col("deleted"))
-    good.select("partition", "offset", "ts", "key", "schema_id", *PERSON_FIELDS) \
-        .write.mode("append").parquet(f"{out_dir.rstrip('/')}/people")
-    good.select(person_json().alias("json")).write.mode("append").text(f"{out_dir.rstrip('/')}/json")
-    ingested.filter(~F.col("ok")).select("partition", "offset", "ts", "key", "value", "error") \
-        .write.mode("append").parquet(reject_dir)
+    return current_people(ingested_people(spark, data_dir))
+
+
+def refresh_people(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Publishes staged people, reads the whole topic back and returns the current people.
+
+    Writes under ``out_dir``: ``topic`` and ``rejected`` (see :func:`publish_people`), and the stored records that
+    can't be decoded, each once, with the reason (``undecodable``). ``published`` says whether a person came from the staged rows.
+    """
+    out_dir = out_dir.rstrip("/")
+    publish_people(spark, data_dir, f"{out_dir}/topic", f"{out_dir}/rejected")
+    ingested = decoded_topic(spark, data_dir, people_topic(spark, data_dir, f"{out_dir}/topic"))
+    broken, known = ingested.where("not ok").select("partition", "offset", "ts", "key", "value", "error"), f"{out_dir}/undecodable"
+    if path_exists(spark, known):
+        broken = broken.join(spark.read.parquet(known).select("partition", "offset"), ["partition", "offset"], "left_anti")
+    broken.write.mode("append").parquet(known)
+    return current_people(ingested, "published")
+
+
+def people_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current people after all staged ones were published behind the topic's records."""
+    return refresh_people(spark, data_dir, scratch_dir(spark, "people")).select("key", *PERSON_FIELDS, "published")
+
+
+def upgrade_people(ingested: DataFrame, schema_id: int) -> DataFrame:
+    """Every decodable record with its value in the newest form: registry framing and version 2. Deletions stay."""
+    value = F.when(~F.col("deleted"), avro.registry_frame(F.lit(schema_id), avro_person_body()))
+    return ingested.where("ok").select("partition", "offset", "ts", "key", value.alias("value"))
+
+
+def people_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people topic rewritten so that no record needs version 1 of the schema."""
+    schema_id, _ = subject_schema(registry(spark, data_dir), PEOPLE_SUBJECT, PUBLISHED_VERSION)
+    return upgrade_people(ingested_people(spark, data_dir), schema_id)
 
 
 def upsert_people(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
