@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators import offsets as O
 from keyedflow.operators.ordering import BLOCK_COL, cluster_by_block, running_max, with_block
-from keyedflow.session import checkpoint_root, scratch_dir
+from keyedflow.session import checkpoint_root, path_exists, scratch_dir
 from keyedflow.sources.topics import distinct_records, read_table, read_topics
 
 COMMITS_SCHEMA = "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp"
@@ -127,13 +127,6 @@ def consume_committed_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return consume_and_commit(spark, data_dir, commits_dir).select("group_id", "topic", "partition", "offset", "ts", "key", "value")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists on the path's file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and key: how many partitions hold the key's records, and how many records.
 

@@ -77,7 +77,7 @@ def outbox_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def existing_end_offsets(spark: SparkSession, topics_dir: str) -> DataFrame | None:
     """Where each topic partition already written under ``topics_dir`` continues."""
-    from keyedflow.plans.consumers import path_exists
+    from keyedflow.session import path_exists
 
     if not path_exists(spark, topics_dir):
         return None

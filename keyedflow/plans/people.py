@@ -20,8 +20,7 @@ from keyedflow.functions.text import json_object
 from keyedflow.operators.aggregates import latest_by_key
 from keyedflow.operators.conform import conform_records
 from keyedflow.operators.ordering import range_numbers
-from keyedflow.plans.consumers import path_exists
-from keyedflow.session import scratch_dir, ship_to_executors
+from keyedflow.session import path_exists, scratch_dir, ship_to_executors
 from keyedflow.sources.topics import AVRO_TOPIC_SCHEMA, distinct_records, read_table, read_topics
 
 REGISTRY_SCHEMA = "schema_id int, subject string, version int, schema_json string"

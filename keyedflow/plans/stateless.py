@@ -7,13 +7,18 @@ one scan, one dedupe exchange and code-generated projections.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import format_record, keyed_line, lower, reverse_code_points, upper
 from keyedflow.operators import transforms as T
+from keyedflow.session import scratch_dir
 from keyedflow.sources.topics import INT_KEY_TOPIC_SCHEMA, distinct_records, read_topics
 
+log = logging.getLogger(__name__)
+
 STATELESS_TOPIC = "stateless-in"
 COPY_TOPIC = "copy-in"
 NUMBERS_TOPIC = "numbers-in"
@@ -105,13 +110,15 @@ def merge_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peek_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routed stream, unchanged, with a pass-through count observed on the way.
+    """The routed stream, unchanged, with the number of records that went through in the log.
 
-    The count is available from the returned DataFrame's observation after
-    it has run (see :func:`keyedflow.operators.transforms.peek_observed`).
+    The count is observed while the records are written, so nothing is read twice.
     """
-    routed, _ = T.peek_observed(stateless_routing(spark, data_dir), "routed")
-    return routed
+    out = scratch_dir(spark, "routed")
+    routed, seen = T.peek_observed(stateless_routing(spark, data_dir), "routed")
+    routed.write.parquet(out)
+    log.info("%d routed records passed through", seen.get["records"])
+    return spark.read.parquet(out)
 
 
 def topic_copy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -339,8 +339,9 @@ def test_sessions_and_windows_of_late_files_are_whole_or_fail(spark, work, run):
         spark.sql(f"select 'window-in' topic, 0 partition, {offset}L offset, timestamp'2024-01-01 {hour}:00:00' ts, 'k' key, 'v' value") \
             .coalesce(1).write.mode("append").parquet(source)
     run(spark, source, f"{work}/out", f"{work}/ckpt", delay="5 hours")
-    with pytest.raises(RuntimeError, match="too late"):
-        run(spark, source, f"{work}/lost", f"{work}/ckpt-lost", delay="1 minute")
+    for _ in range(2):  # a rerun doesn't pass the loss over
+        with pytest.raises(RuntimeError, match="1 records came too late"):
+            run(spark, source, f"{work}/lost", f"{work}/ckpt-lost", delay="1 minute")
 
 
 def test_sessions_command_passes_its_delay(monkeypatch):
@@ -368,3 +369,25 @@ def test_streams_read_a_table_of_part_files(spark, sf0001, work):
     spark.read.parquet(one).repartition(4).write.parquet(f"{parts}/topic_records.parquet")
     for query in (S.topic_copy, S.streaming_key_aggregates):
         assert bag(query(spark, parts).collect()) == bag(query(spark, one).collect()) != {}
+
+
+def test_live_windows_follow_one_watermark(spark, sf001):
+    from keyedflow.streaming.replay import window_stream_watermark
+    records = {(r.partition, r.offset): r for r in spark.read.parquet(os.path.join(sf001, "topic_records.parquet"))
+               .where("topic = 'window-in' and key is not null and value is not null").collect()}
+    arrivals = [r for r in spark.read.parquet(os.path.join(sf001, "arrivals.parquet")).where("topic = 'window-in'").collect()]
+    batches = {}
+    for (partition, offset), r in records.items():
+        came = min((a.batch for a in arrivals if a.partition == partition and a.end_offset > offset), default=1000)
+        batches.setdefault(came, []).append(r)
+    watermark, kept, late = 0, {}, 0
+    for _, batch in sorted(batches.items()):
+        for r in batch:
+            start = int(r.ts.timestamp()) // 10 * 10
+            if start + 10 > watermark:
+                kept.setdefault((r.key, start), []).append((r.partition, r.offset, r.value))
+            else:
+                late += 1
+        watermark = max(watermark, *(r.ts.timestamp() for r in batch))
+    found = {(r.key, int(r.window_start.timestamp())): r.value for r in window_stream_watermark(spark, sf001).collect()}
+    assert late > 0 and found == {w: " ".join(v for _, _, v in sorted(parts)) for w, parts in kept.items()}
