@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm.columns import bind, read_documents, sums_before
+from keyedflow.llm.columns import bind, cut_out, greatest_before, read_documents, sums_before
 
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""" r"([A-Za-z0-9+/_.=-]+)")
 #: Runs long enough to count; a shorter run can't hold a longer match.
@@ -33,7 +33,8 @@ CLASSES = {
 #: High-entropy strings that are no secrets: UUIDs, paths and slugs of plain words, alphabets, documentation examples.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^/?([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}$",
+    # Possessive, since a repeated group that may backtrack fills the stack on long texts.
+    r"^/?(?:[A-Za-z]+[0-9]{0,4}[/_=-]+)++[A-Za-z]*[0-9]{0,4}$",
     r"(?i)abcdefghij|0123456789|qwertyuiop",
     r"(?i)example|placeholder|x{8}",
 )
@@ -78,71 +79,75 @@ def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column
         return F.get(weight, n + 1) - F.get(weight, n)
 
     def slide(codes: Column) -> Column:
-        start = F.struct(
-            F.array_repeat(F.lit(0), len(alphabet) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+        def change(entering: Column, i: Column) -> Column:
+            leaving = F.get(codes, i - window)
 
-        def step(state: Column, i: Column) -> Column:
-            entering = F.get(codes, i)
-            leaving = F.when(i >= window, F.get(codes, i - window)).otherwise(F.lit(-1))
-            up = grown(F.get(state["counts"], entering))
-            down = F.when(leaving >= 0, grown(F.get(state["counts"], leaving) - 1)).otherwise(F.lit(0.0))
-            total = F.when(entering == leaving, state["total"]).otherwise(state["total"] + up - down)
-            counts = F.transform(
-                state["counts"],
-                lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"))
-            entropy = F.when(i >= window - 1, F.lit(math.log2(window)) - total / window).otherwise(F.lit(0.0))
-            return F.struct(
-                counts.alias("counts"), F.coalesce(total, F.lit(0.0)).alias("total"),
-                F.greatest(state["best"], entropy).alias("best"))
+            def within(before: Column) -> Column:
+                def count(code: Column) -> Column:
+                    return F.size(before) - F.size(F.array_remove(before, code))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step)["best"]
+                return F.when(i < window, grown(count(entering))).when(entering == leaving, 0.0).otherwise(
+                    grown(count(entering)) - grown(count(leaving) - 1))
 
-    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(alphabet), c))
-    return F.when(F.length(value) >= window, bind(F.filter(codes, lambda c: c.isNotNull()), slide)).otherwise(F.lit(0.0))
+            return bind(F.slice(codes, F.greatest(F.lit(1), i - window + 1), F.least(i, F.lit(window))), within)
+
+        start = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("total"), F.lit(math.inf).alias("least"))
+        # The entropy is highest where the sum is least; only full windows count.
+        return F.lit(math.log2(window)) - F.aggregate(F.transform(codes, change), start, lambda state, by: F.struct(
+            (state["n"] + 1).alias("n"), (state["total"] + by).alias("total"),
+            F.when(state["n"] >= window - 1, F.least(state["least"], state["total"] + by)).otherwise(state["least"]).alias("least")))["least"] / window
+
+    codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.instr(F.lit(alphabet), c))
+    return F.when(F.length(value) >= window, bind(codes, slide)).otherwise(F.lit(0.0))
 
 
 def _entropy_spans(text: Column) -> Column:
     """Spans of candidate strings with a window of high entropy for their class, unless allow-listed."""
 
-    def secret(s: Column) -> Column:
-        value = F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))
+    def secret(value: Column) -> Column:
         hex_alphabet, hex_bits = CLASSES["hex"]
         other_alphabet, other_bits = CLASSES["base64"]
         return bind(value, lambda v: ~F.coalesce(*[F.when(v.rlike(p), True) for p in ALLOWED], F.lit(False)) & F.when(
             F.lower(v).rlike("^[0-9a-f]+$"), window_entropy(F.lower(v), hex_alphabet) >= hex_bits,
         ).otherwise(window_entropy(v, other_alphabet) >= other_bits))
 
-    return F.filter(_matches(text, CANDIDATE, "entropy"), secret)
+    judged = F.zip_with(
+        _matches(text, CANDIDATE, "entropy"), F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), secret),
+        lambda s, is_secret: F.when(is_secret, s))
+    return F.filter(judged, lambda s: s.isNotNull())
+
+
+def _merged(spans: Column, touching: bool = False) -> Column:
+    """Sorted spans with overlapping ones made one, and those that only touch as well if asked for."""
 
+    def merge(found: Column) -> Column:
+        reached = greatest_before(F.transform(found, lambda s: s["end"]))
+        first = F.filter(
+            F.zip_with(found, reached, lambda s, r: F.struct(s["start"].alias("start"), r.alias("before"))),
+            lambda s: (s["start"] > s["before"]) if touching else (s["start"] >= s["before"]))
+        last = F.array_max(F.transform(found, lambda s: s["end"]))
+        return bind(first, lambda f: F.zip_with(
+            f, F.concat(F.transform(F.slice(f, F.lit(2), F.size(f)), lambda s: s["before"]), F.array(last)),
+            lambda s, end: F.struct(s["start"].alias("start"), end.alias("end"))))
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans with overlapping ones made one."""
-    point = "struct<start:long,end:long>"
+    return bind(spans, lambda found: F.when(F.size(found) > 0, merge(found)).otherwise(F.array().cast("array<struct<start:long,end:long>>")))
 
-    def merge(acc: Column, s: Column) -> Column:
-        last = F.element_at(acc, -1)
-        grown = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
-        return F.when(
-            (F.size(acc) > 0) & (s["start"] < F.try_element_at(acc, F.lit(-1))["end"]),
-            F.concat(F.slice(acc, F.lit(1), F.size(acc) - 1), F.array(grown)),
-        ).otherwise(F.concat(acc, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))))
 
-    return F.aggregate(spans, F.array().cast(f"array<{point}>"), merge)
+def _gaps(merged: Column, length: Column) -> Column:
+    """What lies before, between and behind spans, as spans."""
+    zero = F.array(F.lit(0).cast("long"))
+    return F.zip_with(
+        F.concat(zero, F.transform(merged, lambda m: m["end"])), F.concat(F.transform(merged, lambda m: m["start"]), F.array(length.cast("long"))),
+        lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
 
 def _blanked(text: Column, spans: Column) -> Column:
     """The text behind one more space, with spaces in place of every span; empty if there are no spans."""
-    zero = F.array(F.lit(0).cast("long"))
 
     def blank(merged: Column) -> Column:
-        # Each piece between spans is padded by the length of the span before it.
-        befores = F.concat(zero, F.transform(merged, lambda m: m["start"]))
-        pieces = F.arrays_zip(
-            befores.alias("before"), F.concat(zero, F.transform(merged, lambda m: m["end"])).alias("start"),
-            F.concat(F.transform(merged, lambda m: m["start"]), F.array(F.length(text).cast("long"))).alias("end"))
-        return F.concat(F.lit(" "), F.array_join(F.transform(pieces, lambda p: F.concat(
-            F.repeat(F.lit(" "), (p["start"] - p["before"]).cast("int")),
-            F.substring(text, (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")))), ""))
+        spaces = F.transform(merged, lambda m: F.repeat(F.lit(" "), (m["end"] - m["start"]).cast("int")))
+        return F.concat(F.lit(" "), F.array_join(F.zip_with(
+            cut_out(text, _gaps(merged, F.length(text))), spaces, lambda piece, gap: F.concat(piece, F.coalesce(gap, F.lit("")))), ""))
 
     return F.when(F.size(spans) > 0, bind(_merged(spans), blank)).otherwise(F.lit(""))
 
@@ -150,11 +155,18 @@ def _blanked(text: Column, spans: Column) -> Column:
 def _with_uncovered(spans: Column, more: Column) -> Column:
     """Sorted spans together with those of ``more`` that they don't cover from end to end."""
 
-    def uncovered(e: Column) -> Column:
-        reached = F.aggregate(spans, e["start"], lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at))
-        return reached < e["end"]
+    def rows(found: Column, is_more: bool) -> Column:
+        return F.transform(found, lambda s: F.struct(
+            s["start"].alias("start"), F.lit(is_more).alias("more"), s["end"].alias("end"), (s["rank"] if is_more else F.lit(-1)).alias("rank")))
 
-    return F.array_sort(F.concat(spans, F.filter(more, uncovered)))
+    def uncovered(together: Column) -> Column:
+        # What the spans cover is in pieces apart from each other, so the last one to start reaches furthest.
+        reached = greatest_before(F.transform(together, lambda s: F.when(s["more"], F.lit(-1).cast("long")).otherwise(s["end"])))
+        left = F.filter(F.zip_with(together, reached, lambda s, r: F.when(s["more"] & (r < s["end"]), s)), lambda s: s.isNotNull())
+        return F.transform(left, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
+
+    together = F.array_sort(F.concat(rows(_merged(spans, touching=True), False), rows(more, True)))
+    return F.when(F.size(more) > 0, F.array_sort(F.concat(spans, bind(together, uncovered)))).otherwise(spans)
 
 
 def with_secret_spans(docs: DataFrame, text_col: str = "text", out_col: str = "secret_spans") -> DataFrame:
@@ -167,14 +179,17 @@ def with_secret_spans(docs: DataFrame, text_col: str = "text", out_col: str = "s
     text = F.coalesce(F.col(text_col), F.lit(""))
     based = docs.withColumn(out_col, F.array_sort(F.concat(
         _matches(text, ASSIGNMENT, "assign", 2, MIN_ASSIGNED), _matches(text, ACCESS_KEY, "access"), _matches(text, HEX_RUN, "hex"))))
-    patterns, after = F.col(out_col), (F.length(text) + 1).cast("long")
+    # The length is a column of its own, as it would be counted anew for every span otherwise.
+    patterns, after = F.col(out_col), F.col("__after")
     # One scan reads the text and, behind it, what the patterns leave of it.
-    scanned = based.withColumn("__scanned", F.concat(text, _blanked(text, patterns))).withColumn("__found", _entropy_spans(F.col("__scanned")))
+    scanned = (
+        based.withColumn("__after", (F.length(text) + 1).cast("long")).withColumn("__scanned", F.concat(text, _blanked(text, patterns)))
+        .withColumn("__found", _entropy_spans(F.col("__scanned"))))
     whole = F.filter("__found", lambda s: s["start"] < after)
     rest = F.transform(F.filter("__found", lambda s: s["start"] >= after), lambda s: F.struct(
         (s["start"] - after).alias("start"), s["rank"].alias("rank"), (s["end"] - after).alias("end")))
-    spans = bind(_with_uncovered(patterns, whole), lambda found: _with_uncovered(found, rest))
-    return scanned.withColumn(out_col, spans).drop("__scanned", "__found")
+    return scanned.withColumn(out_col, _with_uncovered(patterns, whole)).withColumn(out_col, _with_uncovered(F.col(out_col), rest)) \
+        .drop("__scanned", "__found", "__after")
 
 
 def span_text(spans: Column) -> Column:
@@ -186,13 +201,8 @@ def span_text(spans: Column) -> Column:
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span replaced by a mark; overlapping spans share one."""
 
-    def cut(merged: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(merged, lambda m: m["end"]))
-        ends = F.concat(F.transform(merged, lambda m: m["start"]), F.array(F.length(text).cast("long")))
-        return F.array_join(F.zip_with(
-            starts, ends, lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))), mark)
-
-    return F.when(F.size(spans) > 0, bind(_merged(spans), cut)).otherwise(text)
+    pieces = bind(_merged(spans), lambda merged: cut_out(text, _gaps(merged, F.length(text))))
+    return F.when(F.size(spans) > 0, F.array_join(pieces, mark)).otherwise(text)
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
