@@ -183,10 +183,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     signed = docs.mapInArrow(_signatures, "doc_id long, size long, d0 long, d1 long, " + ", ".join(f"{k} long" for k in keys)).checkpoint()
     classes = signed.where("size > 0").groupBy("size", "d0", "d1", *keys).agg(F.min("doc_id").alias("id")).checkpoint()
 
-    keyed = classes.select("id", F.posexplode(F.array(*keys)).alias("key", "value"))
-    leaders = keyed.groupBy("key", "value").agg(F.min("id").alias("leader")).select(
-        F.col("key").alias("__key"), (F.col("value") + F.lit(0)).alias("__value"), "leader")
-    led = keyed.join(leaders, (F.col("key") == F.col("__key")) & (F.col("value") == F.col("__value")))
+    keyed = classes.select("id", "size", F.posexplode(F.array(*keys)).alias("key", "value"))
+    leaders = keyed.groupBy("key", "value").agg(F.min(F.struct("id", "size")).alias("first")).select(
+        F.col("key").alias("__key"), (F.col("value") + F.lit(0)).alias("__value"), F.col("first.id").alias("leader"), F.col("first.size").alias("led_size"))
+    # Sets whose sizes differ too much can't be similar, so theirs need not be moved.
+    led = keyed.join(leaders, (F.col("key") == F.col("__key")) & (F.col("value") == F.col("__value"))).where(
+        F.least("size", "led_size") * 100 >= F.greatest("size", "led_size") * THRESHOLD)
     stars = _linked(led.where("leader != id").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), docs).checkpoint()
 
     def grouped(links: DataFrame) -> DataFrame:
