@@ -12,6 +12,9 @@ One left outer join gives the pairs and the unmatched left records; the outer
 form adds an anti-join of the right records with the left ones' times. No
 clustering is asked for before the joins, so adaptive execution can cut a hot
 bucket into pieces.
+
+:func:`table_join` has no bound: it treats the right stream as a table and looks
+up what a key held at the left record's time.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import format_joined
-from keyedflow.operators.ordering import floor_div
+from keyedflow.operators.ordering import cluster_by_block, floor_div, running_max
 
 SIDE_COLS = ("partition", "offset", "ts", "key", "value")
 
@@ -91,3 +94,23 @@ def all_join_types(left: DataFrame, right: DataFrame, bound_ms: int) -> DataFram
     kinds = F.when(F.col("r_key").isNull(), types("left", "outer")).otherwise(types("inner", "left", "outer"))
     return _joined(_with_left(left, right, bound_ms, "left"), F.explode(kinds).alias("join_type")) \
         .unionByName(_joined(_right_only(left, right, bound_ms), F.lit("outer").alias("join_type")))
+
+
+def table_join(left: DataFrame, right: DataFrame, span_ms: int = 10_000) -> DataFrame:
+    """Every left record with the right record that was its key's newest one at that time.
+
+    Both sides hold ``partition, offset, ts, key, value`` with keys that aren't null; redelivered copies may remain. The newest
+    right record is that with the greatest time up to the left one's, then partition, then offset, however old it is.
+    A right record with a null value deletes its key, so nothing matches. Adds ``right_ts, right_partition, right_offset, right_value``.
+
+    Both sides are read as one log per key in order of time. It is cut into spans of ``span_ms``, so a hot key
+    is handled by many tasks; each span starts from the newest right record of all spans before it.
+    """
+    log = left.select(*SIDE_COLS, F.lit(True).alias("_left")).union(right.select(*SIDE_COLS, F.lit(False).alias("_left")))
+    held = F.struct("ts", "partition", "offset", "value")
+    clustered = cluster_by_block(log.withColumn("_ms", F.unix_millis("ts")), ["key"], "_ms", span_ms)
+    # At equal times the right record comes first, so that the left one sees it.
+    ordered = clustered.withColumns({"_at": F.struct("ts", "_left"), "_right": F.when(~F.col("_left"), held)})
+    matched = running_max(ordered, ["key"], "_at", "_right", "_match").where("_left")
+    match = F.when(F.col("_match.value").isNotNull(), F.col("_match"))
+    return matched.select(*SIDE_COLS, *[match[c].alias(f"right_{c}") for c in ("ts", "partition", "offset", "value")])

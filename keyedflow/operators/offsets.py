@@ -11,9 +11,13 @@ counts before the time: clocks and copied commit tables can't overrule them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyedflow.operators.ordering import range_numbers
+
 
 def partition_bounds(records: DataFrame) -> DataFrame:
     """``topic, partition, start_offset, end_offset`` per topic partition.
@@ -75,3 +79,17 @@ def next_commits(consumed: DataFrame) -> DataFrame:
     """New committed offsets: greatest offset read plus one, per group and partition."""
     return consumed.groupBy("group_id", "topic", "partition").agg(
         (F.max("offset") + 1).alias("committed_offset"))
+
+
+def placed_behind(rows: DataFrame, existing: DataFrame, order_cols: Sequence[str], n_partitions: int) -> DataFrame:
+    """Gives keyed rows a ``partition``, ``offset`` and ``ts`` behind the ``existing`` records of their topic.
+
+    Equal keys share a partition. Offsets continue after those of the partition, in order of ``order_cols``. All rows get one
+    time, a millisecond after the newest existing record.
+    """
+    ends = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+    newest = existing.agg(F.max(F.unix_millis("ts"))).first()[0]
+    now = F.current_timestamp() if newest is None else F.timestamp_millis(F.lit(newest + 1))
+    placed = rows.withColumn("partition", F.pmod(F.hash("key"), F.lit(n_partitions)).cast("int"))
+    return range_numbers(placed, ["partition"], order_cols, "_seq").join(ends, "partition", "left").withColumns(
+        {"offset": F.coalesce("_end", F.lit(0)) + F.col("_seq"), "ts": now}).drop("_end", "_seq")

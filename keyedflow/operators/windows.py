@@ -88,6 +88,18 @@ def window_concat(kept: DataFrame, order_cols: Sequence[str] = ("partition", "of
     return agg.select("key", *_window_bounds(), "value")
 
 
+def window_corrections(windowed: DataFrame, order_cols: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Per key and window that lost late records: how many, the value without them and the value with them.
+
+    ``windowed`` holds kept and late records with their ``late`` flag. ``live_value`` is null when all records were late.
+    """
+    values = windowed.withColumn("_kept", F.when(~F.col("late"), F.col("value")))
+    agg = values.groupBy("key", "window_start_ms", "window_end_ms").agg(
+        F.count_if("late").alias("n_late"), ordered_join("_kept", list(order_cols)).alias("live_value"),
+        ordered_join("value", list(order_cols)).alias("value"))
+    return agg.where("n_late > 0").select("key", *_window_bounds(), "n_late", "live_value", "value")
+
+
 def window_count(kept: DataFrame) -> DataFrame:
     """Per key and window: record count and UTF-16 character total."""
     agg = kept.groupBy("key", "window_start_ms", "window_end_ms").agg(

@@ -1,10 +1,12 @@
-"""Five-minute joins of the ``join-left`` and ``join-right`` topics."""
+"""Joins of the ``join-left`` and ``join-right`` topics: within five minutes, and of a stream with a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.operators.joins import all_join_types, windowed_join
+from keyedflow.functions.text import format_joined
+from keyedflow.operators.joins import all_join_types, table_join, windowed_join
+from keyedflow.session import scratch_dir
 from keyedflow.sources.topics import non_null_records, read_topics
 
 LEFT_TOPIC = "join-left"
@@ -40,6 +42,36 @@ def write_join_topics(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     joined.write.mode("append").partitionBy("join_type").parquet(out_dir)
 
 
+def enriched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left records as records of an output topic, with the value that the right topic held for their key."""
+    right = non_null_records(read_topics(spark, data_dir, [RIGHT_TOPIC]), "key")
+    return table_join(join_side(spark, data_dir, LEFT_TOPIC), right).select(
+        "partition", "offset", "ts", "key", format_joined("value", "right_value").alias("value"),
+        "right_ts", "right_partition", "right_offset")
+
+
+def stream_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The left topic enriched from the right one as a table, read back from the output topic it was written to."""
+    out = scratch_dir(spark, "enriched")
+    enriched_records(spark, data_dir).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# Equivalent SQL (DuckDB dialect) for the join with a table.
+STREAM_TABLE_JOIN_SQL = """
+WITH l AS (SELECT DISTINCT "partition", "offset", ts, key, value FROM topic_records
+           WHERE topic = 'join-left' AND key IS NOT NULL AND value IS NOT NULL),
+r AS (SELECT DISTINCT "partition", "offset", ts, key, value FROM topic_records
+      WHERE topic = 'join-right' AND key IS NOT NULL),
+m AS (SELECT l.*, r.ts AS rt, r."partition" AS rp, r."offset" AS ro, r.value AS rv,
+             row_number() OVER (PARTITION BY l."partition", l."offset" ORDER BY r.ts DESC NULLS LAST, rp DESC, ro DESC) AS n
+      FROM l LEFT JOIN r ON r.key = l.key AND r.ts <= l.ts)
+SELECT "partition", "offset", ts, key, 'left=' || value || ', right=' || coalesce(rv, 'null') AS value,
+       CASE WHEN rv IS NOT NULL THEN rt END AS right_ts, CASE WHEN rv IS NOT NULL THEN rp END AS right_partition,
+       CASE WHEN rv IS NOT NULL THEN ro END AS right_offset
+FROM m WHERE n = 1
+"""
+
 # Equivalent SQL (DuckDB dialect) for the five-minute joins: every pair within
 # the bound, then the unmatched records of each side.
 STREAM_JOINS_SQL = """

@@ -19,8 +19,10 @@ from keyedflow.functions import avro
 from keyedflow.functions.text import json_object
 from keyedflow.operators.aggregates import latest_by_key
 from keyedflow.operators.conform import conform_records
-from keyedflow.operators.ordering import range_numbers
-from keyedflow.session import path_exists, scratch_dir, ship_to_executors
+from keyedflow.operators.history import version_history
+from keyedflow.operators.offsets import placed_behind
+from keyedflow.operators.upsert import read_snapshot, upsert, versions
+from keyedflow.session import checkpoint_root, path_exists, scratch_dir, ship_to_executors
 from keyedflow.sources.topics import AVRO_TOPIC_SCHEMA, distinct_records, read_table, read_topics
 
 REGISTRY_SCHEMA = "schema_id int, subject string, version int, schema_json string"
@@ -113,13 +115,8 @@ def place_people(accepted: DataFrame, existing: DataFrame, n_partitions: int = P
     Equal keys share a partition. Offsets continue after those of the partition, in order of staging time, then row. All get one
     time, just after the newest existing record, so that a key's newest record is its last staged one.
     """
-    ends = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-    newest = existing.agg(F.max(F.unix_millis("ts"))).first()[0]
-    now = F.current_timestamp() if newest is None else F.timestamp_millis(F.lit(newest + 1))
-    placed = accepted.withColumn("partition", F.pmod(F.hash("key"), F.lit(n_partitions)).cast("int"))
-    return range_numbers(placed, ["partition"], ["loaded_ts", "row_id"], "_seq").join(ends, "partition", "left").select(
-        F.lit(PEOPLE_TOPIC).alias("topic"), "partition", (F.coalesce("_end", F.lit(0)) + F.col("_seq")).alias("offset"),
-        now.alias("ts"), "key", "value", "row_id")
+    return placed_behind(accepted, existing, ["loaded_ts", "row_id"], n_partitions).select(
+        F.lit(PEOPLE_TOPIC).alias("topic"), "partition", "offset", "ts", "key", "value", "row_id")
 
 
 def _behind(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
@@ -268,8 +265,33 @@ def people_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_people(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
     """Merges the decoded people topic into a keyed people table; returns its current rows."""
-    from keyedflow.operators.upsert import read_snapshot, upsert
-
     ing = ingested_people(spark, data_dir).filter(F.col("key").isNotNull() & F.col("ok"))
     upsert(spark, table_dir, ing, ["key"], ["ts", "partition", "offset"], list(PERSON_FIELDS))
     return read_snapshot(spark, table_dir).select("key", *PERSON_FIELDS, F.col("ts").alias("updated_ts"))
+
+
+def write_people_history(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Brings the history table up to date with the people topic and returns its rows.
+
+    Only versions that are new, ended or gone since the last run are merged, so a run over the same records leaves the
+    table as it is. A record that arrives late may split or remove versions written before.
+    """
+    checkpoint_root(spark)
+    known = ingested_people(spark, data_dir).where("key is not null and ok")
+    history = version_history(known, PERSON_FIELDS).checkpoint()
+    written, version, parts = read_snapshot(spark, table_dir), ["key", "valid_from"], ["valid_to", *PERSON_FIELDS]
+    changed = history.withColumn("deleted", F.lit(False))
+    if written is not None:
+        written = written.select(history.columns)
+        gone = written.join(history, version, "left_anti").withColumn("deleted", F.lit(True))
+        changed = history.exceptAll(written).withColumn("deleted", F.lit(False)).union(gone).checkpoint()
+        if changed.isEmpty():
+            return written
+    revision = F.lit(len(versions(spark, table_dir, unfinished=True))).alias("revision")
+    upsert(spark, table_dir, changed.select("*", revision), version, ["revision"], parts)
+    return read_snapshot(spark, table_dir).select(history.columns)
+
+
+def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each person's data with the time from which and until which it held."""
+    return write_people_history(spark, data_dir, scratch_dir(spark, "people-history"))

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.binary import utf8_bytes, windowed_key_bytes
 from keyedflow.operators import windows as W
-from keyedflow.sources.topics import distinct_records, non_null_records, read_topics
+from keyedflow.operators.offsets import placed_behind
+from keyedflow.session import path_exists, scratch_dir
+from keyedflow.sources.topics import RAW_TOPIC_SCHEMA, distinct_records, non_null_records, read_topics
 
 WINDOW_TOPIC = "window-in"
+OUTPUT_TOPIC = "window-out"
+OUTPUT_PARTITIONS = 3
 WINDOW_MS = 10_000
 HOP_MS = 5_000
 GAPPED_EVERY_MS = 12_000
@@ -91,6 +95,30 @@ def encode_windowed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_windowed(windowed_concat(spark, data_dir))
 
 
+def publish_corrections(spark: SparkSession, data_dir: str, corrections: DataFrame, topic_dir: str) -> None:
+    """Appends corrected values to the windowed output topic, behind its stored records and those already in ``topic_dir``.
+
+    A correction that ``topic_dir`` holds already isn't appended again.
+    """
+    rows = encode_windowed(corrections).drop("window_start")
+    existing = read_topics(spark, data_dir, [OUTPUT_TOPIC], table="raw_topic_bytes", schema=RAW_TOPIC_SCHEMA)
+    if path_exists(spark, topic_dir):
+        published = spark.read.parquet(topic_dir)
+        rows = rows.join(published, ["key", "value"], "left_anti")
+        existing = existing.unionByName(published)
+    placed_behind(rows, existing, ["key"], OUTPUT_PARTITIONS).select(
+        F.lit(OUTPUT_TOPIC).alias("topic"), "partition", "offset", "ts", "key", "value").write.mode("append").parquet(topic_dir)
+
+
+def window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows that lost late records, with their live and their full value; the full ones are published."""
+    out = scratch_dir(spark, "corrections")
+    W.window_corrections(windowed(spark, data_dir)).write.parquet(f"{out}/windows")
+    corrections = spark.read.parquet(f"{out}/windows")
+    publish_corrections(spark, data_dir, corrections, f"{out}/topic")
+    return corrections
+
+
 # Equivalent SQL (DuckDB dialect) for the windowed jobs. The shared prefix
 # computes each record's stream time: the greatest ts so far in its partition.
 _TIMED_WINDOW_RECORDS_SQL = """
@@ -139,6 +167,16 @@ FROM (SELECT *, ms - (ms % 10000) AS ws FROM t) w
 WHERE ws + 10000 <= stream_ms
 """
 
+WINDOW_CORRECTIONS_SQL = _TIMED_WINDOW_RECORDS_SQL + """
+SELECT key, to_timestamp(0) + to_milliseconds(ws) AS window_start,
+       to_timestamp(0) + to_milliseconds(ws + 10000) AS window_end,
+       count(*) FILTER (WHERE ws + 10000 <= stream_ms) AS n_late,
+       string_agg(value, ' ' ORDER BY "partition", "offset") FILTER (WHERE ws + 10000 > stream_ms) AS live_value,
+       string_agg(value, ' ' ORDER BY "partition", "offset") AS value
+FROM (SELECT *, ms - (ms % 10000) AS ws FROM t) w
+GROUP BY key, ws HAVING n_late > 0
+"""
+
 HOPPING_CONCAT_SQL = _TIMED_WINDOW_RECORDS_SQL + """
 SELECT key, to_timestamp(0) + to_milliseconds(ws) AS window_start,
        to_timestamp(0) + to_milliseconds(ws + 10000) AS window_end,

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from keyedflow.plans import aggregations, console, consumers, joining, stateless, windowing
+from keyedflow.plans import aggregations, compaction, console, consumers, joining, monitoring, stateless, windowing
 from tests.helpers import bag
 
 TABLES = ["topic_records", "numbered_records", "raw_topic_bytes", "topic_formats", "registry_schemas",
@@ -32,6 +32,10 @@ CASES = [
     (windowing.sliding_windows, windowing.SLIDING_WINDOWS_SQL),
     (windowing.session_windows, windowing.SESSION_WINDOWS_SQL),
     (joining.stream_joins, joining.STREAM_JOINS_SQL),
+    (joining.stream_table_join, joining.STREAM_TABLE_JOIN_SQL),
+    (windowing.window_corrections, windowing.WINDOW_CORRECTIONS_SQL),
+    (monitoring.hourly_active_keys, monitoring.HOURLY_ACTIVE_KEYS_SQL),
+    (compaction.topic_compact, compaction.TOPIC_COMPACT_SQL),
     (consumers.consumer_lag, consumers.CONSUMER_LAG_SQL),
     (consumers.consume_uncommitted, consumers.CONSUME_UNCOMMITTED_SQL),
     (consumers.topic_partition_summary, consumers.TOPIC_PARTITION_SUMMARY_SQL),
