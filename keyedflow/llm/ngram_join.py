@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.columns import read_documents
@@ -92,30 +92,50 @@ def _marked(marks: np.ndarray, spots: np.ndarray) -> np.ndarray:
     return (marks[spots >> 5] >> (spots & 31).astype(np.uint32)) & 1 == 1
 
 
+def _packed_texts(docs: DataFrame, marks: Broadcast[np.ndarray]) -> DataFrame:
+    """The marked documents (id, packed) with their texts compressed, which takes about a third of the room of their sets."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.filter(pa.array(_marked(marks.value, batch.column("spot").to_numpy())))
+            packed = [pa.compress((t.as_py() or "").encode(), "zstd", asbytes=True) for t in rows.column("text")]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(packed, pa.binary())], names=["id", "packed"])
+
+    return docs.select("doc_id", "text", _spot("doc_id")).mapInArrow(pack, "id long, packed binary")
+
+
+def _packed_sets(packed: pa.Array) -> list[np.ndarray]:
+    """The n-gram sets of compressed texts."""
+    return list(shingle_sets([pa.input_stream(pa.BufferReader(t.as_buffer()), compression="zstd").read().decode() for t in packed], WIDTH))
+
+
+def _spot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(MARK_BITS)).alias("spot")
+
+
+def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of the pairs (a, b) with texts whose sets are similar enough."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            rows = batch.slice(at, 256)
+            # Neighbouring pairs often share a text.
+            texts = pa.concat_arrays([rows.column("text_a"), rows.column("text_b")]).dictionary_encode()
+            sets, which = _packed_sets(texts.dictionary), texts.indices.to_numpy().reshape(2, -1).T
+            both = [(len(np.intersect1d(sets[a], sets[b], assume_unique=True)), len(sets[a]) + len(sets[b])) for a, b in which]
+            yield rows.select(["a", "b"]).filter(pa.array([n * 100 >= (total - n) * THRESHOLD for n, total in both], pa.bool_()))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, by their whole sets.
+    """The pairs (a, b) whose sets are similar enough, by their whole texts.
 
-    Only documents marked as part of a pair have their sets computed and moved.
+    Only the texts of documents marked as part of a pair are moved.
     """
     pairs = pairs.checkpoint()
-    spot = F.pmod(F.xxhash64("id"), F.lit(MARK_BITS)).alias("spot")
-    marks = _marks(pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).select(spot))
-
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(_marked(marks.value, batch.column("spot").to_numpy())))
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                grams = [g.view(np.int64) for g in shingle_sets(rows.column("text").to_pylist(), WIDTH)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(grams, pa.list_(pa.int64()))], names=["id", "grams"])
-
-    grams = docs.withColumnRenamed("doc_id", "id").select(F.col("id").alias("doc_id"), "text", spot).mapInArrow(sets, "id long, grams array<long>")
+    texts = _packed_texts(docs, _marks(pairs.select(_spot("a")).union(pairs.select(_spot("b")))))
     return (
-        pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("__a")), "a")
-        .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("__b")), "b")
-        .withColumn("__both", F.size(F.array_intersect("__a", "__b")))
-        .where(F.col("__both") * 100 >= (F.size("__a") + F.size("__b") - F.col("__both")) * THRESHOLD)
-        .select("a", "b"))
+        pairs.join(texts.select(F.col("id").alias("a"), F.col("packed").alias("text_a")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("packed").alias("text_b")), "b")
+        .select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"))
 
 
 def _lists(docs: DataFrame, counts: Broadcast[np.ndarray], marks: Broadcast[np.ndarray] | None = None) -> DataFrame:
