@@ -138,11 +138,15 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         .select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"))
 
 
-def _lists(docs: DataFrame, counts: Broadcast[np.ndarray], marks: Broadcast[np.ndarray] | None = None) -> DataFrame:
-    """The index: each set under its rarest n-grams, with its size and the n-gram's place in its order; only marked n-grams, if given."""
+def _lists(docs: DataFrame, counts: Broadcast[np.ndarray], listed: Broadcast[np.ndarray], marks: Broadcast[np.ndarray] | None = None) -> DataFrame:
+    """The index: each ``listed`` document's set under its rarest n-grams, with its size and the n-gram's place in its order.
+
+    With ``marks``, only marked n-grams.
+    """
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(_marked(listed.value, batch.column("spot").to_numpy())))
             ids = iter(batch.column("doc_id").to_pylist())
             for at in range(0, batch.num_rows, 256):
                 parts = [np.zeros((4, 0), np.int64)]
@@ -153,7 +157,7 @@ def _lists(docs: DataFrame, counts: Broadcast[np.ndarray], marks: Broadcast[np.n
                     parts.append(rows if marks is None else rows[:, _marked(marks.value, first & (MARK_BITS - 1))])
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], names=["gram", "id", "size", "place"])
 
-    return docs.select("doc_id", "text").mapInArrow(index, "gram long, id long, size long, place long")
+    return docs.select("doc_id", "text", _spot("doc_id")).mapInArrow(index, "gram long, id long, size long, place long")
 
 
 def _candidates(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -162,12 +166,13 @@ def _candidates(docs: DataFrame, members: DataFrame) -> DataFrame:
     ``members`` has every document's class and the group of classes connected so far (member, id, group).
     """
     counts = docs.sparkSession.sparkContext.broadcast(_gram_counts(docs))
-    shared = _lists(docs, counts).groupBy("gram").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select(
-        F.col("gram").alias("__gram")).checkpoint()
+    # Of equal sets only the first is listed.
+    first = members.where("member = id").select("id", "group")
+    firsts = _marks(first.select(_spot("id")))
+    shared = _lists(docs, counts, firsts).groupBy("gram").count().where("count > 1").select(F.col("gram").alias("__gram")).checkpoint()
     marks = _marks(shared.select(F.col("__gram").bitwiseAND(F.lit(MARK_BITS - 1)).alias("spot")))
     listed = (
-        _lists(docs, counts, marks).join(shared, F.col("gram") == F.col("__gram")).drop("__gram")
-        .withColumnRenamed("id", "member").join(members, "member").drop("member").distinct()).checkpoint()
+        _lists(docs, counts, firsts, marks).join(shared, F.col("gram") == F.col("__gram")).drop("__gram").join(first, "id")).checkpoint()
     # Every pair of different groups has a member outside the list's largest group.
     largest = (
         listed.groupBy("gram", "group").count().groupBy("gram")
