@@ -1,20 +1,21 @@
 """A word n-gram model as a weighted backoff automaton, trained and applied at the size of the corpus.
 
-States are n-grams that occur often; a state's arcs lead to the words that often follow it. Where a state
-has no arc for the next word, its failure arc leads, at a cost, to the state without the first word, down to
-the single words. Every text is read once from left to right; each place's state comes from the places
-before it, which numpy follows for many places at a time. Words are known by 64-bit hashes.
+States are n-grams; a state's arcs lead to the words that follow it at least LEAST times in the training texts. Where a
+state has no arc for the next word, its failure arc leads, at a cost, to the state without the first word, down to the
+single words. A place's log probability is a sum over the word and the longer n-grams that end there: each adds what
+its arc gains over the way through the failure arc, and what failing from its own state costs. So these weights form a
+table that grows with the corpus. Frequent n-grams are looked up in a broadcast part of it, all others are joined.
+Words and n-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.llm.columns import fold, read_documents
@@ -22,10 +23,12 @@ from keyedflow.llm.shingles import mix, text_blocks, word_hashes
 from keyedflow.session import checkpoint_root, ship_to_executors
 
 ORDER = 3
-#: A word with this share of all words has its weight in a broadcast table, which so has the inverse as bound.
-MIN_WORD_SHARE = 1 / 131_072
-#: Likewise for the longer n-grams that become states and arcs.
-MIN_NGRAM_SHARE = 1 / 32_768
+#: An n-gram is an arc from this number of occurrences on, whatever the size of the corpus.
+LEAST = 3
+#: An n-gram with this share of all words has its weight in a broadcast table, which so has a bounded size.
+BROADCAST_SHARE = 1 / 2_097_152
+#: Bits that tell which n-grams can't be arcs. The fuller they are, the more n-grams are looked up in vain.
+FILTER_BITS = 1 << 27
 #: Stands for the end of a text among the hashed words.
 TEXT_END = np.uint64(3)
 #: Hashes counted together before they go to the shuffle.
@@ -34,16 +37,6 @@ PENDING = 4_000_000
 Counted = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-@dataclass
-class Arcs:
-    """n-grams of one length, sorted by hash, with what an arc gives and what its failing costs."""
-
-    grams: np.ndarray
-    gains: np.ndarray
-    contexts: np.ndarray
-    failures: np.ndarray
-
-
 def find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each wanted value, and whether it is there."""
     if not len(sorted_values):
@@ -58,66 +51,122 @@ def closed_words(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], TEXT_END), np.repeat(np.arange(len(block)), np.diff(first) + 1)
 
 
-def longer(grams: np.ndarray, words: np.ndarray, texts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """From the n-grams ending at each place, those one word longer, and whether they lie within one text.
+def joined(suffixes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams from those of their parts without the first and without the last word."""
+    return mix(suffixes * np.uint64(3) + contexts)
 
-    An n-gram's hash takes its words from the last to the first, so that a shorter one at the same place begins it.
-    """
-    out = np.zeros(len(grams), np.uint64)
-    out[length - 1:] = mix(grams[length - 1:] * np.uint64(3) + words[:len(words) - length + 1])
-    inside = np.zeros(len(grams), bool)
+
+def before(grams: np.ndarray) -> np.ndarray:
+    """The n-gram that ends one place earlier."""
+    return np.concatenate([np.zeros(1, np.uint64), grams[:-1]])
+
+
+def within(texts: np.ndarray, length: int) -> np.ndarray:
+    """Whether the n-gram of a length that ends at each place lies within one text."""
+    inside = np.zeros(len(texts), bool)
     inside[length - 1:] = texts[length - 1:] == texts[:len(texts) - length + 1]
-    return out, inside
+    return inside
+
+
+def maybe(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """False for n-grams that are surely not among those that :func:`_filter` took."""
+    at = grams & np.uint64(FILTER_BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _counted(kept: list[np.ndarray], length: int) -> Counted:
-    """Counts n-grams of a length in training texts; those with a rarer part can't be frequent and are left out."""
+def _filter(grams: DataFrame) -> np.ndarray:
+    at = F.col("gram").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    parts = grams.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, held in zip(parts.column("part").to_pylist(), parts.column("bits")):
+        held = np.frombuffer(held.as_buffer(), np.uint8)
+        bits[(part - 1) * len(held):part * len(held)] = held
+    return bits
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts words in training texts; those of other texts count 0."""
 
     def unique(pending: list[np.ndarray]) -> pa.RecordBatch:
-        rows = np.concatenate(pending, axis=1)
-        _, at, which = np.unique(rows[0], return_index=True, return_inverse=True)
-        counts = np.bincount(which, rows[2].astype(np.float64), len(at)).astype(np.int64)
+        words, which = np.unique(np.concatenate([p[0] for p in pending]), return_inverse=True)
+        counts = np.bincount(which, np.concatenate([p[1] for p in pending]), len(words)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["gram", "n"])
+
+    pending, size = [], 0
+    for words, _, trained in _places(batches):
+        pending.append((words, trained))
+        size += len(words)
+        if size >= PENDING:
+            yield unique(pending)
+            pending, size = [], 0
+    if pending:
+        yield unique(pending)
+
+
+def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For every place of a block of texts its word, its text and whether the text is for training."""
+    for batch in batches:
+        trained, done = np.array(batch.column("train").to_pylist(), dtype=bool), 0
+        for block in text_blocks(batch.column("text").to_pylist()):
+            words, texts = closed_words(block)
+            yield words, texts, trained[done:done + len(block)][texts]
+            done += len(block)
+
+
+def _count_grams(length: int, shorter: Callable[[], np.ndarray]) -> Counted:
+    """Counts n-grams of a length in training texts; those with a part that is too rare can't be frequent and are left out."""
+
+    def unique(pending: list[np.ndarray]) -> pa.RecordBatch:
+        suffixes, contexts = np.concatenate(pending, axis=1)
+        _, at, counts = np.unique(joined(suffixes, contexts), return_index=True, return_counts=True)
+        order = np.argsort(contexts[at])  # equal neighbours compress well
+        at, counts = at[order], counts[order]
         return pa.RecordBatch.from_arrays(
-            [pa.array(rows[0, at].view(np.int64)), pa.array(rows[1, at].view(np.int64)), pa.array(counts)], names=["gram", "context", "n"])
+            [pa.array(suffixes[at].view(np.int64)), pa.array(contexts[at].view(np.int64)), pa.array(counts)], names=["suffix", "context", "n"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [np.zeros((3, 0), np.uint64)], 0
-        for batch in batches:
-            trained = iter(batch.column("train").to_pylist())
-            for block in text_blocks(batch.column("text").to_pylist()):
-                words, texts = closed_words(block)
-                weights = np.array([next(trained) for _ in block], dtype=np.uint64)[texts]
-                grams, contexts, use = words, np.zeros(len(words), np.uint64), np.ones(len(words), bool)
-                if length > 1:
-                    use = weights == 1
-                for n in range(2, length + 1):
-                    part = find(kept[n - 2], grams.view(np.int64))[1]
-                    contexts = np.concatenate([[np.uint64(0)], grams[:-1]])
-                    grams, inside = longer(grams, words, texts, n)
-                    use &= inside & part & np.concatenate([[False], part[:-1]])
-                pending.append(np.stack([grams[use], contexts[use], weights[use]]))
-                size += int(use.sum())
-                if size >= PENDING:
-                    yield unique(pending)
-                    pending, size = [np.zeros((3, 0), np.uint64)], 0
-        yield unique(pending)
+        pending, size, bits = [], 0, shorter()
+        for grams, texts, use in _places(batches):
+            for _ in range(2, length):
+                grams = joined(grams, before(grams))
+            part = maybe(bits, grams)
+            use = use & within(texts, length) & part & np.concatenate([[False], part[:-1]])
+            pending.append(np.stack([grams[use], before(grams)[use]]))
+            size += int(use.sum())
+            if size >= PENDING:
+                yield unique(pending)
+                pending, size = [], 0
+        if pending:
+            yield unique(pending)
 
     return count
 
 
-def _count(texts: DataFrame, kept: list[np.ndarray], length: int) -> DataFrame:
-    return texts.mapInArrow(_counted(kept, length), "gram long, context long, n long").groupBy("gram", "context").agg(F.sum("n").alias("n"))
+def _named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = (batch.column(c).to_numpy().view(np.uint64) for c in ("suffix", "context"))
+        yield pa.RecordBatch.from_arrays([pa.array(joined(*parts).view(np.int64)), *batch.columns], names=["gram", *batch.schema.names])
 
 
-def _arcs(grams: pa.Table, shorter: dict[int, int], discount: float) -> Arcs:
-    """The arcs of one length. A state keeps, for failing, what its discounted arcs leave."""
-    order = np.argsort(grams.column("gram").to_numpy())
-    hashes, contexts, counts = (grams.column(c).to_numpy()[order] for c in ("gram", "context", "n"))
-    totals = np.array([shorter[c] for c in contexts.tolist()], dtype=np.float64)
-    gains = (counts - discount) / np.maximum(totals, 1)
-    states, which = np.unique(contexts, return_inverse=True)
-    left = 1 - np.bincount(which, gains, len(states))
-    return Arcs(hashes, gains, states, np.maximum(left, 1e-9))
+def _arcs(texts: DataFrame, shorter: DataFrame, length: int, discount: float) -> tuple[DataFrame, DataFrame]:
+    """The arcs of one length with their chance and what they gain over failing, and the states they leave with the cost of failing.
+
+    ``shorter`` has the n-grams one word shorter that occur at least LEAST times: gram, n and chance, the log10 probability of the last word.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(_filter(shorter))
+    counted = texts.mapInArrow(_count_grams(length, lambda: bits.value), "suffix long, context long, n long") \
+        .groupBy("suffix", "context").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST) \
+        .mapInArrow(_named, "gram long, suffix long, context long, n long")
+    # A state keeps, for failing, what its discounted arcs leave.
+    left = 1 - F.sum((F.col("n") - discount) / F.col("total")).over(Window.partitionBy("context"))
+    leaving = counted.join(shorter.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context") \
+        .withColumn("failure", F.log10(F.greatest(left, F.lit(1e-9))))
+    failing = F.col("failure") + F.col("lower")
+    arcs = leaving.join(shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("lower")), "suffix") \
+        .withColumn("chance", F.log10(F.pow(F.lit(10.0), failing) + (F.col("n") - discount) / F.col("total"))) \
+        .select("gram", "n", "chance", (F.col("chance") - failing).alias("weight"), "context", "total", "failure").checkpoint()
+    states = arcs.groupBy(F.col("context").alias("gram")).agg(F.first("total").alias("n"), F.first("failure").alias("weight"))
+    return arcs, states
 
 
 def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
@@ -132,68 +181,69 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
     ship_to_executors(spark)
     checkpoint_root(spark)
     docs = docs.where("doc_id is not null")
-    texts = docs.select("text", trained_on.cast("int").alias("train"))
-    words = _count(texts, [], 1).select("gram", "n").checkpoint()
+    texts = docs.select("text", F.coalesce(trained_on, F.lit(False)).alias("train"))
+    words = texts.mapInArrow(_count_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
     total, kinds, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
     # What seen words give up is shared by as many unseen ones, so that one of those is never likelier than a word seen once.
     given = discount / 2
-    weight = F.log10(F.when(F.col("n") > 0, F.col("n") - given).otherwise(given) / max(total, 1))
-    weighed = words.withColumn("weight", weight)
-    frequent = weighed.where(F.col("n") >= max(1, total * MIN_WORD_SHARE)).orderBy("gram").toArrow()
-    hashes, counts = frequent.column("gram").to_numpy(), frequent.column("n").to_numpy()
-
-    kept, shorter, automaton = [], dict(zip(hashes.tolist(), counts.tolist())), []
-    least = max(3, total * MIN_NGRAM_SHARE)
-    kept.append(hashes[counts >= least])
+    chance = F.log10(F.when(F.col("n") > 0, F.col("n") - given).otherwise(given) / max(total, 1))
+    nothing = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
+    weights = words.select("gram", "n", (F.col("n") > 0).cast("int").alias("known"), F.log10(F.col("n") + 0.5).alias("base"), chance.alias("weight"))
+    shorter, filters = words.where(F.col("n") >= LEAST).withColumn("chance", chance), []
     for length in range(2, ORDER + 1):
-        grams = _count(texts, kept, length).where(F.col("n") >= least).toArrow()
-        arcs = _arcs(grams, shorter, discount)
-        automaton.append(arcs)
-        kept.append(arcs.grams)
-        shorter = dict(zip(grams.column("gram").to_pylist(), grams.column("n").to_pylist()))
-    table = spark.sparkContext.broadcast((hashes, np.log10(counts + 0.5), frequent.column("weight").to_numpy(), automaton))
+        arcs, states = _arcs(texts, shorter, length, discount)
+        for part in (arcs, states):
+            weights = weights.unionByName(part.select("gram", "n", *nothing, "weight"))
+        filters.append(_filter(arcs))
+        shorter = arcs
+    # An n-gram's rows, as a word or an arc and as a state, have the same count and so are broadcast together.
+    frequent = weights.where(F.col("n") >= max(1, total * BROADCAST_SHARE)).groupBy("gram") \
+        .agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("weight").alias("weight")).orderBy("gram").toArrow()
+    table = spark.sparkContext.broadcast(([frequent.column(c).to_numpy() for c in frequent.column_names], filters))
 
     def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per text with the sums of its frequent words and failures, and one for each other word."""
-        hashes, bases, weights, automaton = table.value
+        """One row per text with the sums of its frequent n-grams, and one for each other n-gram that may have a weight."""
+        (hashes, *values), filters = table.value
         for batch in batches:
             ids, done = batch.column("doc_id").to_numpy(), 0
             for block in text_blocks(batch.column("text").to_pylist()):
-                words, texts = closed_words(block)
+                grams, texts = closed_words(block)
                 size = len(block)
-                at, hit = find(hashes, words.view(np.int64))
-                # A rare word has no arcs; its own weight is added where its count is.
-                chance = np.where(hit, 10 ** weights[at], 1.0) if len(hashes) else np.ones(len(words))
-                grams = words
-                for length, arcs in enumerate(automaton, 2):
-                    before = np.concatenate([[np.uint64(0)], grams[:-1]]).view(np.int64)
-                    grams, inside = longer(grams, words, texts, length)
-                    state, known = find(arcs.contexts, before)
-                    arc, follows = find(arcs.grams, grams.view(np.int64))
-                    known &= inside
-                    if len(arcs.grams):
-                        chance = np.where(known, chance * arcs.failures[state] + np.where(follows, arcs.gains[arc], 0.0), chance)
-                own, rare = ids[done:done + size], words[~hit].view(np.int64)
+                own = ids[done:done + size]
                 done += size
-                sums = [np.bincount(texts, w, size) for w in (hit, np.where(hit, bases[at], 0.0) if len(bases) else hit * 0.0, np.log10(chance))]
-                none = np.zeros(len(rare))
+                sums, rare, owners = np.zeros((3, size)), [], []
+                tokens = np.bincount(texts, minlength=size)
+                for length in range(1, ORDER + 1):
+                    places, looked_up = texts, grams
+                    if length > 1:
+                        grams = joined(grams, before(grams))
+                        use = within(texts, length) & maybe(filters[length - 2], grams)
+                        places, looked_up = texts[use], grams[use]
+                    at, hit = find(hashes, looked_up.view(np.int64))
+                    for summed, value in zip(sums, values):
+                        summed += np.bincount(places[hit], value[at[hit]], size)
+                    rare.append(looked_up[~hit].view(np.int64))
+                    owners.append(own[places[~hit]])
+                none = np.zeros(sum(map(len, rare)))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([own, own[texts[~hit]]])), pa.array(np.concatenate([own, rare])),
-                    pa.array(np.repeat([False, True], [size, len(rare)])),
-                    pa.array(np.concatenate([np.bincount(texts, minlength=size), none]).astype(np.int64)),
+                    pa.array(np.concatenate([own, *owners])), pa.array(np.concatenate([own, *rare])),
+                    pa.array(np.repeat([False, True], [size, len(none)])),
+                    pa.array(np.concatenate([tokens, none]).astype(np.int64)),
                     *(pa.array(np.concatenate([s, none])) for s in sums),
                 ], names=["doc_id", "key", "rare", "tokens", "known", "base", "score"])
 
     parts = docs.select("doc_id", "text").mapInArrow(
         traverse, "doc_id long, key long, rare boolean, tokens long, known double, base double, score double")
-    rest = weighed.select((F.col("gram") + F.lit(0)).alias("__gram"), F.lit(True).alias("__rare"), "n", "weight")
+    rest = weights.select(
+        F.col("gram").alias("__gram"), F.lit(True).alias("__rare"), F.col("known").alias("__known"), F.col("base").alias("__base"), "weight")
     scale = math.log10(total + 0.5 * (kinds + 1))
+    # Rows of rare n-grams hold zeros, so one that matches both a word or an arc and a state adds the weights of both.
     summed = parts.join(rest, (F.col("key") == F.col("__gram")) & (F.col("rare") == F.col("__rare")), "left").groupBy("doc_id").agg(
         F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(F.col("n") > 0, 1).otherwise(0)).cast("long").alias("n_known"),
-        F.sum(F.col("base") + F.coalesce(F.log10(F.col("n") + 0.5), F.lit(0.0))).alias("base"),
+        F.sum(F.col("known") + F.coalesce("__known", F.lit(0))).cast("long").alias("n_known"),
+        F.sum(F.col("base") + F.coalesce("__base", F.lit(0.0))).alias("base"),
         F.sum(F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"))
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
