@@ -142,8 +142,18 @@ def upsert_latest_counts(spark: SparkSession, data_dir: str, table_dir: str) ->
     return read_snapshot(spark, table_dir).select("key", "value", "ts", "partition", "offset")
 
 
-def reduce_with_function(spark: SparkSession, data_dir: str,
-                         reducer: Callable[[str, str], str] = "{} {}".format) -> DataFrame:
-    """Each integer key's values combined in log order by ``reducer(so far, next)``, starting from its first value."""
+def spaced(so_far: str, value: str) -> str:
+    """Joins two values, or two stretches of values, with a space."""
+    return f"{so_far} {value}"
+
+
+def reduce_with_function(spark: SparkSession, data_dir: str, reducer: Callable[[str, str], str] = spaced,
+                         associative: bool | None = None) -> DataFrame:
+    """Each integer key's values combined in log order by ``reducer(so far, next)``, starting from its first value.
+
+    ``associative`` tells that the reducer may also combine stretches of values, which spreads a hot key over many
+    tasks; by default only :func:`spaced` is taken to be so.
+    """
     recs = non_null_records(read_topics(spark, data_dir, ["numbers-in"], "numbered_records", INT_KEY_TOPIC_SCHEMA))
-    return A.reduce_by_key(recs.select("partition", "offset", "key", "value").distinct(), reducer)
+    return A.reduce_by_key(recs.select("partition", "offset", "key", "value").distinct(), reducer,
+                           associative=reducer is spaced if associative is None else associative)

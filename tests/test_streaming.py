@@ -208,6 +208,15 @@ def test_reduce_by_key_is_seeded_by_first_value(spark):
     assert got == {"k": "a+b+c", "j": "x"}
 
 
+def test_associative_reducer_combines_stretches_of_like_length(spark):
+    from keyedflow.operators.aggregates import reduce_by_key
+    df = spark.range(3000).selectExpr("1 as key", "cast(id % 3 as int) as partition", "id as offset", "cast(id as string) as value")
+    in_order = [str(i) for p in range(3) for i in range(p, 3000, 3)]
+    assert reduce_by_key(df, "{} {}".format, associative=True).first().value == " ".join(in_order)
+    depth = reduce_by_key(df.withColumn("value", F.lit("0")), lambda a, b: str(max(int(a), int(b)) + 1), associative=True)
+    assert int(depth.first().value) < 30
+
+
 def test_routing_stream_reports_pass_through_counts(spark, sf001, work):
     chunks = stage_in_chunks(spark, sf001, work, "stateless-in", 3, ["partition", "offset"])
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
