@@ -98,6 +98,15 @@ def test_key_aggregates_do_not_depend_on_batch_order(spark, sf001, work):
         bag(aggregations.aggregate_changelog(spark, sf001).collect())
 
 
+def test_growing_concatenations_take_little_room(spark, work):
+    spark.range(1000).selectExpr("'agg-in' as topic", "0 as partition", "id as offset", "timestamp_seconds(id) as ts", "'k' as key", "sha(string(id)) as value") \
+        .write.parquet(f"{work}/source")
+    S.run_key_aggregates(spark, f"{work}/source", f"{work}/out", f"{work}/ckpt")
+    assert S.changelog_results(spark, f"{work}/out").agg(F.sum(F.length("reduced"))).first()[0] > 20_000_000
+    for name in ("changelog", "reduce-out"):
+        assert sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(f"{work}/out/{name}") for f in names) < 300_000
+
+
 def test_windowed_concat_over_batches_and_restart(spark, sf001, work):
     # chunks run in offset order within each partition; partitions interleave
     chunks = stage_in_chunks(spark, sf001, work, "window-in", 5, ["offset", "partition"])
