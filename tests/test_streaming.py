@@ -55,6 +55,7 @@ def test_key_aggregates_over_batches_and_restart(spark, sf001, work):
     assert bag(changelog.collect()) == bag(aggregations.aggregate_changelog(spark, sf001).collect())
     final = S.final_key_table(changelog).select("key", "n_records", "n_chars", "reduced")
     assert bag(final.collect()) == bag(aggregations.key_aggregates(spark, sf001).collect())
+    assert bag(S.current_totals(spark, out).collect()) == bag(final.collect())
     counts = S.read_batches(spark, out, "count-out")
     assert counts.count() == S.read_batches(spark, out, "changelog").count()
 
@@ -96,6 +97,7 @@ def test_key_aggregates_do_not_depend_on_batch_order(spark, sf001, work):
     S.run_key_aggregates(spark, source, out, ckpt, max_files_per_batch=1)
     assert bag(S.changelog_results(spark, out).collect()) == \
         bag(aggregations.aggregate_changelog(spark, sf001).collect())
+    assert bag(S.current_totals(spark, out).collect()) == bag(aggregations.key_aggregates(spark, sf001).collect())
 
 
 def test_growing_concatenations_take_little_room(spark, work):
