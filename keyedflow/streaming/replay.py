@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyedflow.operators.aggregates import SEPARATOR, latest_by_key
 from keyedflow.session import scratch_dir
 from keyedflow.sources.topics import non_null_records, read_table, read_topics
-from keyedflow.streaming.jobs import RECORD, run_in_batches, topic_stream
+from keyedflow.streaming.jobs import RECORD, run_in_batches, state_partitions, topic_stream
 
 ARRIVALS_SCHEMA = "batch bigint, topic string, partition int, end_offset bigint"
 
@@ -60,7 +60,8 @@ def window_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = read_table(spark, data_dir, "arrivals", ARRIVALS_SCHEMA)
     with_arrival(records, arrivals).write.partitionBy("arrival").parquet(f"{work}/arrivals")
     staged = spark.read.parquet(f"{work}/arrivals")
+    partitions = state_partitions(staged)
     for row in staged.select("arrival").distinct().orderBy(F.col("arrival").asc_nulls_last()).collect():
         staged.where(F.col("arrival").eqNullSafe(row.arrival)).select("topic", *RECORD).write.mode("append").parquet(f"{work}/source")
-        run_live_windows(spark, f"{work}/source", f"{work}/out", f"{work}/checkpoint", state_partitions=spark.sparkContext.defaultParallelism)
+        run_live_windows(spark, f"{work}/source", f"{work}/out", f"{work}/checkpoint", state_partitions=partitions)
     return live_window_results(spark, f"{work}/out")

@@ -211,6 +211,12 @@ def test_streaming_inner_and_left_joins_match_batch(spark, sf001, work):
     assert bag(got.collect()) == bag(batch.filter("join_type = 'inner'").select(*cols).collect())
 
 
+def test_state_is_dealt_to_more_tasks_as_records_grow(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert S.state_partitions(spark.range(10)) == cores
+    assert S.state_partitions(spark.range(cores * 10 * S.STATE_RECORDS + 1)) == cores * 10 + 1
+
+
 def test_reduce_by_key_is_seeded_by_first_value(spark):
     from keyedflow.operators.aggregates import reduce_by_key
     rows = [("k", 0, 2, "b"), ("k", 0, 1, "a"), ("j", 1, 5, "x"), ("k", 1, 0, "c")]
