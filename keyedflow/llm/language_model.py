@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.columns import fold, read_documents
 from keyedflow.llm.shingles import mix, text_blocks, word_hashes
-from keyedflow.session import checkpoint_root, ship_to_executors
+from keyedflow.session import checkpoint_root, releasing_shuffles, ship_to_executors
 
 ORDER = 3
 #: An n-gram is an arc from this number of occurrences on, whatever the size of the corpus.
@@ -33,6 +33,8 @@ FILTER_BITS = 1 << 27
 TEXT_END = np.uint64(3)
 #: Hashes counted together before they go to the shuffle.
 PENDING = 4_000_000
+#: Rows that leave a Python worker at once, so that neither side holds all pending ones a second time.
+BATCH_ROWS = 100_000
 
 Counted = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -84,23 +86,28 @@ def _filter(grams: DataFrame) -> np.ndarray:
     return bits
 
 
+def _batches(names: list[str], *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(columns[0]), BATCH_ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + BATCH_ROWS].view(np.int64)) for c in columns], names=names)
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts words in training texts; those of other texts count 0."""
 
-    def unique(pending: list[np.ndarray]) -> pa.RecordBatch:
-        words, which = np.unique(np.concatenate([p[0] for p in pending]), return_inverse=True)
-        counts = np.bincount(which, np.concatenate([p[1] for p in pending]), len(words)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["gram", "n"])
+    def unique(pending: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        words, counts = np.unique(np.concatenate([w[trained] for w, trained in pending]), return_counts=True)
+        others = np.setdiff1d(np.concatenate([w[~trained] for w, trained in pending]), words)
+        return _batches(["gram", "n"], np.concatenate([words, others]), np.concatenate([counts, np.zeros(len(others), np.int64)]))
 
     pending, size = [], 0
     for words, _, trained in _places(batches):
         pending.append((words, trained))
         size += len(words)
         if size >= PENDING:
-            yield unique(pending)
+            yield from unique(pending)
             pending, size = [], 0
     if pending:
-        yield unique(pending)
+        yield from unique(pending)
 
 
 def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -116,13 +123,15 @@ def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 def _count_grams(length: int, shorter: Callable[[], np.ndarray]) -> Counted:
     """Counts n-grams of a length in training texts; those with a part that is too rare can't be frequent and are left out."""
 
-    def unique(pending: list[np.ndarray]) -> pa.RecordBatch:
-        suffixes, contexts = np.concatenate(pending, axis=1)
-        _, at, counts = np.unique(joined(suffixes, contexts), return_index=True, return_counts=True)
-        order = np.argsort(contexts[at])  # equal neighbours compress well
-        at, counts = at[order], counts[order]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(suffixes[at].view(np.int64)), pa.array(contexts[at].view(np.int64)), pa.array(counts)], names=["suffix", "context", "n"])
+    def unique(pending: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for part in range(8):  # an eighth of the contexts at a time takes little memory
+            suffixes, contexts = np.concatenate([p[:, p[1] >> np.uint64(61) == part] for p in pending], axis=1)
+            order = np.lexsort((suffixes, contexts))  # equal neighbours compress well
+            suffixes, contexts = suffixes[order], contexts[order]
+            new = np.ones(len(suffixes), bool)
+            new[1:] = (suffixes[1:] != suffixes[:-1]) | (contexts[1:] != contexts[:-1])
+            at = np.flatnonzero(new)
+            yield from _batches(["suffix", "context", "n"], suffixes[at], contexts[at], np.diff(at, append=len(new)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size, bits = [], 0, shorter()
@@ -134,10 +143,10 @@ def _count_grams(length: int, shorter: Callable[[], np.ndarray]) -> Counted:
             pending.append(np.stack([grams[use], before(grams)[use]]))
             size += int(use.sum())
             if size >= PENDING:
-                yield unique(pending)
+                yield from unique(pending)
                 pending, size = [], 0
         if pending:
-            yield unique(pending)
+            yield from unique(pending)
 
     return count
 
@@ -165,6 +174,7 @@ def _arcs(texts: DataFrame, shorter: DataFrame, length: int, discount: float) ->
     arcs = leaving.join(shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("lower")), "suffix") \
         .withColumn("chance", F.log10(F.pow(F.lit(10.0), failing) + (F.col("n") - discount) / F.col("total"))) \
         .select("gram", "n", "chance", (F.col("chance") - failing).alias("weight"), "context", "total", "failure").checkpoint()
+    bits.destroy()
     states = arcs.groupBy(F.col("context").alias("gram")).agg(F.first("total").alias("n"), F.first("failure").alias("weight"))
     return arcs, states
 
@@ -182,7 +192,8 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
     checkpoint_root(spark)
     docs = docs.where("doc_id is not null")
     texts = docs.select("text", F.coalesce(trained_on, F.lit(False)).alias("train"))
-    words = texts.mapInArrow(_count_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
+    with releasing_shuffles(spark):
+        words = texts.mapInArrow(_count_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
     total, kinds, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
@@ -192,15 +203,16 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
     nothing = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
     weights = words.select("gram", "n", (F.col("n") > 0).cast("int").alias("known"), F.log10(F.col("n") + 0.5).alias("base"), chance.alias("weight"))
     shorter, filters = words.where(F.col("n") >= LEAST).withColumn("chance", chance), []
-    for length in range(2, ORDER + 1):
-        arcs, states = _arcs(texts, shorter, length, discount)
-        for part in (arcs, states):
-            weights = weights.unionByName(part.select("gram", "n", *nothing, "weight"))
-        filters.append(_filter(arcs))
-        shorter = arcs
-    # An n-gram's rows, as a word or an arc and as a state, have the same count and so are broadcast together.
-    frequent = weights.where(F.col("n") >= max(1, total * BROADCAST_SHARE)).groupBy("gram") \
-        .agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("weight").alias("weight")).orderBy("gram").toArrow()
+    with releasing_shuffles(spark):
+        for length in range(2, ORDER + 1):
+            arcs, states = _arcs(texts, shorter, length, discount)
+            for part in (arcs, states):
+                weights = weights.unionByName(part.select("gram", "n", *nothing, "weight"))
+            filters.append(_filter(arcs))
+            shorter = arcs
+        # An n-gram's rows, as a word or an arc and as a state, have the same count and so are broadcast together.
+        frequent = weights.where(F.col("n") >= max(1, total * BROADCAST_SHARE)).groupBy("gram") \
+            .agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("weight").alias("weight")).orderBy("gram").toArrow()
     table = spark.sparkContext.broadcast(([frequent.column(c).to_numpy() for c in frequent.column_names], filters))
 
     def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,25 +238,23 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
                         summed += np.bincount(places[hit], value[at[hit]], size)
                     rare.append(looked_up[~hit].view(np.int64))
                     owners.append(own[places[~hit]])
-                none = np.zeros(sum(map(len, rare)))
+                of_text = pa.StructArray.from_arrays([pa.array(tokens.astype(np.int64)), *map(pa.array, sums)], ["tokens", "known", "base", "score"])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([own, *owners])), pa.array(np.concatenate([own, *rare])),
-                    pa.array(np.repeat([False, True], [size, len(none)])),
-                    pa.array(np.concatenate([tokens, none]).astype(np.int64)),
-                    *(pa.array(np.concatenate([s, none])) for s in sums),
-                ], names=["doc_id", "key", "rare", "tokens", "known", "base", "score"])
+                    pa.concat_arrays([of_text, pa.nulls(sum(map(len, rare)), of_text.type)]),
+                ], names=["doc_id", "key", "sums"])
 
     parts = docs.select("doc_id", "text").mapInArrow(
-        traverse, "doc_id long, key long, rare boolean, tokens long, known double, base double, score double")
-    rest = weights.select(
-        F.col("gram").alias("__gram"), F.lit(True).alias("__rare"), F.col("known").alias("__known"), F.col("base").alias("__base"), "weight")
+        traverse, "doc_id long, key long, sums struct<tokens: long, known: double, base: double, score: double>")
+    rest = weights.drop("n")
     scale = math.log10(total + 0.5 * (kinds + 1))
-    # Rows of rare n-grams hold zeros, so one that matches both a word or an arc and a state adds the weights of both.
-    summed = parts.join(rest, (F.col("key") == F.col("__gram")) & (F.col("rare") == F.col("__rare")), "left").groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.coalesce("__known", F.lit(0))).cast("long").alias("n_known"),
-        F.sum(F.col("base") + F.coalesce("__base", F.lit(0.0))).alias("base"),
-        F.sum(F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"))
+    # One that matches both a word or an arc and a state adds the weights of both. A text's own row matches nothing. Hashing spares
+    # a sort of all places; what is hashed has few rows for each n-gram and so spreads evenly.
+    summed = parts.join(rest.hint("shuffle_hash"), (F.col("key") == F.col("gram")) & F.col("sums").isNull(), "left").groupBy("doc_id").agg(
+        F.sum("sums.tokens").alias("n_tokens"),
+        F.sum(F.coalesce("sums.known", "known", F.lit(0.0))).cast("long").alias("n_known"),
+        F.sum(F.coalesce("sums.base", "base", F.lit(0.0))).alias("base"),
+        F.sum(F.coalesce("sums.score", "weight", F.lit(0.0))).alias("score"))
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.lit(scale)).alias("base_score"), "score")
