@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.columns import fold, read_documents
 from keyedflow.llm.shingles import mix, text_blocks, word_hashes
-from keyedflow.session import checkpoint_root, releasing_shuffles, ship_to_executors
+from keyedflow.session import checkpoint_root, releasing_shuffles, scratch_dir, ship_to_executors
 
 ORDER = 3
 #: An n-gram is an arc from this number of occurrences on, whatever the size of the corpus.
@@ -35,6 +36,8 @@ TEXT_END = np.uint64(3)
 PENDING = 4_000_000
 #: Rows that leave a Python worker at once, so that neither side holds all pending ones a second time.
 BATCH_ROWS = 100_000
+#: Parts of the documents that are scored one after another, so that only one part's n-grams are on disk at a time.
+PASSES = 2
 
 Counted = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -157,6 +160,13 @@ def _named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(joined(*parts).view(np.int64)), *batch.columns], names=["gram", *batch.schema.names])
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table read back from compressed files of its own, which take far less room than a checkpoint."""
+    path = scratch_dir(table.sparkSession, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _arcs(texts: DataFrame, shorter: DataFrame, length: int, discount: float) -> tuple[DataFrame, DataFrame]:
     """The arcs of one length with their chance and what they gain over failing, and the states they leave with the cost of failing.
 
@@ -171,9 +181,9 @@ def _arcs(texts: DataFrame, shorter: DataFrame, length: int, discount: float) ->
     leaving = counted.join(shorter.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context") \
         .withColumn("failure", F.log10(F.greatest(left, F.lit(1e-9))))
     failing = F.col("failure") + F.col("lower")
-    arcs = leaving.join(shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("lower")), "suffix") \
+    arcs = _stored(leaving.join(shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("lower")), "suffix") \
         .withColumn("chance", F.log10(F.pow(F.lit(10.0), failing) + (F.col("n") - discount) / F.col("total"))) \
-        .select("gram", "n", "chance", (F.col("chance") - failing).alias("weight"), "context", "total", "failure").checkpoint()
+        .select("gram", "n", "chance", (F.col("chance") - failing).alias("weight"), "context", "total", "failure"), f"arcs-{length}")
     bits.destroy()
     states = arcs.groupBy(F.col("context").alias("gram")).agg(F.first("total").alias("n"), F.first("failure").alias("weight"))
     return arcs, states
@@ -193,7 +203,7 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
     docs = docs.where("doc_id is not null")
     texts = docs.select("text", F.coalesce(trained_on, F.lit(False)).alias("train"))
     with releasing_shuffles(spark):
-        words = texts.mapInArrow(_count_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
+        words = _stored(texts.mapInArrow(_count_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "words")
     total, kinds, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
@@ -244,18 +254,25 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
                     pa.concat_arrays([of_text, pa.nulls(sum(map(len, rare)), of_text.type)]),
                 ], names=["doc_id", "key", "sums"])
 
-    parts = docs.select("doc_id", "text").mapInArrow(
-        traverse, "doc_id long, key long, sums struct<tokens: long, known: double, base: double, score: double>")
     rest = weights.drop("n")
+
+    def summed(docs: DataFrame) -> DataFrame:
+        parts = docs.select("doc_id", "text").mapInArrow(
+            traverse, "doc_id long, key long, sums struct<tokens: long, known: double, base: double, score: double>")
+        # One that matches both a word or an arc and a state adds the weights of both. A text's own row matches nothing. Hashing spares
+        # a sort of all places; what is hashed has few rows for each n-gram and so spreads evenly.
+        return parts.join(rest.hint("shuffle_hash"), (F.col("key") == F.col("gram")) & F.col("sums").isNull(), "left").groupBy("doc_id").agg(
+            F.sum("sums.tokens").alias("n_tokens"),
+            F.sum(F.coalesce("sums.known", "known", F.lit(0.0))).cast("long").alias("n_known"),
+            F.sum(F.coalesce("sums.base", "base", F.lit(0.0))).alias("base"),
+            F.sum(F.coalesce("sums.score", "weight", F.lit(0.0))).alias("score"))
+
     scale = math.log10(total + 0.5 * (kinds + 1))
-    # One that matches both a word or an arc and a state adds the weights of both. A text's own row matches nothing. Hashing spares
-    # a sort of all places; what is hashed has few rows for each n-gram and so spreads evenly.
-    summed = parts.join(rest.hint("shuffle_hash"), (F.col("key") == F.col("gram")) & F.col("sums").isNull(), "left").groupBy("doc_id").agg(
-        F.sum("sums.tokens").alias("n_tokens"),
-        F.sum(F.coalesce("sums.known", "known", F.lit(0.0))).cast("long").alias("n_known"),
-        F.sum(F.coalesce("sums.base", "base", F.lit(0.0))).alias("base"),
-        F.sum(F.coalesce("sums.score", "weight", F.lit(0.0))).alias("score"))
-    return summed.select(
+    with releasing_shuffles(spark):
+        scored = reduce(DataFrame.union, [
+            _stored(summed(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(PASSES)) == n)), "scores") for n in range(PASSES)])
+    table.destroy()
+    return scored.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.lit(scale)).alias("base_score"), "score")
 
