@@ -27,8 +27,8 @@ from keyedflow.session import ship_to_executors
 
 #: Closes the last character of a piece. No byte symbol of the vocabulary uses it.
 END = "\n"
-#: Runs of text that an encoder remembers; its table starts anew beyond this number.
-CACHED_RUNS = 500_000
+#: Runs of text that an encoder remembers; beyond this number, those not seen for longest go.
+CACHED_RUNS = 100_000
 
 #: Characters that Python takes for white space and the vocabulary for signs.
 SIGNS_TO_PYTHON_SPACE = regex.compile("[\x1c-\x1f]")
@@ -63,7 +63,7 @@ class Codec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.symbols = dict(enumerate(byte_symbols()))
-        self.compatible = lru_cache(maxsize=1_000_000)(self._compatible)
+        self.compatible = lru_cache(maxsize=200_000)(self._compatible)
         self.trie = ahocorasick.Automaton()
         for token in self.ids:
             self.trie.add_word(token, token)
@@ -148,25 +148,11 @@ class Codec:
         return text[:np.frombuffer(ends, dtype=np.int32)[len(ids)] - 1].to_pybytes()
 
 
-class _Runs(dict):
-    """Encodings of runs between white space, made when first asked for."""
-
-    def __init__(self, codec: Codec):
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, run: str) -> bytes:
-        if len(self) >= CACHED_RUNS:
-            self.clear()
-        self[run] = ids = self.codec.encode_run(run)
-        return ids
-
-
 class TextEncoder:
-    """Encodes whole texts, remembering the runs seen."""
+    """Encodes whole texts, remembering the runs between white space that it saw last."""
 
     def __init__(self, codec: Codec):
-        self.codec, self.runs = codec, _Runs(codec)
+        self.codec, self.encode_run = codec, lru_cache(maxsize=CACHED_RUNS)(codec.encode_run)
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The ids of a text; none for null and empty texts. Special tokens in the text keep their ids."""
@@ -174,10 +160,10 @@ class TextEncoder:
         split = (lambda t: regex.split(r"\s+", t)) if SIGNS_TO_PYTHON_SPACE.search(text) else str.split
         out, at = [], 0
         for m in self.codec.special_pattern.finditer(text) if "<|" in text else ():
-            out += map(self.runs.__getitem__, split(text[at:m.start()]))
+            out += map(self.encode_run, split(text[at:m.start()]))
             out.append(np.array([self.codec.special[m[0]]], dtype="<u4").tobytes())
             at = m.end()
-        out += map(self.runs.__getitem__, split(text[at:]))
+        out += map(self.encode_run, split(text[at:]))
         return np.frombuffer(b"".join(out), dtype="<u4")
 
 

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Text bytes hashed together; a longer text is hashed on its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
