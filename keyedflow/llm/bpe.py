@@ -4,7 +4,7 @@ Reads vocabularies with word-end tokens (``</w>``): text is normalised to lower
 into letters, digits and signs, and each piece is encoded on its own. An encoding is the one
 that merging in rank order gives exactly when every two neighbouring tokens are compatible,
 that is when merging the pair's own characters gives the pair again. So the encoder takes the longest
-token that fits at each place and steps back when it isn't compatible with the one before.
+token that fits at each place, then shorter ones while it isn't compatible with the one before, and steps back when none is left.
 """
 
 from __future__ import annotations
@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from keyedflow.llm.columns import read_documents
 from keyedflow.session import ship_to_executors
 
-#: Closes the last character of a piece. No byte symbol of the vocabulary uses it.
-END = "\n"
+#: Added to a piece's last byte, as the vocabulary has tokens of their own for the ends of words.
+LAST = 256
 #: Runs of text that an encoder remembers; beyond this number, those not seen for longest go.
 CACHED_RUNS = 100_000
 
 #: Characters that Python takes for white space and the vocabulary for signs.
 SIGNS_TO_PYTHON_SPACE = regex.compile("[\x1c-\x1f]")
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+PIECES = regex.compile(r"[\p{L}]+|[\p{N}]|'s|'t|'re|'ve|'m|'ll|'d|[^\s\p{L}\p{N}]+")
 
 
 def byte_symbols() -> list[str]:
@@ -45,6 +45,10 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in visible else chr(next(others)) for b in range(256)]
 
 
+def _ended(piece: str) -> str:
+    return piece[:-1] + chr(ord(piece[-1]) + LAST)
+
+
 class Codec:
     """An encoder and decoder for one vocabulary file."""
 
@@ -53,92 +57,85 @@ class Codec:
             spec = json.load(f)
         model = spec["model"]
         suffix = model["end_of_word_suffix"]
+        to_bytes = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
 
         def key(token: str) -> str:
-            return token.removesuffix(suffix) + END if token.endswith(suffix) and token != suffix else token
+            text = token.removesuffix(suffix)
+            return _ended(text.translate(to_bytes)) if text and text != token else token.translate(to_bytes)
+
+        self.ids = {key(t): i.to_bytes(4, "little") for t, i in model["vocab"].items()}
+        self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
+        self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
 
-        self.ids = {key(t): i for t, i in model["vocab"].items()}
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.rank = {(key(a), key(b)): n for n, (a, b) in enumerate(merges)}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.symbols = dict(enumerate(byte_symbols()))
-        self.compatible = lru_cache(maxsize=200_000)(self._compatible)
+        #: By token that merging can give: the rank of its last merge and the two tokens merged; -1 for single bytes.
+        self.made = {t: (-1, t, t) for t in self.ids if len(t) == 1}
+        for (a, b), n in self.rank.items():
+            if a in self.made and b in self.made and a + b not in self.made and self._apart(a, b, n):
+                self.made[a + b] = n, a, b
+        self.compatible = lru_cache(maxsize=200_000)(self._apart)
+
+        #: By beginning of a token: the longest token that it begins with.
+        self.longest = {"": ""}
         self.trie = ahocorasick.Automaton()
-        for token in self.ids:
-            self.trie.add_word(token, token)
-        self.trie.make_automaton()
-
-        names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
+        for token in self.made:
+            self.trie.add_word(token, True)
+            for end in range(1, len(token) + 1):
+                start = token[:end]
+                if start not in self.longest:
+                    self.longest[start] = start if start in self.made else self.longest[start[:-1]]
+        self.reach = max(map(len, self.made), default=0)
+
+        names = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         # Arrow keeps these as one run of bytes and a table of offsets into it.
         self.names = pa.array([(names.get(i, "") + " ").encode() for i in range(max(names) + 1)], pa.binary())
 
-    def _merged(self, text: str) -> list[str]:
-        """The tokens that merging in rank order gives; used for the two tokens of a pair only."""
-        parts = list(text.removesuffix(END))
-        if text.endswith(END):
-            parts[-1] += END
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda p: self.rank.get(p, len(self.rank)))
-            if best not in self.rank:
-                break
-            out, i = [], 0
-            while i < len(parts):
-                joined = i + 1 < len(parts) and (parts[i], parts[i + 1]) == best
-                out.append(parts[i] + parts[i + 1] if joined else parts[i])
-                i += 1 + joined
-            parts = out
-        return parts
-
-    def _compatible(self, left: str, right: str) -> bool:
-        return self._merged(left + right) == [left, right]
-
-    def encode_piece(self, piece: str) -> list[int]:
-        """The ids of one piece, given as byte symbols with END after the last.
-
-        The longest match at every place is right for most pieces; the others are backtracked.
+    def _apart(self, left: str, right: str, limit: int | None = None) -> bool:
+        """Whether merges below a rank (by default all) leave two neighbouring tokens apart.
+
+        Takes their own merges back, the latest first, and looks for an earlier one across their border.
         """
-        path = [token for _, token in self.trie.iter_long(piece)]
-        if "".join(path) != piece or path[-1] == END or not self._whole(path[0]) or not all(map(self.compatible, path, path[1:])):
-            path = self._backtracked(piece)
-        return [self.ids[t] for t in path]
-
-    def _backtracked(self, piece: str) -> list[str]:
-        fits: list[list[str]] = [[] for _ in piece]
-        for end, token in self.trie.iter(piece):
-            if end != len(piece) - 2:  # that would cut the last character from its end mark
-                fits[end - len(token) + 1].append(token)
-        for tokens in fits:
-            tokens.sort(key=len)
+        rank, made = self.rank, self.made
+        limit = len(rank) if limit is None else limit
+        while rank.get((left, right), limit) >= limit:
+            (left_rank, _, left_end), (right_rank, right_start, _) = made[left], made[right]
+            if left_rank == right_rank == -1:
+                return True
+            if left_rank > right_rank:
+                left, limit = left_end, left_rank
+            else:  # of equal merges that overlap, the one further left comes first
+                right, limit = right_start, right_rank + 1
+        return False
+
+    def encode_piece(self, piece: str) -> list[str]:
+        """The tokens of one piece, given as a character per byte with LAST added to the last."""
+        longest, reach, prefix_length, compatible = self.longest, self.reach, self.trie.longest_prefix, self.compatible
         path: list[str] = []
-        untried, at = [list(fits[0])], 0
+        at, dead_ends = 0, set()
         while at < len(piece):
-            while untried[-1]:
-                token = untried[-1].pop()
-                if self.compatible(path[-1], token) if path else self._whole(token):
-                    path.append(token)
-                    at += len(token)
-                    untried.append(list(fits[at]) if at < len(piece) else [])
-                    break
-            else:
-                if not path:
-                    raise ValueError("the vocabulary lacks a symbol of the text")
-                untried.pop()
-                at -= len(path.pop())
+            ahead = piece[at:at + reach]
+            token = longest[ahead[:prefix_length(ahead)]]
+            while not token or at + len(token) in dead_ends or path and not compatible(path[-1], token):
+                if not token:
+                    if not path:
+                        raise ValueError("the vocabulary lacks a symbol of the text")
+                    dead_ends.add(at)
+                    token = path.pop()
+                    at -= len(token)
+                token = longest[token[:-1]]
+            path.append(token)
+            at += len(token)
         return path
 
-    @lru_cache(maxsize=200_000)
-    def _whole(self, token: str) -> bool:
-        return self._merged(token) == [token]
-
     def encode_run(self, run: str) -> bytes:
         """The ids of a run of text without special tokens, as little-endian 32-bit integers."""
-        # Character by character, as a last sigma must not change by its place.
-        text = run.lower() if run.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", run)))
-        ids: list[int] = []
+        # Python would choose a capital sigma's lower case by its place.
+        text = run.lower() if run.isascii() else unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
+        tokens: list[str] = []
         for piece in [text] if text.isalpha() and text.isascii() else PIECES.findall(text):
-            ids += self.encode_piece((piece.encode().decode("latin-1").translate(self.symbols)) + END)
-        return np.array(ids, dtype="<u4").tobytes()
+            tokens += self.encode_piece(_ended(piece if piece.isascii() else piece.encode().decode("latin-1")))
+        return b"".join(map(self.ids.__getitem__, tokens))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' names, separated by spaces, in UTF-8: copied from one table by offset."""
@@ -161,7 +158,7 @@ class TextEncoder:
         out, at = [], 0
         for m in self.codec.special_pattern.finditer(text) if "<|" in text else ():
             out += map(self.encode_run, split(text[at:m.start()]))
-            out.append(np.array([self.codec.special[m[0]]], dtype="<u4").tobytes())
+            out.append(self.codec.special[m[0]])
             at = m.end()
         out += map(self.encode_run, split(text[at:]))
         return np.frombuffer(b"".join(out), dtype="<u4")
