@@ -167,26 +167,29 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def _arcs(texts: DataFrame, shorter: DataFrame, length: int, discount: float) -> tuple[DataFrame, DataFrame]:
+def _arcs(texts: DataFrame, shorter: DataFrame, may_be_shorter: np.ndarray, length: int, discount: float) -> tuple[DataFrame, DataFrame]:
     """The arcs of one length with their chance and what they gain over failing, and the states they leave with the cost of failing.
 
     ``shorter`` has the n-grams one word shorter that occur at least LEAST times: gram, n and chance, the log10 probability of the last word.
+    ``may_be_shorter`` is the filter of these.
     """
-    bits = texts.sparkSession.sparkContext.broadcast(_filter(shorter))
+    bits = texts.sparkSession.sparkContext.broadcast(may_be_shorter)
     counted = texts.mapInArrow(_count_grams(length, lambda: bits.value), "suffix long, context long, n long") \
-        .groupBy("suffix", "context").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST) \
-        .mapInArrow(_named, "gram long, suffix long, context long, n long")
-    # A state keeps, for failing, what its discounted arcs leave.
-    left = 1 - F.sum((F.col("n") - discount) / F.col("total")).over(Window.partitionBy("context"))
+        .groupBy("suffix", "context").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    of_state = Window.partitionBy("context")
+    # A state keeps, for failing, what its discounted arcs leave. One of its arcs tells about it, which spares grouping them again.
+    left = 1 - F.sum((F.col("n") - discount) / F.col("total")).over(of_state)
     leaving = counted.join(shorter.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context") \
-        .withColumn("failure", F.log10(F.greatest(left, F.lit(1e-9))))
+        .withColumns({"failure": F.log10(F.greatest(left, F.lit(1e-9))), "first": F.col("suffix") == F.min("suffix").over(of_state)})
     failing = F.col("failure") + F.col("lower")
-    arcs = _stored(leaving.join(shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("lower")), "suffix") \
+    # The n-grams get their own hashes last, as hashes don't compress in a shuffle.
+    arcs = leaving.join(shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("lower")), "suffix") \
         .withColumn("chance", F.log10(F.pow(F.lit(10.0), failing) + (F.col("n") - discount) / F.col("total"))) \
-        .select("gram", "n", "chance", (F.col("chance") - failing).alias("weight"), "context", "total", "failure"), f"arcs-{length}")
+        .select("suffix", "context", "n", "chance", (F.col("chance") - failing).alias("weight"), "total", "failure", "first")
+    fields = ", ".join(f"{name} {kind}" for name, kind in arcs.dtypes)
+    arcs = _stored(arcs.mapInArrow(_named, f"gram long, {fields}").drop("suffix"), f"arcs-{length}")
     bits.destroy()
-    states = arcs.groupBy(F.col("context").alias("gram")).agg(F.first("total").alias("n"), F.first("failure").alias("weight"))
-    return arcs, states
+    return arcs, arcs.where("first").select(F.col("context").alias("gram"), F.col("total").alias("n"), F.col("failure").alias("weight"))
 
 
 def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
@@ -212,18 +215,18 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
     chance = F.log10(F.when(F.col("n") > 0, F.col("n") - given).otherwise(given) / max(total, 1))
     nothing = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
     weights = words.select("gram", "n", (F.col("n") > 0).cast("int").alias("known"), F.log10(F.col("n") + 0.5).alias("base"), chance.alias("weight"))
-    shorter, filters = words.where(F.col("n") >= LEAST).withColumn("chance", chance), []
+    shorter = words.where(F.col("n") >= LEAST).withColumn("chance", chance)
     with releasing_shuffles(spark):
+        filters = [_filter(shorter)]
         for length in range(2, ORDER + 1):
-            arcs, states = _arcs(texts, shorter, length, discount)
-            for part in (arcs, states):
+            shorter, states = _arcs(texts, shorter, filters[-1], length, discount)
+            for part in (shorter, states):
                 weights = weights.unionByName(part.select("gram", "n", *nothing, "weight"))
-            filters.append(_filter(arcs))
-            shorter = arcs
+            filters.append(_filter(shorter))
         # An n-gram's rows, as a word or an arc and as a state, have the same count and so are broadcast together.
         frequent = weights.where(F.col("n") >= max(1, total * BROADCAST_SHARE)).groupBy("gram") \
-            .agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("weight").alias("weight")).orderBy("gram").toArrow()
-    table = spark.sparkContext.broadcast(([frequent.column(c).to_numpy() for c in frequent.column_names], filters))
+            .agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("weight").alias("weight")).toArrow().sort_by("gram")
+    table = spark.sparkContext.broadcast(([frequent.column(c).to_numpy() for c in frequent.column_names], filters[1:]))
 
     def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per text with the sums of its frequent n-grams, and one for each other n-gram that may have a weight."""
@@ -250,15 +253,16 @@ def score_texts(docs: DataFrame, trained_on: Column) -> DataFrame:
                     owners.append(own[places[~hit]])
                 of_text = pa.StructArray.from_arrays([pa.array(tokens.astype(np.int64)), *map(pa.array, sums)], ["tokens", "known", "base", "score"])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([own, *owners])), pa.array(np.concatenate([own, *rare])),
+                    pa.array(np.concatenate([own, *rare])), pa.array(np.concatenate([own, *owners])),
                     pa.concat_arrays([of_text, pa.nulls(sum(map(len, rare)), of_text.type)]),
-                ], names=["doc_id", "key", "sums"])
+                ], names=["key", "doc_id", "sums"])
 
-    rest = weights.drop("n")
+    # With the hashes first, the columns that repeat stand together, and rows compress better in the shuffles.
+    rest = weights.select("gram", "weight", "known", "base")
 
     def summed(docs: DataFrame) -> DataFrame:
         parts = docs.select("doc_id", "text").mapInArrow(
-            traverse, "doc_id long, key long, sums struct<tokens: long, known: double, base: double, score: double>")
+            traverse, "key long, doc_id long, sums struct<tokens: long, known: double, base: double, score: double>")
         # One that matches both a word or an arc and a state adds the weights of both. A text's own row matches nothing. Hashing spares
         # a sort of all places; what is hashed has few rows for each n-gram and so spreads evenly.
         return parts.join(rest.hint("shuffle_hash"), (F.col("key") == F.col("gram")) & F.col("sums").isNull(), "left").groupBy("doc_id").agg(
