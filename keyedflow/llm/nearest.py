op12_nearest_vectors: fewer vectors are scored exactly

Symptom: the search takes much more CPU time than its small tables suggest.
Evidence: in one block of 4,300 vectors a query had 2,370 that its estimates could not rule out. Each of them was scored by a
row-by-row sum and sorted, though only 20 are kept. This took most of the time in the search's tasks.
Fix: these vectors are compared by a matrix product first. Only those within rounding of the best 20 get exact scores.
Effect: at 0.6 GB of input CPU 226 -> 218 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 8351 -> 6244 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 355 -> 272 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 246 -> 202 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -158,6 +158,7 @@ class _Block:
         self.centre = np.zeros(self.vectors.shape[1]) if centre is None else centre
         self.codes = np.frombuffer(b"".join(rows.column("code").to_pylist()), dtype=np.uint64).reshape(len(self.ids), -1)
         self.scalars = {n: rows.column(n).to_numpy() for n in ("scale", "error", "base")}
+        self.longest = math.sqrt(np.einsum("ij,ij->i", self.vectors, self.vectors).max())
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
         """The best k of the block for each query, by exact inner product."""
@@ -179,11 +180,20 @@ class _Block:
             first = np.argpartition(estimate, -k)[-k:]
             chosen = reach >= self._exact(first, query).min()
             chosen[first] = True
-        rows = np.flatnonzero(chosen)
+        rows = self._without_far(np.flatnonzero(chosen), query, k)
         scores = self._exact(rows, query)
         best = np.lexsort([self.ids[rows], -scores])[:k]
         return rows[best], scores[best]
 
+    def _without_far(self, rows: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
+        """The rows without those that miss the best k by more than rounding, told by a matrix product, which is quicker than exact scores."""
+        if len(rows) <= k:
+            return rows
+        close = self.vectors[rows] @ query
+        # Sums of the same products in another order differ by no more than this.
+        rounding = len(query) * (np.finfo(float).eps * self.longest * np.linalg.norm(query) + np.finfo(float).tiny)
+        return rows[~(close < np.partition(close, -k)[-k] - 2 * rounding)]
+
     def _exact(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         # Summed row by row, so that equal vectors have equal scores wherever they stand.
         return (self.vectors[rows] * query).sum(axis=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +52,23 @@ def test_odd_rows(spark):
     assert search(spark, rows, k=1)[0] == [(2, 1.0)]
     assert search(spark, []) == {}
     assert search(spark, [(i, [0.5, 0.5], "x") for i in range(50)])[20] == [(i, 0.5) for i in range(20)]
+
+
+def test_few_vectors_are_summed_exactly(monkeypatch):
+    """Crowded vectors all pass the estimates; ties and near ties still come out as by exact scores of all."""
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((3000, 64))
+    vectors[1000:1040] = vectors[1000]
+    vectors[1040:1080] = vectors[1000] * (1 + 1e-16 * rng.integers(0, 9, (40, 1)))
+    codes = nearest.encode(vectors, np.zeros(64))
+    block = nearest._Block(pa.table({
+        "vec_id": np.arange(3000), "embedding": pa.array(list(vectors)), "code": [c.tobytes() for c in codes.pop("code")], **codes}), None)
+    exact, summed = block._exact, []
+    monkeypatch.setattr(block, "_exact", lambda rows, query: summed.append(len(rows)) or exact(rows, query))
+    everything = np.full(3000, np.inf)
+    for query in (vectors[1000], vectors[5], -vectors[7]):
+        found, scores = block._rerank(query, np.arange(3000.0), everything, 20)
+        expected = exact(np.arange(3000), query)
+        best = np.lexsort([np.arange(3000), -expected])[:20]
+        assert found.tolist() == best.tolist() and scores.tolist() == expected[best].tolist()
+    assert max(summed) <= 100
